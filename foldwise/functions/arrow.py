@@ -6,6 +6,13 @@ import math
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+
+def extended_schema(df: DataFrame, fields: str) -> StructType:
+    """The schema of a ``mapInArrow`` that appends ``fields`` to the columns of ``df``."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(fields).fields])
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
@@ -15,6 +22,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), width)
 
 
+def to_padded_matrix(vectors: pa.Array, width: int, fill: float) -> np.ndarray:
+    """An array column whose rows have at most ``width`` elements, filled up on the right."""
+    matrix = np.full((len(vectors), width), fill)
+    is_present = np.arange(width) < vectors.value_lengths().to_numpy()[:, None]
+    matrix[is_present] = vectors.flatten().to_numpy()
+    return matrix
+
+
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as an array column."""
     rows, width = matrix.shape

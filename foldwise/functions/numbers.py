@@ -7,12 +7,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_TEXT = r"\A *[+-]?[0-9]+ *\z"
 DECIMAL_TEXT = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 
 # Enough optional decimals to print the smallest double without an exponent.
 _PLAIN_FORMAT = "0." + "#" * 340
-_PLAIN_CODE_TEXT = r"\A(?:0|[1-9][0-9]{0,14})\z"
 
 
 def is_finite(value: Column) -> Column:
@@ -20,11 +18,6 @@ def is_finite(value: Column) -> Column:
     return value.isNotNull() & (F.abs(value.cast("double")) < math.inf)
 
 
-def parse_integer(text: Column, data_type: str = "bigint") -> Column:
-    """The integer that ``text`` spells in plain digits, or null if it is none or does not fit."""
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(data_type))
-
-
 def parse_decimal(text: Column) -> Column:
     """The finite decimal number that ``text`` spells, or null.
 
@@ -38,7 +31,8 @@ def code_text(text: Column) -> Column:
     """One spelling per numeric code, so that '2.0', ' 2' and '2' are the same category."""
     without_negative_zero = parse_decimal(text) + 0.0
     plain = F.call_function("format_number", without_negative_zero, F.lit(_PLAIN_FORMAT))
-    return F.when(text.rlike(_PLAIN_CODE_TEXT), text).otherwise(plain)
+    is_one_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    return F.when(is_one_digit, text).otherwise(plain)
 
 
 def whole_quotient(dividend: Column, divisor: Column | int) -> Column:

@@ -18,8 +18,11 @@ _IMAGES_AT_ONCE = 64
 
 
 def ink_count(pixels: Column) -> Column:
-    """How many bytes are not white. Latin-1 reads each byte as one character."""
-    return F.length(F.replace(F.decode(pixels, "ISO-8859-1"), F.lit(chr(WHITE))))
+    """How many bytes are not white. Long white runs are removed first, because that is faster."""
+    remaining = pixels.cast("string")
+    for run in (32, 1):
+        remaining = F.replace(remaining, F.lit(bytes([WHITE]) * run).cast("string"))
+    return F.octet_length(remaining)
 
 
 def intensities(pixels: Column, size: int) -> Column:

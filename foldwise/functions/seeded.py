@@ -21,7 +21,9 @@ def random_bits(seed: int, purpose: str, *identity: Column | str) -> Column:
     return F.xxhash64(F.lit(f"{seed}:{purpose}"), *identity)
 
 
-def uniform(low: float, high: float, seed: int, purpose: str, *identity: Column | str) -> Column:
+def uniform(
+    low: Column | float, high: Column | float, seed: int, purpose: str, *identity: Column | str
+) -> Column:
     """A draw from the uniform distribution on [low, high)."""
     unit = F.shiftrightunsigned(random_bits(seed, purpose, *identity), 11) / float(2**53)
     return low + (high - low) * unit

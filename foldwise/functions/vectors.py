@@ -3,31 +3,47 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark interprets lambda functions, which is several times slower than its compiled expressions.
+# So this many leading elements of a vector are spelt out, and only the rest go through a lambda.
+_UNROLLED = 16
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, where a lambda would evaluate it once per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def constant_vector(values: Iterable[float]) -> Column:
-    """A literal ``array<double>`` that holds ``values`` exactly."""
-    elements = ", ".join(f"{float(value)!r}D" for value in values)
-    return F.expr(f"array({elements})").cast("array<double>")
+def vector_sum(vector: Column, term: Callable[[Column], Column]) -> Column:
+    """The sum of ``term`` over the elements, as a double."""
+    zero = F.lit(0.0)
+    leading = (F.coalesce(term(F.get(vector, at)), zero) for at in range(_UNROLLED))
+    rest = F.slice(vector, _UNROLLED + 1, F.size(vector))
+    return sum(leading, F.aggregate(rest, zero, lambda total, element: total + term(element)))
+
 
+def vector_map(vector: Column, change: Callable[[Column], Column]) -> Column:
+    """``change`` applied to every element."""
+    size = F.size(vector)
+    leading = F.array(*(change(F.get(vector, at)) for at in range(_UNROLLED)))
+    return F.when(size <= _UNROLLED, F.slice(leading, 1, size)).otherwise(
+        F.transform(vector, change)
+    )
 
-def vector_sum(vector: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
-    """The sum of ``term`` over the elements, as a double."""
-    return F.aggregate(vector, F.lit(0.0), lambda total, element: total + term(element))
 
+def dot(vector: str, weights: Sequence[float]) -> Column:
+    """The dot product of the column named ``vector`` with constant weights."""
 
-def dot(vector: Column, weights: Iterable[float]) -> Column:
-    """The dot product with constant weights."""
-    return vector_sum(F.zip_with(vector, constant_vector(weights), lambda x, weight: x * weight))
+    def total(terms: Sequence[str]) -> str:
+        half = len(terms) // 2
+        return f"({total(terms[:half])} + {total(terms[half:])})" if half else terms[0]
+
+    products = [f"{vector}[{at}] * {float(w)!r}D" for at, w in enumerate(weights) if w != 0]
+    return F.expr(total(products or ["0D"]))
 
 
 def sigmoid(log_odds: Column) -> Column:
@@ -39,7 +55,7 @@ def is_finite_vector(vector: Column) -> Column:
     """True for a non-empty array without null, NaN or infinite elements, else false or null.
 
     NaN sorts above infinity and ``array_contains`` is null beside a null element, so two compiled
-    built-ins cover all cases without an interpreted lambda.
+    built-ins cover all cases without a lambda.
     """
     minus_infinity = F.lit(-math.inf).cast("float")
     return (F.array_max(vector) < math.inf) & ~F.array_contains(vector, minus_infinity)
@@ -55,31 +71,9 @@ def argmax(vector: Column) -> Column:
     return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")
 
 
-def softmax(logits: Column) -> Column:
-    """Class probabilities; the peak is subtracted first, so large logits cannot overflow."""
-
-    def normalised(weights: Column) -> Column:
-        return bind(vector_sum(weights), lambda total: F.transform(weights, lambda w: w / total))
-
-    def relative_to(peak: Column) -> Column:
-        return bind(F.transform(logits, lambda logit: F.exp(logit - peak)), normalised)
-
-    return bind(F.array_max(logits).cast("double"), relative_to)
-
-
-def smoothed_cross_entropy(logits: Column, label: Column, smoothing: float) -> Column:
-    """Cross-entropy against a target that spreads ``smoothing`` evenly over all classes."""
-
-    def relative_to(peak: Column) -> Column:
-        log_total = F.log(vector_sum(logits, lambda logit: F.exp(logit - peak)))
-        own = F.get(logits, label) - peak
-        mean = vector_sum(logits, lambda logit: logit - peak) / F.size(logits)
-        return log_total - (1 - smoothing) * own - smoothing * mean
-
-    return bind(F.array_max(logits).cast("double"), relative_to)
-
-
 def rank_of(position: Column, scores: Column) -> Column:
     """How many elements outrank the one at ``position``; ties go to the lower position."""
     own = F.get(scores, position)
-    return F.size(F.filter(scores, lambda s, i: (s > own) | ((s == own) & (i < position))))
+    higher = F.size(F.filter(scores, lambda score: score > own))
+    tied_before = position - F.size(F.array_remove(F.slice(scores, 1, position), own))
+    return F.when(argmax(scores) == position, 0).otherwise(higher + tied_before)

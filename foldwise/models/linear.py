@@ -8,7 +8,6 @@ from dataclasses import asdict, dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from foldwise.functions.arrow import to_matrix
 from foldwise.functions.vectors import dot, sigmoid
@@ -34,7 +33,7 @@ class LinearModel:
 
     def margin(self) -> Column:
         """A regression's prediction, or a classifier's log-odds of label 1."""
-        return self.intercept + dot(F.col(FEATURES), self.coefficients)
+        return self.intercept + dot(FEATURES, self.coefficients)
 
     def with_prediction(self, df: DataFrame) -> DataFrame:
         return df.withColumn("prediction", self.margin())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,10 @@ from foldwise.functions.arrow import to_matrix
 
 # No process receives more partial sums than this at once.
 _FAN_IN_BYTES = 256 * 2**20
-_MAX_FAN_IN = 256
+MAX_FAN_IN = 256
+
+# Few enough rows for the intermediate arrays to stay in the CPU cache.
+_ROWS_AT_ONCE = 512
 
 
 def sum_over_partitions(
@@ -40,19 +44,24 @@ def sum_over_partitions(
     zeros = np.zeros(shape, dtype)
     partials = df.mapInArrow(sum_partition, "total binary").rdd
     partitions = partials.getNumPartitions()
-    fan_in = min(_MAX_FAN_IN, max(2, _FAN_IN_BYTES // zeros.nbytes))
-    if partitions > fan_in:
-        return zeros + partials.treeAggregate(0, add, np.add, math.ceil(math.log(partitions, fan_in)))
-    for row in partials.collect():
-        zeros = add(zeros, row)
-    return zeros
+    fan_in = min(MAX_FAN_IN, max(2, _FAN_IN_BYTES // zeros.nbytes))
+    if partitions <= fan_in:
+        return reduce(add, partials.collect(), zeros)
+    depth = math.ceil(math.log(partitions, fan_in))
+    return zeros + partials.treeAggregate(0, add, np.add, depth)
 
 
 def sum_over_batches(
     df: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up ``summand`` over all Arrow batches of ``df``."""
-    return sum_over_partitions(df, lambda batches: map(summand, batches), shape)
+    """Add up ``summand`` over all rows of ``df``, taken in small Arrow batches."""
+
+    def summands(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in batches:
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield summand(batch.slice(start, _ROWS_AT_ONCE))
+
+    return sum_over_partitions(df, summands, shape)
 
 
 def with_ones(matrix: np.ndarray) -> np.ndarray:

@@ -9,7 +9,6 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.vectors import bind
 from foldwise.runtime import collect_bounded
 
 FEATURES = "features"
@@ -43,8 +42,9 @@ class Indicator:
         return F.col(self.column).cast("string").eqNullSafe(self.level).cast("double")
 
     def value_from_flags(self, flags: Column) -> Column:
-        named = F.filter(flags, lambda flag: flag["name"] == self.name)
-        return F.coalesce(F.try_element_at(named, F.lit(-1))["value"].cast("double"), F.lit(0.0))
+        last_first = F.reverse(flags)
+        position = F.array_position(last_first["name"], self.name).cast("int") - 1
+        return F.zeroifnull(F.get(last_first, position)["value"]).cast("double")
 
 
 @dataclass(frozen=True)
@@ -130,17 +130,16 @@ def interaction_names(names: Sequence[str]) -> list[str]:
     return [*names, *(f"{a} {b}" for a, b in combinations(names, 2))]
 
 
-def with_interactions(df: DataFrame) -> DataFrame:
-    """Extend ``features`` by the product of every two of them; there are no squares."""
-
-    def expand(features: Column) -> Column:
-        def times_later(value: Column, position: Column) -> Column:
-            later = F.slice(features, position + 2, F.size(features))
-            return F.transform(later, lambda other: value * other)
-
-        return F.concat(features, F.flatten(F.transform(features, times_later)))
-
-    return df.withColumn(FEATURES, bind(F.col(FEATURES), expand))
+def with_interactions(df: DataFrame, width: int) -> DataFrame:
+    """Extend ``width`` features by the product of every two of them; there are no squares."""
+    factors = [f"_factor{position}" for position in range(width)]
+    terms = [*factors, *(f"{a} * {b}" for a, b in combinations(factors, 2))]
+    # Plain columns as factors keep the generated code small enough for the JVM to compile.
+    return (
+        df.selectExpr("*", *(f"{FEATURES}[{at}] AS {name}" for at, name in enumerate(factors)))
+        .withColumn(FEATURES, F.expr(f"array({', '.join(terms)})"))
+        .drop(*factors)
+    )
 
 
 def long_form(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -38,16 +38,10 @@ def confusion_matrix(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -
     return df.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
 
 
-def binary_rates(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
-    """Confusion counts and rates for (negative, positive) ``classes``; undefined rates are null.
-
-    It is a single aggregation, so it also runs on a stream.
-    """
-    no, yes = classes
-    cells = {"tn": _cell(no, no), "fp": _cell(no, yes), "fn": _cell(yes, no), "tp": _cell(yes, yes)}
-    tn, fp, fn, tp = map(F.col, cells)
+def with_rates(counts: DataFrame) -> DataFrame:
+    """Add the rates that follow from the columns tn, fp, fn and tp; undefined rates are null."""
+    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
     sensitivity, precision = F.try_divide(tp, tp + fn), F.try_divide(tp, tp + fp)
-    counts = df.groupBy(*by).agg(*(count.alias(name) for name, count in cells.items()))
     return counts.withColumns(
         {
             "accuracy": F.try_divide(tn + tp, tn + fp + fn + tp),
@@ -59,6 +53,16 @@ def binary_rates(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> Da
     )
 
 
+def binary_rates(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
+    """The confusion counts and their rates for (negative, positive) ``classes``.
+
+    It is a single aggregation, so it also runs on a stream.
+    """
+    no, yes = classes
+    cells = {"tn": _cell(no, no), "fp": _cell(no, yes), "fn": _cell(yes, no), "tp": _cell(yes, yes)}
+    return with_rates(df.groupBy(*by).agg(*(count.alias(name) for name, count in cells.items())))
+
+
 def classification_report(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
     """A ``line`` per class, then their plain and support-weighted means; undefined rates are 0."""
     counts = [

@@ -8,24 +8,25 @@ slice of any group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from foldwise.runtime import materialize
+from foldwise.runtime import materialize, parallelism
 
 GROUP = "_group"
 SLICE = "_slice"
 
-_SLICES_PER_PARTITION = 16
+# Slices are hashed to tasks, and several per task even out the collisions.
+_SLICES_PER_TASK = 4
 
 Order = Sequence[Column | str]
 
 
 def shuffle_slice_count(spark: SparkSession) -> int:
-    """How many slices a shuffled order gets; it follows the session's shuffle partitions."""
-    return _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many slices a shuffled order gets; it grows with the cluster, not with the data."""
+    return _SLICES_PER_TASK * parallelism(spark)
 
 
 def shuffle_slice(key: Column, slices: int) -> Column:
@@ -72,14 +73,19 @@ def sum_of_all_slices(amount: Column | str) -> Column:
 
 
 def with_place(
-    df: DataFrame, order: Order, by: Sequence[str] = (), weight: str | None = None
+    df: DataFrame,
+    order: Order,
+    by: Sequence[str] = (),
+    weight: str | None = None,
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add each row's zero-based ``place`` in its group's ``order``, and the ``group_size``.
 
-    With ``weight``, a row stands for that many places, of which ``place`` is the first.
+    With ``weight``, a row stands for that many places, of which ``place`` is the first. ``totals``
+    names further amounts to sum over each row's group.
     """
     sliced = materialize(slice_by_range(df, order, by))
-    return _number_slices(sliced, order, F.col(weight) if weight else F.lit(1))
+    return _number_slices(sliced, order, F.col(weight) if weight else F.lit(1), totals or {})
 
 
 def with_shuffled_place(
@@ -90,27 +96,32 @@ def with_shuffled_place(
     sliced = df.withColumn("_key", key).withColumns(
         {GROUP: F.struct(*by), SLICE: F.struct(*strata, key_slice.alias(SLICE))}
     )
-    return _number_slices(sliced, ["_key"], F.lit(1)).drop("_key")
+    return _number_slices(sliced, ["_key"], F.lit(1), {}).drop("_key")
 
 
-def _number_slices(sliced: DataFrame, order: Order, weight: Column) -> DataFrame:
-    sizes = sliced.groupBy(GROUP, SLICE).agg(F.sum(weight).alias("size"))
-    starts = sizes.select(
+def _number_slices(
+    sliced: DataFrame, order: Order, weight: Column, totals: Mapping[str, Column]
+) -> DataFrame:
+    totals = {"group_size": weight, **totals}
+    slices = sliced.groupBy(GROUP, SLICE).agg(
+        *(F.sum(amount).alias(f"_{name}") for name, amount in totals.items())
+    )
+    carried = slices.select(
         GROUP,
         SLICE,
-        sum_of_earlier_slices("size").alias("_start"),
-        sum_of_all_slices("size").alias("group_size"),
+        sum_of_earlier_slices("_group_size").alias("_start"),
+        *(sum_of_all_slices(f"_{name}").alias(name) for name in totals),
     )
     return (
         sliced.withColumn("place", sum_so_far(weight, within_slice(order)) - weight)
-        .join(starts, [GROUP, SLICE])
+        .join(carried, [GROUP, SLICE])
         .withColumn("place", F.col("_start") + F.col("place"))
         .drop(GROUP, SLICE, "_start")
     )
 
 
 def first_per_group(
-    df: DataFrame, by: Sequence[str], order: Order, n: int, number: str = "place"
+    df: DataFrame, by: Sequence[Column | str], order: Order, n: int, number: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1.
 

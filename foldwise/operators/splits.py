@@ -24,7 +24,7 @@ from foldwise.operators.ordering import (
     with_place,
     with_shuffled_place,
 )
-from foldwise.runtime import collect_bounded
+from foldwise.runtime import broadcast_if_small, collect_bounded, materialize
 
 TRAIN, VAL, TEST = "train", "val", "test"
 
@@ -127,6 +127,29 @@ def three_way_split(
     return with_shuffled_place(df, key, by=[group]).select(*df.columns, split.alias("split"))
 
 
+def three_way_split_wide(
+    df: DataFrame, key: Column, group: str, percents: tuple[int, int] = THREE_WAY_PERCENTS
+) -> DataFrame:
+    """``three_way_split`` for wide rows with a non-null ``group``, such as labelled images.
+
+    Only the keys are shuffled, to find each group's last training and last validation key. The rows
+    themselves are then compared with these two.
+    """
+    keys = materialize(df.select(group, key.alias("key")))
+    last_keys = [
+        F.max(F.when(F.col("split") == split, F.col("key"))).alias(f"_last_{split}")
+        for split in (TRAIN, VAL)
+    ]
+    cuts = three_way_split(keys, F.col("key"), group, percents).groupBy(group).agg(*last_keys)
+    split = (
+        F.when(key <= F.col(f"_last_{TRAIN}"), TRAIN)
+        .when(key <= F.col(f"_last_{VAL}"), VAL)
+        .otherwise(TEST)
+    )
+    with_cuts = df.join(broadcast_if_small(materialize(cuts)), group)
+    return with_cuts.select(*df.columns, split.alias("split"))
+
+
 def three_way_split_items(
     items: Column, key: Callable[[Column], Column], percents: tuple[int, int] = THREE_WAY_PERCENTS
 ) -> Column:

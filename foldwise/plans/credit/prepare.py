@@ -103,7 +103,7 @@ class Portfolio:
 
     @property
     def rows(self) -> DataFrame:
-        return self._with_terms(spread(self.complete))
+        return self._with_terms(spread(self.complete, "account_id"))
 
     @property
     def folded(self) -> DataFrame:
@@ -119,10 +119,12 @@ class Portfolio:
 
     @property
     def test(self) -> DataFrame:
-        return self.split.where(F.col("split") == TEST)
+        return spread(self.split.where(F.col("split") == TEST), "id")
 
     def _with_terms(self, accounts: DataFrame) -> DataFrame:
-        return with_interactions(self.encoding.transform(accounts)).drop(*MEASURES, *CATEGORIES)
+        encoded = self.encoding.transform(accounts).drop(*MEASURES, *CATEGORIES)
+        terms = with_interactions(encoded, len(self.encoding.names))
+        return terms.withColumn("id", F.col("account_id"))
 
 
 def credit_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from foldwise.operators.metrics import (
     predicted_class,
 )
 from foldwise.operators.ordering import rank_results
-from foldwise.operators.roc import roc_auc, roc_curve, score_counts
+from foldwise.operators.roc import classifier_summary, roc_curve, score_counts
 from foldwise.plans.heart.prepare import CLASSES
 from foldwise.sources.tables import read_table
 
@@ -70,13 +70,7 @@ def risk_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models ranked by accuracy and then by exact AUC, with the winner marked."""
-    counts = _counts(spark, data_dir)
-    n_cases = F.sum(F.col("pos") + F.col("neg"))
-    n_correct = F.sum(predicted_class(F.col("score"), (F.col("neg"), F.col("pos"))))
-    models = (
-        counts.groupBy(*BY_MODEL)
-        .agg(n_cases.alias("n_cases"), (n_correct / n_cases).alias("accuracy"))
-        .join(roc_auc(counts, BY_MODEL).select(*BY_MODEL, "auc"), BY_MODEL)
-    )
+    summary = classifier_summary(_counts(spark, data_dir), BY_MODEL)
+    models = summary.select(*BY_MODEL, "n_cases", "accuracy", "auc")
     ranked = rank_results(models, [F.desc("accuracy"), F.desc_nulls_last("auc"), "model_id"])
     return ranked.withColumn("is_best", F.col("place") == 1)

@@ -5,32 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise.operators.metrics import labelled_vectors, top_k_accuracy
-from foldwise.operators.roc import (
+from foldwise.operators.one_vs_rest import (
     approximate_auc_summary,
     auc_summary,
-    class_entries,
-    curves_of_classes,
-    entry_counts,
+    class_areas,
+    class_curves,
     extreme_classes,
-    roc_auc,
-    roc_curve,
+    pooled_curve,
 )
 from foldwise.runtime import spread
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table
 
 BY_MODEL = ["model_id"]
-BY_CLASS = ["model_id", "class_id"]
 
 
 def _usable_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(labelled_vectors(read_table(spark, data_dir, "crop_scores"), "probs"), "score_id")
 
 
-def _counts(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
-    return entry_counts(class_entries(_usable_scores(spark, data_dir), BY_MODEL), by)
-
-
 def scores_top_k_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each model has the true class first, among its first five and its first ten."""
     return top_k_accuracy(_usable_scores(spark, data_dir), BY_MODEL)
@@ -38,17 +31,17 @@ def scores_top_k_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_class_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC curve of every class against the rest, for each model."""
-    return roc_curve(_counts(spark, data_dir, BY_CLASS), BY_CLASS)
+    return class_curves(_usable_scores(spark, data_dir), BY_MODEL)
 
 
 def scores_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact AUC and test counts of every class against the rest, for each model."""
-    return roc_auc(_counts(spark, data_dir, BY_CLASS), BY_CLASS)
+    return class_areas(_usable_scores(spark, data_dir), BY_MODEL)
 
 
 def scores_micro_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact ROC curve over all its rows and classes pooled."""
-    return roc_curve(_counts(spark, data_dir, BY_MODEL), BY_MODEL)
+    return pooled_curve(_usable_scores(spark, data_dir), BY_MODEL)
 
 
 def scores_auc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +61,5 @@ def scores_extreme_classes(
     folder = OutputFolder.for_job(spark, "scores_extreme_classes", output_dir)
     scores = _usable_scores(spark, data_dir)
     extremes = folder.write("extreme_classes", extreme_classes(scores, BY_MODEL))
-    folder.write("extreme_class_roc", curves_of_classes(scores, extremes, BY_MODEL))
+    folder.write("extreme_class_roc", class_curves(scores, BY_MODEL, extremes))
     return extremes

@@ -17,10 +17,15 @@ from foldwise.operators.augment import (
     random_translation,
     random_zoom,
 )
-from foldwise.operators.cleaning import union_all
 from foldwise.operators.crops import thin_crops
 from foldwise.operators.ordering import with_place
-from foldwise.operators.splits import TRAIN, minibatches, three_way_counts, three_way_split
+from foldwise.operators.splits import (
+    TRAIN,
+    minibatches,
+    three_way_counts,
+    three_way_split,
+    three_way_split_wide,
+)
 from foldwise.runtime import broadcast_if_small, materialize, spread
 from foldwise.sources.tables import read_table
 
@@ -43,9 +48,13 @@ def _labelled(crops: DataFrame) -> DataFrame:
     return crops.where(is_whole_crop() & F.col("font_id").isNotNull())
 
 
+def _split_order() -> Column:
+    return shuffle_key(SEED, "split", "crop_id")
+
+
 def split_crops(crops: DataFrame) -> DataFrame:
-    """The whole, labelled crops, split 70/15/15 within each font."""
-    return three_way_split(_labelled(crops), shuffle_key(SEED, "split", "crop_id"), "font_id")
+    """The whole, labelled crops with their pixels, split 70/15/15 within each font."""
+    return three_way_split_wide(_labelled(crops), _split_order(), "font_id")
 
 
 def _read_crops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +92,9 @@ def glyph_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glyph_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each font's crops 70/15/15 for training, validation and testing."""
-    return split_crops(_read_crops(spark, data_dir)).drop("pixels")
+    # Splitting reads its input twice, and the pixels need to be measured only once.
+    ids = materialize(_labelled(_read_crops(spark, data_dir)).drop("pixels"))
+    return three_way_split(ids, _split_order(), "font_id")
 
 
 def glyph_split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,16 +128,15 @@ def glyph_zoom(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glyph_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vary each crop's brightness and contrast at random, at strengths of 0% and 20%."""
-    crops, variants = _whole_crops(spark, data_dir), []
-    for percent in JITTER_STRENGTHS:
-        jittered = _after(random_jitter(percent / 100, percent / 100), crops)
-        variants.append(jittered.withColumn("strength_pct", F.lit(percent)))
-    return union_all(variants).select("crop_id", "strength_pct", "brightness", "contrast", "pixels")
+    percents = F.explode(F.lit(list(JITTER_STRENGTHS))).alias("strength_pct")
+    crops = _whole_crops(spark, data_dir).select("crop_id", percents, "pixels")
+    share = F.col("strength_pct") / 100
+    return augment(crops, [random_jitter(share, share)], SIZE, SEED, ["crop_id"])
 
 
 def glyph_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotate, shift and zoom the training crops afresh in each epoch; others stay as stored."""
-    crops = _in_each_epoch(split_crops(_read_crops(spark, data_dir)))
+    crops = _in_each_epoch(spread(split_crops(_read_crops(spark, data_dir)), "crop_id"))
     is_train = F.col("split") == TRAIN
     return augment(crops, TRAINING_STEPS, SIZE, SEED, ["crop_id", "epoch"], is_train)
 

@@ -155,12 +155,14 @@ def heart_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     return load_patients(read_table(spark, data_dir, "csv_exports"), folder)
 
 
-def patients_clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The patients that a model can learn from. Logs how many rows cleaning leaves."""
+def patients_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The patients that a model can learn from. Reports how many rows cleaning leaves."""
     patients = read_table(spark, data_dir, "patients")
     coerced = _coerced(patients)
     before, after = coerced.agg(F.count("*"), F.count_if(is_complete(coerced))).first()
     log.info("patients: %d rows before cleaning, %d after", before, after)
+    folder = OutputFolder.for_job(spark, "patients_clean", output_dir)
+    folder.save("row_counts", {"before_cleaning": before, "after_cleaning": after})
     return clean(patients)
 
 

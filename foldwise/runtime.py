@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
 
+# Spark starts a scan task per 4 MB, so less than this per core leaves half of the cores idle.
+_SPREAD_BYTES_PER_CORE = 2 * 2**20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named by ``spark.checkpoint.dir``.
@@ -24,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foldwise-")
     if context.getCheckpointDir() is None:
@@ -32,6 +35,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Into how many tasks the session is set up to split a large stage."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
@@ -48,14 +57,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a scan that has too few partitions for heavy per-row work.
+    """Give every core a share of a small input ahead of heavy per-row work.
 
-    Large inputs already have enough partitions and are not shuffled.
+    An input that the optimiser expects to be large has enough partitions and is not shuffled.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+    if df.isStreaming:
         return df
-    return df.repartition(cores, *keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores, *keys) if estimate < cores * _SPREAD_BYTES_PER_CORE else df
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -22,17 +22,16 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def scan_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The files directly in ``folder`` that end in ``suffix``: name, modified_at and content."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    return files.select(
-        file_name(F.col("path")).alias("name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
+    # The source gives percent-encoded paths, in which a plus sign does not stand for a space.
+    name = F.url_decode(F.replace(file_name(F.col("path")), F.lit("+"), F.lit("%2B")))
+    modified_at = F.col("modificationTime").cast("timestamp_ntz")
+    return files.select(name.alias("name"), modified_at.alias("modified_at"), "content")
 
 
 def csv_exports_in(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     """A folder's CSV files in the shape of the ``csv_exports`` table."""
     return scan_files(spark, folder, ".csv").select(
-        F.xxhash64(F.lit(dataset), "name").alias("file_id"),
+        F.xxhash64(F.lit(dataset), "name", "modified_at").alias("file_id"),
         F.lit(dataset).alias("dataset"),
         F.col("modified_at").alias("exported_at"),
         F.col("content").cast("string"),
@@ -42,7 +41,9 @@ def csv_exports_in(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
 def font_archives_in(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's ZIP files in the shape of the ``font_archives`` table."""
     return scan_files(spark, folder, ".zip").select(
-        F.xxhash64("name").alias("archive_id"), F.col("modified_at").alias("uploaded_at"), "content"
+        F.xxhash64("name", "modified_at").alias("archive_id"),
+        F.col("modified_at").alias("uploaded_at"),
+        "content",
     )
 
 
@@ -51,3 +52,11 @@ def font_files_in(spark: SparkSession, folder: str, listed_as: str) -> DataFrame
     return scan_files(spark, folder, ".bmp").select(
         F.concat_ws("/", F.lit(listed_as), "name").alias("path"), "modified_at", "content"
     )
+
+
+def append_new_files(files: DataFrame, path: str) -> None:
+    """Append to a Parquet table the ``files`` whose first column it does not hold yet."""
+    key = files.columns[0]
+    files.limit(0).write.parquet(path, mode="ignore")
+    known = files.sparkSession.read.parquet(path).select(key)
+    files.join(known, key, "left_anti").write.parquet(path, mode="append")

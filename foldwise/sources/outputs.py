@@ -1,8 +1,8 @@
 """The output folder of a job: Parquet tables, saved models and JSON documents.
 
 Every write goes to a new numbered subfolder of its output and is then marked complete. Readers see
-only complete versions, so a job that stops halfway leaves nothing partial behind, and a rerun
-supersedes earlier results without deleting them.
+only complete versions, so a job that stops halfway leaves nothing partial in sight, and a rerun
+supersedes earlier results without deleting them. An output has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,16 +19,23 @@ from pyspark.sql.types import StructType
 from foldwise.operators.ordering import latest_per_key
 from foldwise.runtime import concurrently, shared_folder
 
-_COMPLETE = "_COMPLETE"
-_DOCUMENT = "_document.json"
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)-[0-9a-f]+")
-
 # An upsert writes only its changes, until this many have piled up and are folded into the table.
 MAX_PENDING_CHANGES = 16
 
+# Parquet options for rows that hold a whole file or image. Such rows compress so well that a row
+# group of the default size would not fit in a reader's memory.
+LARGE_ROWS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary": "false"}
+
+_COMPLETE = "_COMPLETE"
+_DETAILS = "_details.json"
+_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)-[0-9a-f]+")
+
 
 class OutputFolder:
-    """Named outputs under one path on any file system that Spark can write to."""
+    """Named outputs under one path on any file system that Spark can write to.
+
+    The ``options`` of the writing methods go to ``DataFrameWriter.save``, as ``partitionBy`` does.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -42,9 +49,9 @@ class OutputFolder:
         """The folder at ``path``, or else a new one for this run in the cluster's shared folder."""
         return cls(spark, path or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
 
-    def has(self, name: str) -> bool:
-        """Whether the output has a complete version."""
-        return bool(self._current(name))
+    def has(self, *names: str) -> bool:
+        """Whether all these outputs have a complete version."""
+        return all(map(self._current, names))
 
     def save(self, name: str, document: Mapping) -> None:
         """Store a JSON document, such as a fitted model's parameters."""
@@ -55,29 +62,20 @@ class OutputFolder:
         return self._details(self._required(name)[-1])["document"]
 
     def write(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: Sequence[str] = (),
-        document: Mapping | None = None,
+        self, name: str, df: DataFrame, document: Mapping | None = None, **options
     ) -> DataFrame:
         """Replace a table with ``df`` and return it as read back from storage."""
-        self._publish(name, "full", df, {"document": document}, partition_by)
+        self._publish(name, "full", df, {"document": document}, **options)
         return self.read(name)
 
-    def write_all(
-        self, tables: Mapping[str, DataFrame], partition_by: Mapping[str, list[str]] | None = None
-    ) -> dict[str, DataFrame]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables side by side."""
-        layouts = partition_by or {}
-        writes = [partial(self.write, n, df, layouts.get(n, ())) for n, df in tables.items()]
+        writes = [partial(self.write, name, df) for name, df in tables.items()]
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
-    def stage(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def stage(self, name: str, build: Callable[[], DataFrame], **options) -> DataFrame:
         """A step of a restartable job: its table is built only if it is not complete yet."""
-        return self.read(name) if self.has(name) else self.write(name, build(), partition_by)
+        return self.read(name) if self.has(name) else self.write(name, build(), **options)
 
     def upsert(
         self, name: str, df: DataFrame, key: Sequence[str], recency: Sequence[str] = ()
@@ -87,12 +85,18 @@ class OutputFolder:
         The outcome does not depend on the order of the calls, and repeating one changes nothing,
         so a batch that is replayed after a stop does no harm.
         """
+        self.upsert_unique(name, latest_per_key(df, key, recency), key, recency)
+
+    def upsert_unique(
+        self, name: str, df: DataFrame, key: Sequence[str], recency: Sequence[str] = (), **options
+    ) -> None:
+        """``upsert`` for rows that are known to differ in ``key``, which saves shuffling them."""
         versions = self._current(name)
         kind = "changes" if 0 < len(versions) <= MAX_PENDING_CHANGES else "full"
         if versions and kind == "full":
-            df = df.unionByName(OutputFolder(df.sparkSession, self.path).read(name))
-        details = {"key": list(key), "recency": list(recency)}
-        self._publish(name, kind, latest_per_key(df, key, recency), details)
+            stored = df.sparkSession.read.schema(df.schema).parquet(*versions)
+            df = latest_per_key(df.unionByName(stored), key, recency)
+        self._publish(name, kind, df, {"key": list(key), "recency": list(recency)}, **options)
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
@@ -113,19 +117,14 @@ class OutputFolder:
             written.remove(path)
 
     def _publish(
-        self,
-        name: str,
-        kind: str,
-        df: DataFrame | None,
-        details: dict,
-        partition_by: Sequence[str] = (),
+        self, name: str, kind: str, df: DataFrame | None, details: dict, **options
     ) -> None:
         number = max((int(version["number"]) for version in self._versions(name)), default=0) + 1
         path = f"{self.path}/{name}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
         if df is not None:
-            df.write.parquet(path, partitionBy=list(partition_by))
+            df.write.save(path, format="parquet", **options)
             details = {**details, "schema": df.schema.jsonValue()}
-        self._create(f"{path}/{_DOCUMENT}", json.dumps(details).encode())
+        self._create(f"{path}/{_DETAILS}", json.dumps(details).encode())
         self._create(f"{path}/{_COMPLETE}", b"")
         self._written.setdefault(name, []).append(path)
 
@@ -161,7 +160,7 @@ class OutputFolder:
             stream.close()
 
     def _details(self, version: str) -> dict:
-        stream = self._files.open(self._to_path(f"{version}/{_DOCUMENT}"))
+        stream = self._files.open(self._to_path(f"{version}/{_DETAILS}"))
         try:
             return json.loads(stream.readAllBytes())
         finally:

@@ -10,6 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from foldwise.runtime import parallelism
+
+_BATCH_BYTES_PER_TASK = 512 * 2**20
+
 SCHEMAS = {
     "patients": """
         patient_id bigint, age int, sex int, chest_pain string, rest_bp int, chol int, fbs int,
@@ -50,9 +54,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read an input table as a stream that picks up its files as they arrive."""
+    """Read an input table as a stream that picks up its files as they arrive.
+
+    A backlog is taken in bounded batches: of ``files_per_batch``, or of a few splits per task.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
+    if files_per_batch is None:
+        reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)
+    else:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # By default the source skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
