@@ -22,10 +22,11 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
 def scan_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The files directly in ``folder`` that end in ``suffix``: name, modified_at and content."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
-    # The source gives percent-encoded paths, in which a plus sign does not stand for a space.
-    name = F.url_decode(F.replace(file_name(F.col("path")), F.lit("+"), F.lit("%2B")))
-    modified_at = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(name.alias("name"), modified_at.alias("modified_at"), "content")
+    return files.select(
+        file_name(F.col("path")).alias("name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        "content",
+    )
 
 
 def csv_exports_in(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
