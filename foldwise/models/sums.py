@@ -4,11 +4,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 
 from foldwise.functions.arrow import to_matrix
 
@@ -38,17 +37,17 @@ def sum_over_partitions(
             total += summand
         yield pa.record_batch({"total": [total.tobytes()]})
 
-    def add(total: np.ndarray | int, row: Row) -> np.ndarray:
-        return total + np.frombuffer(row.total, dtype).reshape(shape)
+    def unpack(total: bytes | pa.Buffer) -> np.ndarray:
+        return np.frombuffer(total, dtype).reshape(shape)
 
     zeros = np.zeros(shape, dtype)
-    partials = df.mapInArrow(sum_partition, "total binary").rdd
-    partitions = partials.getNumPartitions()
+    partials = df.mapInArrow(sum_partition, "total binary")
+    partitions = partials.rdd.getNumPartitions()
     fan_in = min(MAX_FAN_IN, max(2, _FAN_IN_BYTES // zeros.nbytes))
     if partitions <= fan_in:
-        return reduce(add, partials.collect(), zeros)
+        return sum((unpack(total.as_buffer()) for total in partials.toArrow()["total"]), zeros)
     depth = math.ceil(math.log(partitions, fan_in))
-    return zeros + partials.treeAggregate(0, add, np.add, depth)
+    return partials.rdd.map(lambda row: unpack(row.total)).treeReduce(np.add, depth)
 
 
 def sum_over_batches(
