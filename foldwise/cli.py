@@ -6,6 +6,7 @@ import argparse
 import importlib
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -83,5 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
+    # Takes effect only where Python starts the JVM, whose default heap is too small for forests.
+    os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
     spark = SparkSession.builder.appName("foldwise").getOrCreate()
     options.pop("command")(spark, **options)

@@ -23,8 +23,9 @@ def parse_decimal(text: Column) -> Column:
 
     Stricter than a cast, which also accepts 'NaN', 'Infinity', '1d' and hexadecimal floats.
     """
-    value = text.try_cast("double")
-    return F.when(text.rlike(DECIMAL_TEXT) & (F.abs(value) < math.inf), value)
+    # The remainder turns an overflow into NaN and leaves all else, so the text is cast only once.
+    finite = F.nanvl(text.try_cast("double") % math.inf, F.lit(None))
+    return F.when(text.rlike(DECIMAL_TEXT), finite)
 
 
 def code_text(text: Column) -> Column:

@@ -44,12 +44,14 @@ def as_category(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Anything that is not a finite number becomes null.
     """
-
-    def level(name: str) -> Column:
-        text = F.col(name).cast("string")
-        return text if isinstance(df.schema[name].dataType, IntegralType) else code_text(text)
-
-    return df.withColumns({name: level(name) for name in columns})
+    levels = {name: F.col(name).cast("string") for name in columns}
+    loose = [name for name in columns if not isinstance(df.schema[name].dataType, IntegralType)]
+    if len(loose) <= 2:
+        return df.withColumns(levels | {name: code_text(levels[name]) for name in loose})
+    # More copies of the parser would make the generated code too long for the JVM to compile.
+    respelt = F.transform(F.array(*(levels[name] for name in loose)), code_text)
+    levels |= {name: F.get("_respelt", position) for position, name in enumerate(loose)}
+    return df.withColumn("_respelt", respelt).withColumns(levels).drop("_respelt")
 
 
 def align_columns(df: DataFrame, columns: Sequence[str], fill: object = 0) -> DataFrame:

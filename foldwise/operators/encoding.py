@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import combinations
@@ -19,7 +20,7 @@ MAX_LEVELS = 4096
 
 @dataclass(frozen=True)
 class Scale:
-    """A feature that is a measure in deviations from its mean."""
+    """A feature that is a measure in deviations from its mean, or NaN if the measure is null."""
 
     name: str
     column: str
@@ -27,7 +28,7 @@ class Scale:
     deviation: float
 
     def value(self) -> Column:
-        return (F.col(self.column) - self.mean) / self.deviation
+        return F.coalesce((F.col(self.column) - self.mean) / self.deviation, F.lit(math.nan))
 
 
 @dataclass(frozen=True)
@@ -41,11 +42,6 @@ class Indicator:
     def value(self) -> Column:
         return F.col(self.column).cast("string").eqNullSafe(self.level).cast("double")
 
-    def value_from_flags(self, flags: Column) -> Column:
-        last_first = F.reverse(flags)
-        position = F.array_position(last_first["name"], self.name).cast("int") - 1
-        return F.zeroifnull(F.get(last_first, position)["value"]).cast("double")
-
 
 @dataclass(frozen=True)
 class Encoding:
@@ -64,11 +60,17 @@ class Encoding:
         Records that come with ready-made indicators name their array of (name, value) entries in
         ``flags``. The last entry with a feature's name counts, and absent features are 0.
         """
-        indicators = [
-            indicator.value_from_flags(F.col(flags)) if flags else indicator.value()
-            for indicator in self.indicators
-        ]
-        return df.withColumn(FEATURES, F.array(*(s.value() for s in self.scales), *indicators))
+        scaled = [scale.value() for scale in self.scales]
+        if flags is None:
+            return df.withColumn(FEATURES, F.array(*scaled, *(i.value() for i in self.indicators)))
+
+        def flag_value(name: Column) -> Column:
+            from_the_end = F.array_position(F.reverse(F.col(flags)["name"]), name).cast("int")
+            value = F.get(flags, F.size(flags) - from_the_end)["value"]
+            return F.coalesce(value.cast("double"), F.lit(0.0))
+
+        flagged = F.transform(F.lit(self.names[len(scaled) :]).cast("array<string>"), flag_value)
+        return df.withColumn(FEATURES, F.concat(F.array(*scaled), flagged))
 
     def to_document(self) -> dict:
         return asdict(self)

@@ -6,12 +6,16 @@ The classification operators read the columns ``actual`` and ``predicted``.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.vectors import is_finite_vector, is_position, rank_of
 
+# True negatives, false positives, false negatives and true positives.
+CELLS = ("tn", "fp", "fn", "tp")
+
 TOP_K = {"accuracy": 1, "top5_accuracy": 5, "top10_accuracy": 10}
 
 
@@ -20,8 +24,9 @@ def predicted_class(probability: Column, classes: Sequence) -> Column:
     return F.when(probability > 0.5, classes[1]).otherwise(classes[0])
 
 
-def _cell(actual: object, predicted: object) -> Column:
-    return F.count_if((F.col("actual") == actual) & (F.col("predicted") == predicted))
+def _cell(actual: object, predicted: object, weight: str | None = None) -> Column:
+    is_inside = (F.col("actual") == actual) & (F.col("predicted") == predicted)
+    return F.sum(F.when(is_inside, F.col(weight)).otherwise(0)) if weight else F.count_if(is_inside)
 
 
 def _harmonic_mean(a: Column, b: Column) -> Column:
@@ -32,15 +37,22 @@ def confusion_matrix(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -
     """The count ``n`` of every pair of a few ``classes``, zero cells included."""
     cells = [
         F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted"), _cell(a, p).alias("n"))
-        for a in classes
-        for p in classes
+        for a, p in product(classes, repeat=2)
     ]
     return df.groupBy(*by).agg(F.array(*cells).alias("cells")).select(*by, F.inline("cells"))
 
 
+def confusion_counts(
+    df: DataFrame, classes: Sequence, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """tn, fp, fn and tp for (negative, positive) ``classes``; a row may count ``weight`` times."""
+    cells = [_cell(actual, predicted, weight) for actual, predicted in product(classes, repeat=2)]
+    return df.groupBy(*by).agg(*cells).toDF(*by, *CELLS)
+
+
 def with_rates(counts: DataFrame) -> DataFrame:
     """Add the rates that follow from the columns tn, fp, fn and tp; undefined rates are null."""
-    tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
+    tn, fp, fn, tp = map(F.col, CELLS)
     sensitivity, precision = F.try_divide(tp, tp + fn), F.try_divide(tp, tp + fp)
     return counts.withColumns(
         {
@@ -54,13 +66,8 @@ def with_rates(counts: DataFrame) -> DataFrame:
 
 
 def binary_rates(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:
-    """The confusion counts and their rates for (negative, positive) ``classes``.
-
-    It is a single aggregation, so it also runs on a stream.
-    """
-    no, yes = classes
-    cells = {"tn": _cell(no, no), "fp": _cell(no, yes), "fn": _cell(yes, no), "tp": _cell(yes, yes)}
-    return with_rates(df.groupBy(*by).agg(*(count.alias(name) for name, count in cells.items())))
+    """The ``confusion_counts`` and their rates."""
+    return with_rates(confusion_counts(df, classes, by))
 
 
 def classification_report(df: DataFrame, classes: Sequence, by: Sequence[str] = ()) -> DataFrame:

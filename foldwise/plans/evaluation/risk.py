@@ -19,18 +19,27 @@ from foldwise.sources.tables import read_table
 BY_MODEL = ["model_id"]
 
 
+def valid_scores(scores: DataFrame) -> DataFrame:
+    """The logged scores whose probability lies in [0, 1], with the class that it predicts."""
+    predicted = predicted_class(F.col("probability"), CLASSES).alias("predicted")
+    valid = scores.where(F.col("probability").between(0, 1))
+    return valid.select("score_id", "model_id", "patient_id", "probability", predicted)
+
+
+def diagnoses(patients: DataFrame) -> DataFrame:
+    """The ``actual`` class of every patient who has one."""
+    diagnosed = patients.where(F.col("ahd").isin(*CLASSES))
+    return diagnosed.select("patient_id", F.col("ahd").alias("actual"))
+
+
 def pair_with_truth(scores: DataFrame, patients: DataFrame) -> DataFrame:
     """One case per score_id that has a valid probability and a patient with a known diagnosis.
 
-    ``scores`` may be a stream. Redelivered scores are merged before the join, and adaptive
-    execution splits the join's partition of a patient who was scored very often.
+    Redelivered scores are merged before the join, and adaptive execution splits the join's
+    partition of a patient who was scored very often.
     """
-    columns = ["score_id", "model_id", "patient_id", "probability"]
-    valid = scores.where(F.col("probability").between(0, 1)).select(*columns)
-    truth = patients.where(F.col("ahd").isin(*CLASSES)).select("patient_id", "ahd")
-    cases = valid.dropDuplicates(["score_id"]).join(truth, "patient_id")
-    predicted = predicted_class(F.col("probability"), CLASSES)
-    return cases.select(*columns, F.col("ahd").alias("actual"), predicted.alias("predicted"))
+    cases = valid_scores(scores).distinct().join(diagnoses(patients), "patient_id")
+    return cases.select("score_id", "model_id", "patient_id", "probability", "actual", "predicted")
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:

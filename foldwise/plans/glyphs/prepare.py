@@ -136,7 +136,7 @@ def glyph_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glyph_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rotate, shift and zoom the training crops afresh in each epoch; others stay as stored."""
-    crops = _in_each_epoch(spread(split_crops(_read_crops(spark, data_dir)), "crop_id"))
+    crops = _in_each_epoch(split_crops(_whole_crops(spark, data_dir)))
     is_train = F.col("split") == TRAIN
     return augment(crops, TRAINING_STEPS, SIZE, SEED, ["crop_id", "epoch"], is_train)
 

@@ -106,8 +106,8 @@ def encode_requests(requests: DataFrame, encoding: Encoding) -> DataFrame:
 
 def request_features(requests: DataFrame, encoding: Encoding) -> DataFrame:
     """The request_id and features of every request with usable measures, each once."""
-    encoded = encode_requests(accepted(check_requests(requests)), encoding)
-    return encoded.select("request_id", FEATURES).dropDuplicates(["request_id"])
+    usable = accepted(check_requests(requests)).select("request_id", *MEASURES, *CATEGORIES)
+    return encoding.transform(as_category(usable, CODES).distinct()).select("request_id", FEATURES)
 
 
 @dataclass(frozen=True)

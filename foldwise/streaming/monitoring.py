@@ -1,17 +1,42 @@
-"""Keeping model metrics current, with the same aggregates as the batch jobs."""
+"""Keeping the metrics of deployed models and of training runs current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldwise.operators.learning_curves import epoch_history
-from foldwise.operators.metrics import binary_rates
-from foldwise.plans.evaluation.risk import BY_MODEL, pair_with_truth
+from foldwise.operators.metrics import CELLS, confusion_counts, with_rates
+from foldwise.plans.evaluation.risk import BY_MODEL, diagnoses, valid_scores
 from foldwise.plans.evaluation.training_runs import BY_RUN
 from foldwise.plans.heart.prepare import CLASSES
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import read_table, stream_table
-from foldwise.streaming.sinks import upsert_aggregate
+from foldwise.streaming.redelivery import first_deliveries, state_on_disk
+from foldwise.streaming.sinks import upsert_batches
+
+
+def _store_changes(
+    changed: DataFrame, batch_id: int, folder: OutputFolder, name: str, key: list[str]
+) -> None:
+    numbered = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    folder.upsert_unique(name, numbered, key, ["batch_id"])
+
+
+def _batch_counts(scores: DataFrame, truth: DataFrame) -> DataFrame:
+    """Each model's confusion counts. Counting before the join tames a patient with many scores."""
+    verdicts = scores.groupBy("patient_id", *BY_MODEL, "predicted").count()
+    return confusion_counts(verdicts.join(truth, "patient_id"), CLASSES, BY_MODEL, weight="count")
+
+
+def _added_to(stored: DataFrame, counts: DataFrame, batch_id: int) -> DataFrame:
+    """The new totals of the models in ``counts``, or none if this batch is already stored."""
+    totals = [(F.col(cell) + F.zeroifnull(f"stored.{cell}")).alias(cell) for cell in CELLS]
+    return (
+        counts.join(stored.select(*BY_MODEL, F.struct("*").alias("stored")), BY_MODEL, "left")
+        .where(~F.col("stored.batch_id").eqNullSafe(batch_id))
+        .select(*BY_MODEL, *totals)
+    )
 
 
 def risk_rates_stream(
@@ -20,16 +45,21 @@ def risk_rates_stream(
     output_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep each deployed classifier's confusion counts and accuracy up to date.
+    """Keep each deployed classifier's confusion counts and accuracy up to date."""
+    folder, table = OutputFolder.for_job(spark, "risk_rates_stream", output_dir), "model_rates"
+    scores = valid_scores(stream_table(spark, data_dir, "risk_scores", files_per_batch))
+    truth = diagnoses(read_table(spark, data_dir, "patients"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        counts = _batch_counts(batch, truth)
+        if folder.has(table):
+            counts = _added_to(folder.read(table), counts, batch_id)
+        figures = with_rates(counts).select(*BY_MODEL, *CELLS, "accuracy")
+        _store_changes(figures, batch_id, folder, table, BY_MODEL)
 
-    The stream's state is the score ids that it has seen, and four counts per model.
-    """
-    folder = OutputFolder.for_job(spark, "risk_rates_stream", output_dir)
-    scores = stream_table(spark, data_dir, "risk_scores", files_per_batch)
-    cases = pair_with_truth(scores, read_table(spark, data_dir, "patients"))
-    rates = binary_rates(cases, CLASSES, BY_MODEL)
-    figures = rates.select(*BY_MODEL, "tn", "fp", "fn", "tp", "accuracy")
-    return upsert_aggregate(figures, folder, "model_rates", BY_MODEL)
+    with state_on_disk(spark):
+        rates = upsert_batches(first_deliveries(scores, "score_id"), folder, table, upsert)
+    return rates.drop("batch_id")
 
 
 def epoch_metrics_stream(
@@ -41,4 +71,8 @@ def epoch_metrics_stream(
     """Keep every training run's learning curves up to date; the state is a few sums per epoch."""
     folder = OutputFolder.for_job(spark, "epoch_metrics_stream", output_dir)
     history = epoch_history(stream_table(spark, data_dir, "epoch_logits", files_per_batch), BY_RUN)
-    return upsert_aggregate(history, folder, "learning_curves", [*BY_RUN, "epoch"])
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        _store_changes(changed, batch_id, folder, "learning_curves", [*BY_RUN, "epoch"])
+
+    return upsert_batches(history, folder, "learning_curves", upsert).drop("batch_id")
