@@ -41,6 +41,8 @@ def sum_over_partitions(
         return np.frombuffer(total, dtype).reshape(shape)
 
     zeros = np.zeros(shape, dtype)
+    if zeros.nbytes > _FAN_IN_BYTES:
+        raise ValueError(f"sums of shape {shape} are too large; the model has too many parameters")
     partials = df.mapInArrow(sum_partition, "total binary")
     partitions = partials.rdd.getNumPartitions()
     fan_in = min(MAX_FAN_IN, max(2, _FAN_IN_BYTES // zeros.nbytes))
