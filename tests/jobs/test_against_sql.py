@@ -60,6 +60,7 @@ STATEMENTS = {
 }
 
 
+@pytest.mark.also_on_sample
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_equals_its_sql(tables, job):
     result = tables.run(job)
@@ -83,6 +84,7 @@ def test_sketched_summary_stays_within_its_bounds(tables):
             assert min(abs(place - share * row.n) for place in places) <= 0.001 * row.n + 1
 
 
+@pytest.mark.also_on_sample
 def test_approximate_areas_stay_within_their_tolerances(tables):
     exact = tables.sql(
         f"""SELECT model_id, sum(n_positive + n_negative)::BIGINT AS n_entries, micro_auc, macro_auc

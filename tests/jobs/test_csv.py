@@ -40,6 +40,7 @@ def _inferred_type(texts):
     return "bigint" if all(map(is_integer, texts)) else "double"
 
 
+@pytest.mark.also_on_sample
 def test_schema_inference(tables):
     expected = []
     for file in tables.rows("csv_exports"):

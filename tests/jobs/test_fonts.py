@@ -60,6 +60,7 @@ def test_decoding(tables, images, folder):
     assert quarantined(folder, "rejected_files") == sorted(p for p in images if images[p] is None)
 
 
+@pytest.mark.also_on_sample
 def test_band_trimming(tables, images):
     result = tables.run(sheets.font_band_trim)
     expected = [
@@ -76,6 +77,7 @@ def test_crops(tables, images, tight):
     assert_same_rows(result, only(plain.crops(images, tight), *CROP_COLUMNS, "pixels"))
 
 
+@pytest.mark.also_on_sample
 def test_crop_yield(tables, images):
     result, expected = tables.run(sheets.font_crop_yield), []
     for path, image in images.items():

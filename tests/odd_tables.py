@@ -224,6 +224,7 @@ def _sheets():
 
 def _archives():
     stored = archive(("pangrams/lost.bmp", b"sound"), ("b", b"checked"), method=zipfile.ZIP_STORED)
+    many = [(f"många/{number % 150}", f"<{number}>".encode()) for number in range(200)]
     uploads = [
         (1, archive(("pangrams/", b""), *_sheets().items())),
         (3, archive(("twice", b"first"), ("twice", b"second"), ("../up", b""), ("/abs", b"x"))),
@@ -232,6 +233,8 @@ def _archives():
         (4, stored.replace(b"checked", b"changed")),
         (4, stored[:-10]),
         *((4, content) for content in (None, b"", archive())),
+        (5, b"a prefix, as in a self-extracting file" + archive(*many)),
+        (6, archive(*many, method=zipfile.ZIP_STORED).replace(b"<170>", b"<071>")),
     ]
     return [
         {"archive_id": number, "uploaded_at": day(when), "content": content}
