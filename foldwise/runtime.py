@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 32 * 2**20
 
 # Spark starts a scan task per 4 MB, so less than this per core leaves half of the cores idle.
-_SPREAD_BYTES_PER_CORE = 2 * 2**20
+SPREAD_BYTES_PER_CORE = 2 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,7 +65,7 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
         return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.repartition(cores, *keys) if estimate < cores * _SPREAD_BYTES_PER_CORE else df
+    return df.repartition(cores, *keys) if estimate < cores * SPREAD_BYTES_PER_CORE else df
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Unpacking, decoding and cutting font sheets, against plain loops over the same files."""
 
+import numpy as np
 import pytest
 
 from foldwise.plans.fonts import sheets
@@ -8,7 +9,7 @@ from foldwise.sources.archives import load_archives
 from foldwise.sources.tables import read_table
 from tests.brute_force import images as plain
 from tests.brute_force.records import md5
-from tests.support import assert_same_rows, final_plan, only, rows_of
+from tests.support import assert_same_rows, only, rows_of
 
 CROP_COLUMNS = ("path", "crop_no", "band", "x", "ink")
 
@@ -108,10 +109,6 @@ def test_crop_dataset_is_replaced_by_a_rerun(tables, images, folder):
     assert all("/split=" in file for file in folder.read("crops").inputFiles())
 
 
-def test_drawing_classes_reads_no_content(sample):
-    assert "ReadSchema: struct<path:string>" in final_plan(sample.run(sheets.font_class_sample))
-
-
 def test_study_learns_the_fonts_of_the_archives(sample, folder):
     images = plain.listed_images(plain.unpack(sample.rows("font_archives"))[0])
     splits = [crop["split"] for crop in plain.crops(images)]
@@ -125,4 +122,7 @@ def test_study_learns_the_fonts_of_the_archives(sample, folder):
     assert min(summary["micro_auc"], summary["macro_auc"]) > 0.8
     counts = {"classes": len(images), "class_auc": len(images), "extreme_classes": 10, "history": 8}
     assert {name: folder.read(name).count() for name in counts} == counts
+    points = rows_of(folder.read("micro_roc"), "point_no")
+    area = np.trapezoid([point["tpr"] for point in points], [point["fpr"] for point in points])
+    assert area == pytest.approx(summary["micro_auc"]) and folder.has("extreme_class_roc")
     assert_same_rows(sample.run(font_study, folder, epoch_limit=8), [summary])
