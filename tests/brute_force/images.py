@@ -20,7 +20,7 @@ def unpack(archives):
             with zipfile.ZipFile(io.BytesIO(upload["content"])) as archive:
                 entries = [entry for entry in archive.infolist() if not entry.is_dir()]
                 members = {entry.filename: archive.read(entry) for entry in entries}
-        except (zipfile.BadZipFile, zlib.error):
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, RuntimeError, ValueError):
             damaged.append(upload["archive_id"])
         else:
             files |= {path: upload | {"path": path, "content": c} for path, c in members.items()}
