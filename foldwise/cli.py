@@ -17,6 +17,8 @@ from foldwise.plans.fonts.sheets import SHEET_FOLDER
 from foldwise.sources import folders
 from foldwise.sources.outputs import OutputFolder
 
+_JOB_ARGUMENTS = ["spark", "data_dir"]
+
 # Per kind of raw file: its input table, the function that reads it and that function's arguments.
 _IMPORTS = {
     "heart-csv": ("csv_exports", folders.csv_exports_in, "heart"),
@@ -26,17 +28,23 @@ _IMPORTS = {
 }
 
 
+def _is_job(function: Callable, module: str) -> bool:
+    signature = inspect.signature(function)
+    return (
+        function.__module__ == module
+        and not function.__name__.startswith("_")
+        and list(signature.parameters)[:2] == _JOB_ARGUMENTS
+        and signature.return_annotation == "DataFrame"
+    )
+
+
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir, ...)`` that return a DataFrame, by name."""
+    """The job modules' public functions from ``(spark, data_dir, ...)`` to a DataFrame, by name."""
     jobs = {}
     for package in (plans, streaming):
-        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                signature = inspect.signature(function)
-                takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-                if takes_tables and signature.return_annotation == "DataFrame" and name[0] != "_":
-                    jobs[name] = function
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            jobs |= {name: job for name, job in functions if _is_job(job, module.name)}
     return jobs
 
 
@@ -56,7 +64,7 @@ def _parser() -> argparse.ArgumentParser:
         runner.add_argument("data_dir", help="the folder of input tables")
         runner.add_argument("output_dir", help="the folder for the result and all other outputs")
         for option in inspect.signature(job).parameters.values():
-            if option.name not in ("spark", "data_dir", "output_dir"):
+            if option.name not in (*_JOB_ARGUMENTS, "output_dir"):
                 runner.add_argument(
                     f"--{option.name.replace('_', '-')}",
                     type=int if option.annotation.startswith("int") else str,

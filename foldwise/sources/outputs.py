@@ -22,8 +22,8 @@ from foldwise.runtime import concurrently, shared_folder
 # An upsert writes only its changes, until this many have piled up and are folded into the table.
 MAX_PENDING_CHANGES = 16
 
-# Parquet options for rows that hold a whole file or image. Such rows compress so well that a row
-# group of the default size would not fit in a reader's memory.
+# Parquet options for rows that hold a file, an image or many weights. Dictionaries are wasted on
+# them, and they can compress so well that a default row group would not fit in a reader's memory.
 LARGE_ROWS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary": "false"}
 
 _COMPLETE = "_COMPLETE"
