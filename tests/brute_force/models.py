@@ -39,12 +39,14 @@ def logistic(x, y, candidates):
     x = with_ones(x)
     loss_weights = np.array([c * row_weights(y, balanced) for c, balanced, _ in candidates])
     l1 = np.array([penalty == "l1" for *_, penalty in candidates], float)
-    weights = np.zeros((len(candidates), x.shape[1]))
-    for _ in range(20):
-        p = sigmoid(weights @ x.T)
-        curvature = (x.T * (loss_weights * p * (1 - p))[:, None]) @ x
-        pull = np.einsum("mij,mj->mi", curvature, weights) + (loss_weights * (y - p)) @ x
-        weights = _coordinate_descent(curvature, pull, l1, 1 - l1, weights, 200)
+    weights, moving = np.zeros((len(candidates), x.shape[1])), np.arange(len(candidates))
+    while len(moving):
+        before, scale, is_l1 = weights[moving], loss_weights[moving], l1[moving]
+        p = sigmoid(before @ x.T)
+        curvature = (x.T * (scale * p * (1 - p))[:, None]) @ x
+        pull = np.einsum("mij,mj->mi", curvature, before) + (scale * (y - p)) @ x
+        weights[moving] = _coordinate_descent(curvature, pull, is_l1, 1 - is_l1, before.copy(), 200)
+        moving = moving[np.abs(weights[moving] - before).max(axis=1) > 1e-7]
     return weights
 
 
