@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -11,8 +13,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 BROADCAST_BYTES = 32 * 2**20
+BROADCAST_SETTING = "spark.foldwise.broadcastBytes"
+
+# What a row takes in a broadcast hash table, however narrow it is.
+_LEAST_ROW_BYTES = 32
 
 # Spark starts a scan task per 4 MB, so less than this per core leaves half of the cores idle.
 SPREAD_BYTES_PER_CORE = 2 * 2**20
@@ -21,8 +28,9 @@ SPREAD_BYTES_PER_CORE = 2 * 2**20
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named by ``spark.checkpoint.dir``.
 
-    A single-machine session without the setting gets a temporary folder. On a cluster a local
-    folder would vanish with its machine, so there the setting is required.
+    A single-machine session without the setting gets a temporary folder that lasts until Python
+    exits. On a cluster a local folder would vanish with its machine, so there the setting is
+    required.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,6 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="foldwise-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -68,10 +77,18 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if estimate < cores * SPREAD_BYTES_PER_CORE else df
 
 
-def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Hint a broadcast join if ``df`` measures at most ``max_bytes``; else let the join shuffle."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` measures at most ``spark.foldwise.broadcastBytes``, 32 MB by default."""
+    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    if all(isinstance(field.dataType, NumericType) for field in df.schema):
+        return df.count() * (_LEAST_ROW_BYTES + 8 * len(df.columns)) <= limit
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _LEAST_ROW_BYTES
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Hint a broadcast join if ``df`` measures small enough; else let the join shuffle."""
+    return F.broadcast(df) if fits_broadcast(df) else df
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:

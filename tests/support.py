@@ -1,6 +1,7 @@
 """Running jobs on a folder of tables, and comparing their rows."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -83,3 +84,19 @@ def assert_same_rows(actual, expected, rel=1e-9, absolute=1e-9):
 def final_plan(df):
     """The physical plan of ``df`` as text; once it has been collected, the one that ran."""
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark, changes):
+    """Change settings of the session for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

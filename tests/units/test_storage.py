@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldwise import runtime
+from foldwise.operators.joins import attach
 from foldwise.sources import outputs
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import from_records
-from tests.support import final_plan
+from tests.support import final_plan, settings
 
 
 def test_a_failed_write_leaves_the_earlier_table_in_sight(spark, folder):
@@ -70,12 +71,30 @@ def test_a_cluster_never_gets_a_local_folder():
         runtime.shared_folder(session_on("yarn", {})[0])
 
 
+@pytest.mark.parametrize("value", ["id", "CAST(id AS string)"])
 @pytest.mark.parametrize(("max_bytes", "is_broadcast"), [(10_000, True), (100, False)])
-def test_only_a_side_measured_as_small_is_broadcast(spark, like_a_cluster, max_bytes, is_broadcast):
-    joined = spark.range(1000).join(runtime.broadcast_if_small(spark.range(100), max_bytes), "id")
+def test_only_a_side_measured_as_small_is_broadcast(
+    spark, like_a_cluster, value, max_bytes, is_broadcast
+):
+    side = spark.range(100).selectExpr("id", f"{value} AS value")
+    with settings(spark, {runtime.BROADCAST_SETTING: max_bytes}):
+        joined = spark.range(1000).join(runtime.broadcast_if_small(side), "id")
     assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
 
 
+@pytest.mark.parametrize(("how", "n_rows"), [("left", 3000), ("inner", 2000)])
+def test_facts_too_large_to_broadcast_reach_a_hot_key_in_many_tasks(
+    spark, like_a_cluster, nothing_is_small, how, n_rows
+):
+    rows = spark.range(3000).selectExpr("id", "IF(id < 1000, 0, id) AS key")
+    facts = rows.where("key < 2000").groupBy("key").count()
+    joined = attach(rows, facts, "key", "count", "id", how)
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    expected = [1000] * 1000 + [1] * 1000 + [None] * 1000
+    assert [row["count"] for row in sorted(found, key=lambda row: row.id)] == expected[:n_rows]
+    assert len({row.task for row in found if row.key == 0}) > 10
+
+
 def test_only_a_small_input_is_shuffled_to_spread_it(spark):
     assert "Exchange" in final_plan(runtime.spread(spark.range(10), "id"))
     assert "Exchange" not in final_plan(runtime.spread(spark.range(10**12), "id"))
