@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import os
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import read_table
+from foldwise.llm.corpus import fold_of, read_table
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.exact_dedup import find_copies, sha256
+from foldwise.llm.html_extraction import extract_main_text
+from foldwise.llm.jaccard_join import similarity_classes
+from foldwise.llm.language_id import fit_language_filters
+from foldwise.llm.licenses import scan_licenses
+from foldwise.llm.lm_scoring import score_documents
+from foldwise.llm.packing import pack_pieces
+from foldwise.llm.tokens import token_pieces
+from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
 from foldwise.llm.url_examples import starter_urls
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 
+TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
+
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
     Rule(BLOCK, "example.com", "/en/"),
@@ -20,12 +33,73 @@ URL_RULES = (
 )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without its site's template."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of those that share nine tenths of their 3-word shingles."""
+    return similarity_classes(read_table(spark, data_dir, "documents"), 3, Fraction(9, 10))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of those with the same text."""
     copies = find_copies(read_table(spark, data_dir, "documents"))
     return copies.withColumnRenamed("digest", "text_sha256")
 
 
+def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """The model from the folder's labels of ``docs``; a fifth is held out for judging it."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(fold_of(5) != 0))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs = read_table(spark, data_dir, "documents")
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity_model(docs, data_dir).score(docs)
+    return scores.select("doc_id", (fold_of(5) == 0).alias("held_out"), "score", predicted)
+
+
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes, with their coverage and spans."""
+    return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` goes in sequences of 4,096 tokens, with a checksum of its ids.
+
+    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents as pieces of training sequences."""
+    return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log probability of every document under models of nine tenths of the corpus."""
+    held_out = fold_of(10) == 0
+    scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, as learned from the ``lang`` of three quarters of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold_of(4) == 2
+    languages = fit_language_filters(docs.where(~held_out)).identify(docs)
+    return languages.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats 13 words of a benchmark item, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
