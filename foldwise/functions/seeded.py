@@ -7,6 +7,7 @@ steps independent of each other.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,14 @@ def uniform(
     """A draw from the uniform distribution on [low, high)."""
     unit = F.shiftrightunsigned(random_bits(seed, purpose, *identity), 11) / float(2**53)
     return low + (high - low) * unit
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """For use inside tasks: scramble unsigned 64-bit values one to one, as SplitMix64 does."""
+    values = values + 0x9E3779B97F4A7C15
+    values ^= values >> 30
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values

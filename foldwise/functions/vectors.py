@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Sequence
 
@@ -13,6 +14,11 @@ from pyspark.sql import functions as F
 _UNROLLED = 16
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A list of numbers, strings or records as one literal, handed to the JVM in a single call."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row, where a lambda would evaluate it once per element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]

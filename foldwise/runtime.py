@@ -77,9 +77,14 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(cores, *keys) if estimate < cores * SPREAD_BYTES_PER_CORE else df
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to broadcast at once: ``spark.foldwise.broadcastBytes``, or else 32 MB."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` measures at most ``spark.foldwise.broadcastBytes``, 32 MB by default."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
+    """Whether ``df`` measures within the ``broadcast_limit``."""
+    limit = broadcast_limit(df.sparkSession)
     if all(isinstance(field.dataType, NumericType) for field in df.schema):
         return df.count() * (_LEAST_ROW_BYTES + 8 * len(df.columns)) <= limit
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _LEAST_ROW_BYTES
