@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,11 +35,6 @@ def fold_of(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A list of numbers or records as one literal, handed to the JVM in a single call."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def with_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``; null matches null."""
     return _filter_by_id(docs, ids, "left_semi")

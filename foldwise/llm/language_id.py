@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import constant, text_or_empty, texts_of
+from foldwise.functions.seeded import mix
+from foldwise.functions.vectors import constant
+from foldwise.llm.corpus import text_or_empty, texts_of
 from foldwise.llm.counting import count_keys
-from foldwise.llm.words import byte_grams, mix, offsets_of, text_chunks, utf8
+from foldwise.llm.words import byte_grams, offsets_of, text_chunks, utf8
 from foldwise.runtime import collect_bounded, materialize, spread
 
 UNDETERMINED = "und"

@@ -21,10 +21,10 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from foldwise.functions.seeded import mix
 from foldwise.llm.words import (
     Words,
     distinct_per_segment,
-    mix,
     ranges,
     run_starts,
     text_chunks,

@@ -8,7 +8,8 @@ from collections.abc import Callable
 import numpy as np
 import pandas as pd
 
-from foldwise.llm.words import ALPHANUMERIC, Words, mix
+from foldwise.functions.seeded import mix
+from foldwise.llm.words import ALPHANUMERIC, Words
 
 # A lexicon puts each term into a tier from 1 (suspicious) to this one (next to certain).
 TIERS = 3

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import constant
+from foldwise.functions.vectors import constant
 from foldwise.llm.url_filter import ALLOW, BLOCK
 
 # Words typical of gambling, pharmacy spam, adult, piracy, scam and advertising sites, and of sites

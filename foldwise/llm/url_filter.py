@@ -15,7 +15,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.corpus import ascii_lower, constant
+from foldwise.functions.vectors import constant
+from foldwise.llm.corpus import ascii_lower
 from foldwise.runtime import cached
 
 ALLOW, BLOCK = "allow", "block"

@@ -11,6 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from foldwise.functions.seeded import mix
+
 # Texts are worked on in chunks of about this size, so that arrays with an entry per byte stay small.
 CHUNK_BYTES = 2**18
 
@@ -65,17 +67,6 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
-    values = values + _GOLDEN_RATIO
-    values ^= values >> 30
-    values *= 0xBF58476D1CE4E5B9
-    values ^= values >> 27
-    values *= 0x94D049BB133111EB
-    values ^= values >> 31
-    return values
-
-
 def byte_grams(data: bytes, length: int) -> np.ndarray:
     """Every run of ``length`` (up to 8) bytes as a number, its first byte being the lowest."""
     count = max(len(data) - length + 1, 0)
