@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -64,10 +63,44 @@ def _rows(tallies: dict[int, list]) -> Iterator[pa.RecordBatch]:
     for group, parts in tallies.items():
         keys, counts = _merge(parts)
         groups = np.full(len(keys), group, np.int32)
-        table = pa.table({"group": groups, "key": keys.view(np.int64), "n": counts})
+        table = pa.table({"group": groups, "key": keys.astype(np.int64), "n": counts})
         yield from table.to_batches(2**16)
 
 
+class _KeyIndex:
+    """Finds many keys at once in a list that starts with the most frequent ones.
+
+    Each slot of a hash table goes to the first key that wants it, so one probe settles nearly all
+    lookups. The keys that lose out form a smaller table, and so on.
+    """
+
+    def __init__(self, keys: np.ndarray):
+        self._keys, self._tables = keys, []
+        waiting = np.arange(len(keys), dtype=np.int32)
+        while len(waiting):
+            table = np.zeros(2 << len(waiting).bit_length(), np.int32)
+            slots = self._slots(keys[waiting], len(self._tables), table)
+            table[slots[::-1]] = waiting[::-1]
+            waiting = waiting[table[slots] != waiting]
+            self._tables.append(table)
+
+    def places(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
+        """Where each key is in the list, or -1."""
+        if level == len(self._tables):
+            return np.full(len(keys), -1)
+        table = self._tables[level]
+        places = table.take(self._slots(keys, level, table)).astype(np.intp)
+        if len(missed := np.flatnonzero(self._keys.take(places) != keys)):
+            places[missed] = self.places(keys[missed], level + 1)
+        return places
+
+    @staticmethod
+    def _slots(keys: np.ndarray, level: int, table: np.ndarray) -> np.ndarray:
+        hashes = keys * pow(0x9E3779B97F4A7C15, level + 1, 2**64)
+        hashes >>= 65 - len(table).bit_length()
+        return hashes.view(np.int64)
+
+
 def sum_per_text(
     texts: DataFrame, keys_of: KeysOf, table: DataFrame, broadcast_keys: int
 ) -> DataFrame:
@@ -82,17 +115,18 @@ def sum_per_text(
     table = materialize(table)
     values = [name for name in table.columns if name not in ("key", "n")]
     is_frequent = F.col("n") > _rare_limit(table, broadcast_keys)
-    head = table.where(is_frequent).drop("n").toArrow()
+    head = table.where(is_frequent).toArrow().sort_by([("n", "descending")])
     frequent = texts.sparkSession.sparkContext.broadcast(
         # A key that is not found has place -1, where each column holds a zero.
-        (pd.Index(head["key"].to_numpy()), [np.append(head[name], 0.0) for name in values])
+        (head["key"].to_numpy(), [np.append(head[name], 0.0) for name in values])
     )
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, columns = frequent.value
+        (known, columns), index = frequent.value, None
         for chunk in text_chunks(batches):
+            index = index or _KeyIndex(known.view(np.uint64))
             keys, offsets = keys_of(utf8(chunk["text"]))
-            places = index.get_indexer(keys.view(np.int64))
+            places = index.places(keys)
             missed = np.flatnonzero(places < 0)
             yield pa.record_batch(
                 {

@@ -17,17 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldwise.functions.seeded import mix
 from foldwise.functions.vectors import constant
 from foldwise.llm.corpus import text_or_empty, texts_of
 from foldwise.llm.counting import count_keys
-from foldwise.llm.words import byte_grams, offsets_of, text_chunks, utf8
+from foldwise.llm.words import byte_grams, offsets_of, single_spaced, text_chunks, utf8
 from foldwise.runtime import collect_bounded, materialize, spread
 
 UNDETERMINED = "und"
 
-_GRAM_LENGTHS = (3, 5)
-_HASHES = 2
+_GRAM_BYTES = 4
+_HASH_FACTORS = (0x9E3779B1, 0x85EBCA77)
 
 # The filters are broadcast, so together they may have this many bits at most (128 MB).
 _MAX_FILTER_BITS = 2**30
@@ -40,14 +39,17 @@ _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, b
 
 def _text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of each text's letters, with single spaces around the words."""
-    spaced = [b" ".join([b"", *text.translate(_LETTERS_ONLY).split(), b""]) for text in texts]
-    grams = [byte_grams(text, length) for text in spaced for length in _GRAM_LENGTHS]
-    return np.concatenate(grams), offsets_of([len(own) for own in grams])[:: len(_GRAM_LENGTHS)]
+    data = single_spaced(b"\0".join(b" %s " % text.translate(_LETTERS_ONLY) for text in texts))
+    ends = np.append(np.flatnonzero(data == 0), len(data))
+    starts = np.append(0, ends[:-1] + 1)
+    grams, counts = byte_grams(data, _GRAM_BYTES), np.maximum(ends - starts - _GRAM_BYTES + 1, 0)
+    own_grams = [grams[start : start + count] for start, count in zip(starts, counts)]
+    return np.concatenate(own_grams), offsets_of(counts)
 
 
-def _cells(grams: np.ndarray, cells: int) -> np.ndarray:
-    """Each gram's two cells: the halves of its hash, for a power of two of ``cells``."""
-    return mix(grams).view(np.uint32).reshape(-1, _HASHES) & np.uint32(cells - 1)
+def _cells(grams: np.ndarray, cells: int) -> list[np.ndarray]:
+    """Each gram's cell under each multiplicative hash function, for a power of two of ``cells``."""
+    return [grams * factor >> 33 - cells.bit_length() for factor in _HASH_FACTORS]
 
 
 @dataclass(frozen=True)
@@ -97,17 +99,17 @@ def _count_hits(texts: list[bytes], planes: np.ndarray) -> tuple[np.ndarray, np.
     """Per text, how many n-grams each filter holds, and as a column how many the text has."""
     grams, offsets = _text_grams(texts)
     first_bins = np.repeat(256 * np.arange(len(texts)), np.diff(offsets))
-    cells = _cells(grams, planes.shape[1])
+    first_cells, second_cells = _cells(grams, planes.shape[1])
     hits = np.zeros((len(texts), len(planes), 8))
     for number, plane in enumerate(planes):
-        masks = plane.take(cells[:, 0]) & plane.take(cells[:, 1])
+        masks = plane.take(first_cells) & plane.take(second_cells)
         mask_counts = np.bincount(first_bins + masks, minlength=256 * len(texts))
         hits[:, number] = mask_counts.reshape(-1, 256) @ _BITS_OF_BYTE
     return hits.reshape(len(texts), 8 * len(planes)), np.diff(offsets)[:, None]
 
 
 def fit_language_filters(
-    labelled: DataFrame, cell_bits: int = 22, typicality: float = 0.25
+    labelled: DataFrame, cell_bits: int = 21, typicality: float = 0.25
 ) -> LanguageFilters:
     """Learn one filter of ``2 ** cell_bits`` cells per value of ``lang`` from all its ``text``.
 
@@ -116,7 +118,7 @@ def fit_language_filters(
     n-gram into every filter, however large the corpus is.
 
     Rows without ``lang`` are ignored, null texts are empty, and repeated rows all count. More
-    languages than fit into 128 MB of filters (256 by default) are an error; lower ``cell_bits``.
+    languages than fit into 128 MB of filters (512 by default) are an error; lower ``cell_bits``.
     """
     cells = 2**cell_bits
     labelled = labelled.where(F.col("lang").isNotNull())
@@ -136,7 +138,7 @@ def fit_language_filters(
 
     def to_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for own in _cells(batch["key"].to_numpy().view(np.uint64), cells).T:
+            for own in _cells(batch["key"].to_numpy().astype(np.uint32), cells):
                 yield pa.record_batch({"group": batch["group"], "cell": own.astype(np.int32)})
 
     set_bits = (
@@ -158,4 +160,4 @@ def _bit_sliced(languages: list[str], filters: np.ndarray) -> LanguageFilters:
         planes[number // 8] |= np.unpackbits(bits, bitorder="little") << number % 8
     # Counting one empty cell more keeps the rate of a full filter below 1.
     fill = np.bitwise_count(filters).sum(axis=1) / (cells + 1)
-    return LanguageFilters(languages, planes, fill**_HASHES)
+    return LanguageFilters(languages, planes, fill ** len(_HASH_FACTORS))

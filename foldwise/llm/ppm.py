@@ -17,13 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.llm.words import byte_grams, offsets_of, run_starts
+from foldwise.llm.words import byte_grams, run_starts, single_spaced
+from foldwise.runtime import parallelism
 
 MAX_ORDER = 6
 
 # UTF-8 never uses this byte. It fills the context before a text and is the symbol that ends it.
 _BOUNDARY = b"\xff"
 _ALPHABET = 256
+_LOWER_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 
 
 def text_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -31,9 +33,13 @@ def text_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
 
     What is coded are a text's words, with A to Z lower-cased and single spaces between them.
     """
-    padded = [_BOUNDARY * order + b" ".join(text.lower().split()) + _BOUNDARY for text in texts]
-    grams = [byte_grams(text, order + 1) for text in padded]
-    return np.concatenate(grams), offsets_of([len(own) for own in grams])
+    trimmed = (text.translate(_LOWER_AND_SPACES).strip() for text in texts)
+    data = single_spaced(_BOUNDARY * order + (_BOUNDARY * (order + 1)).join(trimmed) + _BOUNDARY)
+    # Between two texts lie the end of one and the filling before the other, which is not coded.
+    boundaries = np.flatnonzero(data[order:] == ord(_BOUNDARY))
+    ends = boundaries[:: order + 1]
+    grams = np.delete(byte_grams(data, order + 1), np.setdiff1d(boundaries, ends, True))
+    return grams.astype(np.uint64, copy=False), np.append(0, ends + 1 - order * np.arange(len(ends)))
 
 
 def gram_scores(counts: DataFrame, order: int) -> DataFrame:
@@ -60,7 +66,8 @@ def gram_scores(counts: DataFrame, order: int) -> DataFrame:
         return pa.table({"key": grams, "n": subtrie["n"], "score": _log_probabilities(grams, levels)})
 
     subtries = counts.withColumn("subtrie", F.shiftright("key", 8 * (order - 2)) % 2**16)
-    return subtries.groupBy("subtrie").applyInArrow(evaluate, "key bigint, n bigint, score double")
+    grouped = subtries.repartition(parallelism(counts.sparkSession), "subtrie").groupBy("subtrie")
+    return grouped.applyInArrow(evaluate, "key bigint, n bigint, score double")
 
 
 class _Sums:

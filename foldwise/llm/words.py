@@ -67,10 +67,21 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def byte_grams(data: bytes, length: int) -> np.ndarray:
+def byte_grams(data: np.ndarray, length: int) -> np.ndarray:
     """Every run of ``length`` (up to 8) bytes as a number, its first byte being the lowest."""
-    count = max(len(data) - length + 1, 0)
-    return _eight_bytes_at(data + bytes(8))[:count] & _LOW_BYTES[length]
+    size, count = 4 if length <= 4 else 8, max(len(data) - length + 1, 0)
+    padded = np.concatenate([data, np.zeros(size, np.uint8)])
+    grams = np.ndarray(count, f"<u{size}", padded, strides=(1,)).copy()
+    if length < size:
+        grams &= 256**length - 1
+    return grams
+
+
+def single_spaced(data: bytes) -> np.ndarray:
+    """The bytes without each space that follows another."""
+    values = np.frombuffer(data, np.uint8)
+    is_space = values == ord(" ")
+    return np.delete(values, np.flatnonzero(is_space[1:] & is_space[:-1]))
 
 
 def _eight_bytes_at(data: bytes) -> np.ndarray:

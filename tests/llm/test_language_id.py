@@ -47,7 +47,7 @@ def test_odd_rows(spark, filters):
 def test_a_crowded_filter_does_not_win_by_false_positives(spark):
     rich = [a + b for a in "bcdfghjklmn" for b in "aeiou"]
     rows = [("rich", prose(1, 700, rich)), ("poor", prose(2, 60, LANGUAGES["l8"]))]
-    filters = fit_language_filters(labelled(spark, rows), cell_bits=12)
+    filters = fit_language_filters(labelled(spark, rows), cell_bits=11)
     (found,) = filters.identify(documents(spark, [prose(3, 400, LANGUAGES["l8"])])).collect()
     assert found.lang_pred == "poor" and found.score < filters.false_positive_rates.max()
 
