@@ -92,10 +92,11 @@ def _combine(contested: DataFrame, salts: int) -> DataFrame:
 def drop_copies(docs: DataFrame, salts: int = 256) -> DataFrame:
     """``docs`` with all its columns and one row per distinct text: that with the smallest id.
 
-    Of a row that was delivered several times, one stays.
+    Of a row that was delivered several times, one stays. Different texts under one id go if one of
+    them does, but those without an id are judged one by one.
     """
     copied = materialize(find_copies(docs, salts).where(F.col("group_size") > 1).drop("digest"))
-    winners = with_ids(docs, copied.where("kept")).select(
+    winners = with_ids(docs, copied.where("kept OR doc_id IS NULL")).select(
         normalised_text().alias("content"), F.col("doc_id"), F.struct("*").alias("row")
     )
     order = Window.partitionBy("content").orderBy(F.asc_nulls_last("doc_id"), F.to_json("row"))
