@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldwise.llm.components import connected_components
 from foldwise.llm.corpus import texts_of, with_ids, without_ids
@@ -63,7 +65,7 @@ def similarity_classes(
     sets = shingle_sets(with_ids(texts, candidates), width, with_tokens=True)
     sets = materialize(
         sets.join(broadcast_if_small(candidates), ["doc_id", "digest"])
-        .repartition(parallelism(docs.sparkSession), "doc_id")
+        .repartition("doc_id")
         .dropDuplicates(["doc_id"])
     )
     subtrees = materialize(_subtrees(sets, threshold, subtree_sets))
@@ -99,30 +101,55 @@ def _subtrees(sets: DataFrame, threshold: Fraction, subtree_sets: int) -> DataFr
     placed = attach(members, blocks.where(F.col("n") > 1), "block", "n", "doc_id", "inner").select(
         "doc_id", "block", "earlier", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
     )
+    schema = to_arrow_schema(StructType.fromDDL(SUBTREE_SCHEMA))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.drop_columns("sets").to_pylist()
+            rows = [key | pack_subtree(own.values) for key, own in zip(keys, batch["sets"])]
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
     return (
         sets.join(broadcast_if_small(placed), "doc_id")
-        .groupBy("block", "part")
-        .applyInArrow(pack_subtree, SUBTREE_SCHEMA)
+        .repartition("block", "part")
+        .groupBy("block", "part", "parts")
+        .agg(F.collect_list(F.struct("doc_id", "copies", "size", "earlier", "tokens")).alias("sets"))
+        .mapInArrow(pack, SUBTREE_SCHEMA)
     )
 
 
 def _links(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
     """Rows of a set's ``doc_id``, an id that it has ``reached``, and a number of its ``links``."""
-    left = subtrees.select("block", "part", "parts", "root.centre", "members")
-    right = subtrees.where(F.col("parts") > 1).select(
-        "block",
-        F.col("part").alias("other_part"),
-        F.col("root.centre").alias("other_centre"),
-        F.col("members").alias("other_members"),
-    )
-    split = left.where(F.col("parts") > 1)
-    pairs = materialize(_root_pairs(subtrees.where(F.col("parts") > 1), threshold))
-    open_pairs = pairs.where(~F.col("all_link") & (F.col("part") < F.col("other_part")))
+    tasks = subtrees.select("block", "part", "root.centre", "members")
+    split = subtrees.where(F.col("parts") > 1)
+    if split.count() == 0:
+        return _traversed(tasks.withColumn("other_part", F.lit(None).cast("bigint")), threshold)
+
+    pairs = materialize(_root_pairs(split, threshold))
+    left = split.select("block", "part", "root.centre", "members")
+    right = left.toDF("block", "other_part", "other_centre", "other_members")
     across = (
-        open_pairs.select("block", "part", "other_part")
-        .join(split, ["block", "part"])
+        pairs.where(~F.col("all_link") & (F.col("part") < F.col("other_part")))
+        .select("block", "part", "other_part")
+        .join(left, ["block", "part"])
         .join(right, ["block", "other_part"])
     )
+    gains = (
+        pairs.where("all_link")
+        .groupBy("block", "part")
+        .agg(F.collect_list("first_id").alias("others"), F.sum("copies").alias("links"))
+        .join(split.select("block", "part", F.col("members.doc_id").alias("ids")), ["block", "part"])
+        .withColumn("reached", F.array_min("others"))
+    )
+    return (
+        _traversed(tasks.unionByName(across, allowMissingColumns=True), threshold)
+        .union(gains.select(F.explode("ids"), "reached", "links"))
+        .union(gains.select(F.explode("others"), "reached", F.lit(0)))
+    )
+
+
+def _traversed(tasks: DataFrame, threshold: Fraction) -> DataFrame:
+    """The links within each row's subtree, or between its two if it has an ``other_part``."""
 
     def traverse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -135,21 +162,8 @@ def _links(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
             columns = [np.concatenate(column) for column in zip(*found)]
             yield pa.record_batch(columns, ["doc_id", "reached", "links"])
 
-    traversed = (
-        left.unionByName(across, allowMissingColumns=True)
-        .repartition(parallelism(subtrees.sparkSession), "block", "part", "other_part")
-        .mapInArrow(traverse, "doc_id bigint, reached bigint, links bigint")
-    )
-    gains = (
-        pairs.where("all_link")
-        .groupBy("block", "part")
-        .agg(F.collect_list("first_id").alias("others"), F.sum("copies").alias("links"))
-        .join(split.select("block", "part", F.col("members.doc_id").alias("ids")), ["block", "part"])
-        .withColumn("reached", F.array_min("others"))
-    )
-    own_sets = gains.select(F.explode("ids").alias("doc_id"), "reached", "links")
-    other_subtrees = gains.select(F.explode("others").alias("doc_id"), "reached", F.lit(0))
-    return traversed.union(own_sets).union(other_subtrees)
+    dealt = tasks.repartition(parallelism(tasks.sparkSession), "block", "part", "other_part")
+    return dealt.mapInArrow(traverse, "doc_id bigint, reached bigint, links bigint")
 
 
 def _subtree_at(batch: pa.RecordBatch, row: int, side: str) -> Subtree:
@@ -158,7 +172,7 @@ def _subtree_at(batch: pa.RecordBatch, row: int, side: str) -> Subtree:
 
 
 def _root_pairs(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
-    """Ordered pairs of a block's subtrees, but for those that an earlier block holds entirely.
+    """Ordered pairs of a block's subtrees, unless their sizes or an earlier block rule them out.
 
     ``all_link`` marks the pairs in which even the smallest possible overlap is enough. ``first_id``
     and ``copies`` are those of the other subtree.
@@ -169,9 +183,10 @@ def _root_pairs(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
     one, other = F.col("root"), F.col("other")
     least_overlap = F.size(F.array_intersect(one.centre, other.centre)) - one.lacking - other.lacking
     all_link = is_similar(least_overlap, one.max_size + other.max_size, threshold)
-    return pairs.where(
-        (F.col("part") != F.col("other_part")) & ~F.arrays_overlap(one.claimed, other.claimed)
-    ).select(
+    most_overlap = F.least(one.max_size, other.max_size)
+    may_link = is_similar(most_overlap, one.min_size + other.min_size, threshold)
+    is_own = (F.col("part") != F.col("other_part")) & ~F.arrays_overlap(one.claimed, other.claimed)
+    return pairs.where(is_own & may_link).select(
         "block",
         "part",
         "other_part",

@@ -16,9 +16,11 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.functions.seeded import mix
@@ -31,7 +33,6 @@ from foldwise.llm.words import (
     to_lists,
     utf8,
 )
-from foldwise.operators.joins import attach
 from foldwise.runtime import parallelism
 
 _POSTINGS_PER_BUCKET = 2**19
@@ -80,7 +81,7 @@ def sieve(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) ->
     """The rows of ``sets`` (``doc_id``, ``size``, ...) that may have a partner among ``texts``."""
     size = F.col("size")
     postings = sets.agg(F.sum(_spare(size, threshold) + _surplus(size, threshold))).first()[0] or 0
-    buckets = max(postings // _POSTINGS_PER_BUCKET, 4 * parallelism(texts.sparkSession))
+    buckets = max(postings // _POSTINGS_PER_BUCKET, parallelism(texts.sparkSession))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, _TEXT_BYTES_PER_SEND):
@@ -118,24 +119,30 @@ def _deal(tokens: np.ndarray, owners: np.ndarray, buckets: int) -> pa.RecordBatc
     """
     order = np.argsort(tokens)
     tokens[order[2:][tokens[order[2:]] == tokens[order[:-2]]]] = _KNOWN_SHARED
-    bucket = mix(np.where(tokens == _KNOWN_SHARED, owners.view(np.uint64), tokens)) % buckets
-    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    starts = run_starts(bucket[order])
+    deciding = np.where(tokens == _KNOWN_SHARED, owners.view(np.uint64), tokens)
+    return _addressed("bucket", mix(deciding) % buckets, tokens=tokens, owners=owners)
+
+
+def _addressed(name: str, addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per address, with a list of its values for each column.
+
+    Shuffling such lists costs a small part of what one row per token would.
+    """
+    narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts = run_starts(narrow[order])
     offsets = np.append(starts, len(order))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].view(np.int64),
-            "tokens": to_lists(tokens[order], offsets),
-            "owners": to_lists(owners[order], offsets),
-        }
-    )
+    lists = {column: to_lists(values[order], offsets) for column, values in columns.items()}
+    return pa.record_batch({name: narrow[order[starts]].astype(np.int64)} | lists)
+
+
+def _flattened(table: pa.Table, *names: str) -> list[np.ndarray]:
+    return [pc.list_flatten(table[name]).to_numpy() for name in names]
 
 
 def _count_shared(bucket: pa.Table) -> pa.Table:
     """Per document, how many of its postings in the bucket have a token that occurs again."""
-    tokens, owners = (
-        bucket[name].combine_chunks().flatten().to_numpy() for name in ("tokens", "owners")
-    )
+    tokens, owners = _flattened(bucket, "tokens", "owners")
     _, token_numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     is_shared = (counts[token_numbers] > 1) | (tokens == _KNOWN_SHARED)
     doc_ids, shared = np.unique(owners[is_shared], return_counts=True)
@@ -147,23 +154,82 @@ def block_memberships(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     A token's block is named after the smallest id that holds it. Near copies share most of their
     rare tokens with the same few sets, so a set joins a few blocks rather than one per token.
+
+    The sets are dealt to senders. Each sender asks the tokens' buckets about its distinct tokens and
+    hears back about the shared ones, so however many sets hold a token, its bucket is not hot.
     """
-    postings = sets.select("doc_id", "size", F.explode("tokens").alias("token"))
-    usage = postings.groupBy("token").agg(
-        F.count("*").alias("holders"), F.min("doc_id").alias("block")
-    )
-    shared = attach(
-        postings, usage.where(F.col("holders") > 1), "token", "holders", "doc_id", "inner"
-    )
-    runs = shared.groupBy("doc_id", "size", "holders", "block").count()
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
-    rarer_tokens = F.col("size") - F.sum("count").over(commonest_first)
-    prefixes = runs.withColumn("rarer", rarer_tokens).where(
-        F.col("rarer") <= _spare(F.col("size"), threshold)
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    buckets = max(total // _POSTINGS_PER_BUCKET, parallelism(sets.sparkSession))
+    sender = F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("sender")
+    dealt = sets.select(sender, "doc_id", "tokens").repartition("sender")
+
+    def ask(own_sets: pa.Table) -> pa.Table:
+        return _questions(own_sets, buckets)
+
+    lists = "tokens array<bigint>, holders array<bigint>, blocks array<bigint>"
+    answers = (
+        dealt.groupBy("sender")
+        .applyInArrow(ask, f"bucket bigint, {lists}, sender bigint")
+        .groupBy("bucket")
+        .applyInArrow(_answers, f"sender bigint, {lists}")
     )
-    blocks = prefixes.groupBy("doc_id", "size").agg(
-        F.sort_array(F.collect_set("block")).alias("blocks")
+    blocks = (
+        dealt.groupBy("sender")
+        .cogroup(answers.groupBy("sender"))
+        .applyInArrow(
+            lambda own_sets, heard: _prefix_blocks(own_sets, heard, threshold),
+            "doc_id bigint, blocks array<bigint>, size bigint",
+        )
     )
     return blocks.select("*", F.posexplode("blocks").alias("place", "block")).select(
         "doc_id", "size", "block", F.slice("blocks", 1, F.col("place")).alias("earlier")
     )
+
+
+def _lengths(table: pa.Table) -> np.ndarray:
+    return pc.list_value_length(table["tokens"]).to_numpy().astype(np.int64)
+
+
+def _per_token(tokens: np.ndarray, holders: np.ndarray, ids: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The distinct tokens with their summed holders and smallest id, and each given one's number."""
+    numbers, distinct = pd.factorize(tokens)
+    blocks = np.full(len(distinct), ids.max(initial=0))
+    np.minimum.at(blocks, numbers, ids)
+    totals = np.bincount(numbers, holders).astype(np.int64)
+    return {"tokens": distinct, "holders": totals, "blocks": blocks}, numbers
+
+
+def _questions(sets: pa.Table, buckets: int) -> pa.Table:
+    (tokens,), ids = _flattened(sets, "tokens"), np.repeat(sets["doc_id"].to_numpy(), _lengths(sets))
+    usage, _ = _per_token(tokens, np.ones(len(tokens)), ids)
+    rows = _addressed("bucket", mix(usage["tokens"].view(np.uint64)) % buckets, **usage)
+    return pa.table(rows).append_column("sender", pa.repeat(sets["sender"][0], len(rows)))
+
+
+def _answers(questions: pa.Table) -> pa.Table:
+    usage, numbers = _per_token(*_flattened(questions, "tokens", "holders", "blocks"))
+    senders = np.repeat(questions["sender"].to_numpy(), _lengths(questions))
+    is_shared = usage["holders"][numbers] > 1
+    shared = {name: values[numbers[is_shared]] for name, values in usage.items()}
+    return pa.table(_addressed("sender", senders[is_shared], **shared))
+
+
+def _prefix_blocks(sets: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Table:
+    """The sorted blocks of the tokens in each set's prefix, for the sets that have any."""
+    if not len(answers):
+        return pa.table({})
+    tokens, holders, blocks = _flattened(answers, "tokens", "holders", "blocks")
+    commonest_first = np.lexsort((blocks, holders))[::-1]
+    ranks = pd.Index(tokens[commonest_first]).get_indexer(*_flattened(sets, "tokens"))
+    sizes = _lengths(sets)
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    rows, ranks = np.divmod(np.sort((rows * len(tokens) + ranks)[ranks >= 0]), len(tokens))
+    shared = np.bincount(rows, minlength=len(sets))
+    rarer_tokens = sizes[rows] - ranges(np.ones_like(shared), shared)
+    in_prefix = rarer_tokens <= _spare(sizes, threshold)[rows]
+
+    names, numbers = np.unique(blocks[commonest_first[ranks[in_prefix]]], return_inverse=True)
+    rows, numbers = np.divmod(np.unique(rows[in_prefix] * len(tokens) + numbers), len(tokens))
+    found = _addressed("row", rows, blocks=names[numbers])
+    rows = found["row"].to_numpy()
+    return pa.table({"doc_id": sets["doc_id"].take(rows), "blocks": found["blocks"], "size": sizes[rows]})

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 from foldwise.llm.signature_tree import SignatureTree
-from foldwise.llm.words import offsets_of, to_lists
+from foldwise.llm.words import offsets_of, run_starts
 
 # ``lacking`` is the most tokens of the centre that one set lacks. ``claimed`` lists the earlier
 # blocks that all sets are in, and ``is_first`` says that no set has an earlier block.
@@ -33,44 +33,27 @@ def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.flatten().to_numpy(), owners
 
 
-def _one_list(values: np.ndarray) -> pa.Array:
-    return to_lists(values, np.array([0, len(values)]))
-
-
-def pack_subtree(sets: pa.Table) -> pa.Table:
-    """The single row of ``SUBTREE_SCHEMA`` for the sets of one part of a block."""
-    tokens = sets["tokens"].combine_chunks().flatten().to_numpy()
-    members = {name: sets[name].to_numpy() for name in ("doc_id", "copies", "size")}
-    sizes = members["size"]
+def pack_subtree(sets: pa.StructArray) -> dict:
+    """The ``root`` and ``members`` of ``SUBTREE_SCHEMA`` for the sets of one part of a block."""
+    ids, copies, sizes = (sets.field(name).to_pylist() for name in ("doc_id", "copies", "size"))
+    tokens, earlier = sets.field("tokens").flatten().to_numpy(), sets.field("earlier").to_pylist()
     vocabulary, holders = np.unique(tokens, return_counts=True)
     centre = vocabulary[2 * holders > len(sets)]
     changes = [
         np.setxor1d(own, centre, assume_unique=True)
         for own in np.split(tokens, offsets_of(sizes)[1:-1])
     ]
-    n_changes = np.array([len(own) for own in changes])
-    earlier, owners = _flat(sets["earlier"].combine_chunks())
-    blocks, sets_in_block = np.unique(earlier, return_counts=True)
-    members["earlier"] = to_lists(earlier, np.searchsorted(owners, np.arange(len(sets) + 1)))
-    members["changes"] = to_lists(np.concatenate(changes), offsets_of(n_changes))
     root = {
-        "first_id": [members["doc_id"].min()],
-        "copies": [members["copies"].sum()],
-        "min_size": [sizes.min()],
-        "max_size": [sizes.max()],
-        "lacking": [(n_changes + len(centre) - sizes).max() // 2],
-        "centre": _one_list(centre),
-        "claimed": _one_list(blocks[sets_in_block == len(sets)]),
-        "is_first": [len(earlier) == 0],
+        "first_id": min(ids),
+        "copies": sum(copies),
+        "min_size": min(sizes),
+        "max_size": max(sizes),
+        "lacking": max(len(own) + len(centre) - size for own, size in zip(changes, sizes)) // 2,
+        "centre": centre,
+        "claimed": sorted(set(earlier[0]).intersection(*earlier)),
+        "is_first": not any(earlier),
     }
-    member_rows = pa.record_batch(members).to_struct_array()
-    return pa.table(
-        {name: sets[name].slice(0, 1) for name in ("block", "part", "parts")}
-        | {
-            "root": pa.record_batch(root).to_struct_array(),
-            "members": pa.ListArray.from_arrays([0, len(sets)], member_rows),
-        }
-    )
+    return {"root": root, "members": list(zip(ids, copies, sizes, earlier, changes))}
 
 
 @dataclass(frozen=True)
@@ -87,22 +70,22 @@ class Subtree:
     def vocabulary(self, least_holders: int) -> np.ndarray:
         """The centre, and the other tokens that at least ``least_holders`` sets have."""
         changed, times = np.unique(_flat(self.members.field("changes"))[0], return_counts=True)
-        return np.union1d(self.centre, changed[times >= least_holders])
+        both = np.sort(np.concatenate([self.centre, changed[times >= least_holders]]))
+        return both[run_starts(both)]
 
     def tree(self, vocabulary: np.ndarray, threshold: Fraction) -> SignatureTree:
         """The signature tree whose bitmaps have one bit per token of ``vocabulary``."""
-        centre = _bitmaps(_one_list(self.centre), vocabulary)
-        changes = _bitmaps(self.members.field("changes"), vocabulary)
+        centre = _bitmaps(self.centre, np.zeros(len(self.centre), int), 1, vocabulary)
+        changes = _bitmaps(*_flat(self.members.field("changes")), len(self.members), vocabulary)
         return SignatureTree(centre ^ changes, self.column("size"), threshold)
 
 
-def _bitmaps(lists: pa.ListArray, vocabulary: np.ndarray) -> np.ndarray:
-    """Per list, the bits of its values' places in the sorted ``vocabulary``."""
-    values, owners = _flat(lists)
+def _bitmaps(values: np.ndarray, owners: np.ndarray, count: int, vocabulary: np.ndarray) -> np.ndarray:
+    """For each of ``count`` owners, the bits of its values' places in the sorted ``vocabulary``."""
     places = np.searchsorted(vocabulary, values)
     is_known = places != np.searchsorted(vocabulary, values, side="right")
     places = places[is_known].astype(np.uint64)
-    bitmaps = np.zeros((len(lists), len(vocabulary) // 64 + 1), np.uint64)
+    bitmaps = np.zeros((count, len(vocabulary) // 64 + 1), np.uint64)
     np.add.at(bitmaps, (owners[is_known], places // 64), 1 << places % 64)
     return bitmaps
 
