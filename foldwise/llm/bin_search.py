@@ -31,7 +31,7 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[Bin]:
 
 
 def improve(bins: list[Bin], sizes: Sequence[int], capacity: int) -> None:
-    """Trade items between underfull bins, in place, until no fuller bin can gain from a lighter one.
+    """Trade items between underfull bins, in place, until none can gain from a lighter one.
 
     A bin takes one item and gives back none (a move), one or two smaller ones. Every trade raises
     the sum of squared fills, so the search ends, and free space gathers until bins become empty.

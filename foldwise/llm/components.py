@@ -44,7 +44,5 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"), F.count("*").alias("degree"))
     forks = attach(links, lowest.where(F.col("degree") > 1), "node", "degree", "root")
-    return forks.select(
-        F.when(F.col("root") > F.col("lowest"), F.col("root")).otherwise(F.col("node")).alias("node"),
-        F.coalesce("lowest", "root").alias("root"),
-    )
+    upper = F.when(F.col("root") > F.col("lowest"), F.col("root")).otherwise(F.col("node"))
+    return forks.select(upper.alias("node"), F.coalesce("lowest", "root").alias("root"))

@@ -1,4 +1,4 @@
-"""Counting 64-bit keys, such as words or n-grams, over a corpus, and summing their values per text."""
+"""Counting a corpus's words or n-grams as 64-bit keys, and summing their values per text."""
 
 from __future__ import annotations
 

@@ -98,7 +98,8 @@ def _probes(docs: DataFrame, windows: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words")
     )
     positions = split.select("*", F.posexplode_outer("words").alias("start", "word"))
-    return positions.join(F.broadcast(lengths), _slot(F.col("word")) == F.col("slot"), "left").select(
+    may_start = _slot(F.col("word")) == F.col("slot")
+    return positions.join(F.broadcast(lengths), may_start, "left").select(
         "doc_id",
         "text_key",
         F.size("words").cast("bigint").alias("n_words"),

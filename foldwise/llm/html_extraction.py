@@ -1,9 +1,10 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every block element's subtree is hashed, the hashes are counted per host, and the subtrees that recur
-on many of a host's pages are deleted, whatever their markup. Counting cannot find what differs from
-page to page, such as reader comments and rotating adverts, and knows nothing of a host with a single
-page, so elements that a page itself marks as navigation, advert or the like are deleted too.
+Every block element's subtree is hashed, the hashes are counted per host, and the subtrees that
+recur on many of a host's pages are deleted, whatever their markup. Counting cannot find what
+differs from page to page, such as reader comments and rotating adverts, and knows nothing of a host
+with a single page, so elements that a page itself marks as navigation, advert or the like are
+deleted too.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ def site_templates(
 ) -> DataFrame:
     """Per ``host``, its ``n_rows`` and the hashes of its ``templates`` and ``article_templates``.
 
-    A subtree is a template if it is on at least ``min_pages`` and ``min_share`` of the host's pages.
-    Authors repeat themselves too, so inside an article it takes twice the pages and
+    A subtree is a template if it is on at least ``min_pages`` and ``min_share`` of the host's
+    pages. Authors repeat themselves too, so inside an article it takes twice the pages and
     ``article_share``. Pages with the same text count once, so copies do not turn an article into a
     template. The shares bound a host's lists by a few times the subtrees of its average page.
     """
@@ -47,7 +48,9 @@ def site_templates(
             yield pa.record_batch(
                 {
                     "host": chunk["host"],
-                    "content": [xxh3_64_intdigest(page.main_text().encode()) >> 1 for page in parsed],
+                    "content": [
+                        xxh3_64_intdigest(page.main_text().encode()) >> 1 for page in parsed
+                    ],
                     "subtrees": pa.array(subtrees, pa.list_(pa.int64())),
                 }
             )
@@ -83,8 +86,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """``page_id``, ``url`` and the main ``text`` of every row's ``html``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by line feeds. ``templates`` defaults to the ``site_templates`` of these very pages. If it
-    measures small the pages are not shuffled; otherwise they are, with hot hosts salted.
+    joined by line feeds. ``templates`` defaults to the ``site_templates`` of these very pages. If
+    it measures small the pages are not shuffled; otherwise they are, with hot hosts salted.
 
     Null or empty HTML gives the empty text. A page without a host has no site, so only its markup
     counts. Null ids and repeated rows pass through, and no rows give no rows.
@@ -93,7 +96,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            columns = (chunk[name].to_pylist() for name in ("text", "templates", "article_templates"))
+            columns = (
+                chunk[name].to_pylist() for name in ("text", "templates", "article_templates")
+            )
             texts = [
                 Page(html).main_text(set(anywhere or ()), set(in_articles or ()))
                 for html, anywhere, in_articles in zip(*columns)

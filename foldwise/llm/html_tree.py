@@ -26,7 +26,8 @@ _FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg templ
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar sponsor sponsored subscribe""".split()
+    notice pagination popup promo related replies share sidebar sponsor sponsored
+    subscribe""".split()
 )
 
 _MARKUP = re.compile(
@@ -140,7 +141,8 @@ class Page:
         deleted: set[Element] = set()
         for element in self.elements:
             recurring = article_templates if element.rank == 2 else templates
-            if element.is_furniture or element.parent in deleted or element.subtree_hash in recurring:
+            is_template = element.subtree_hash in recurring
+            if is_template or element.is_furniture or element.parent in deleted:
                 deleted.add(element)
         left = [(element.rank, text) for element, text in self.texts if element not in deleted]
         best = max((rank for rank, text in left if text and not text.isspace()), default=0)

@@ -1,8 +1,8 @@
 """The exact Jaccard self-join of word-shingle sets, by signature trees.
 
 1. Documents with equal sets are represented by one of them.
-2. ``shingle_blocks`` deals the sets into blocks such that similar sets share one. A single tree over
-   unrelated documents would prune nothing, as the OR of their bitmaps fills up.
+2. ``shingle_blocks`` deals the sets into blocks such that similar sets share one. A single tree
+   over unrelated documents would prune nothing, as the OR of their bitmaps fills up.
 3. Each block is a tree whose subtrees fit into a task. Spark walks the top level: two subtrees that
    surely link everywhere are settled from their roots alone.
 4. Tasks traverse the other pairs of subtrees, pruning node pairs by their largest possible overlap,
@@ -41,9 +41,10 @@ def similarity_classes(
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Words are separated by ASCII white space, with A to Z lower-cased; a text with fewer than
-    ``width`` words is one shingle. Returns per ``doc_id`` the size of its set as ``n_shingles``, the
-    smallest id that its links lead to as ``component_id``, and ``n_links``, the number of documents
-    that it links to directly. ``subtree_sets`` sizes the tasks and does not change the result.
+    ``width`` words is one shingle. Returns per ``doc_id`` the size of its set as ``n_shingles``,
+    the smallest id that its links lead to as ``component_id``, and ``n_links``, the number of
+    documents that it links to directly. ``subtree_sets`` sizes the tasks and does not change the
+    result.
 
     Null and wordless texts link with nothing, and so does a null id. Rows that share an id give
     one row, for the largest of their sets. No rows give no rows.
@@ -113,7 +114,9 @@ def _subtrees(sets: DataFrame, threshold: Fraction, subtree_sets: int) -> DataFr
         sets.join(broadcast_if_small(placed), "doc_id")
         .repartition("block", "part")
         .groupBy("block", "part", "parts")
-        .agg(F.collect_list(F.struct("doc_id", "copies", "size", "earlier", "tokens")).alias("sets"))
+        .agg(
+            F.collect_list(F.struct("doc_id", "copies", "size", "earlier", "tokens")).alias("sets")
+        )
         .mapInArrow(pack, SUBTREE_SCHEMA)
     )
 
@@ -138,7 +141,9 @@ def _links(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
         pairs.where("all_link")
         .groupBy("block", "part")
         .agg(F.collect_list("first_id").alias("others"), F.sum("copies").alias("links"))
-        .join(split.select("block", "part", F.col("members.doc_id").alias("ids")), ["block", "part"])
+        .join(
+            split.select("block", "part", F.col("members.doc_id").alias("ids")), ["block", "part"]
+        )
         .withColumn("reached", F.array_min("others"))
     )
     return (
@@ -178,10 +183,13 @@ def _root_pairs(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
     and ``copies`` are those of the other subtree.
     """
     partners = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part")
-    others = subtrees.select("block", F.col("part").alias("other_part"), F.col("root").alias("other"))
+    others = subtrees.select(
+        "block", F.col("part").alias("other_part"), F.col("root").alias("other")
+    )
     pairs = subtrees.select("block", "part", "root", partners).join(others, ["block", "other_part"])
     one, other = F.col("root"), F.col("other")
-    least_overlap = F.size(F.array_intersect(one.centre, other.centre)) - one.lacking - other.lacking
+    in_both_centres = F.size(F.array_intersect(one.centre, other.centre))
+    least_overlap = in_both_centres - one.lacking - other.lacking
     all_link = is_similar(least_overlap, one.max_size + other.max_size, threshold)
     most_overlap = F.least(one.max_size, other.max_size)
     may_link = is_similar(most_overlap, one.min_size + other.min_size, threshold)

@@ -1,9 +1,9 @@
 """Language identification with bit-sliced Bloom filters of byte n-grams.
 
-Each language has a Bloom filter of the n-grams typical of it. The filters share their hash functions
-and are stored cell by cell, one bit per language, so ANDing the cells of an n-gram gives the mask of
-all languages that contain it. A text's hits per language are corrected for that filter's rate of
-false positives, and the language with the most hits wins.
+Each language has a Bloom filter of the n-grams typical of it. The filters share their hash
+functions and are stored cell by cell, one bit per language, so ANDing the cells of an n-gram gives
+the mask of all languages that contain it. A text's hits per language are corrected for that
+filter's rate of false positives, and the language with the most hits wins.
 """
 
 from __future__ import annotations
@@ -63,10 +63,10 @@ class LanguageFilters:
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` of every row, in one scan without a shuffle.
 
-        ``score`` estimates the share of the text's n-grams that are typical of the language. Ties go
-        to the language with more training documents. A text that is null or has no letter is "und"
-        with score 0, as are all texts if no language was learned. Null ids and repeated rows pass
-        through.
+        ``score`` estimates the share of the text's n-grams that are typical of the language. Ties
+        go to the language with more training documents. A text that is null or has no letter is
+        "und" with score 0, as are all texts if no language was learned. Null ids and repeated rows
+        pass through.
         """
         names = np.array([*self.languages, UNDETERMINED])
         rates = self.false_positive_rates
@@ -122,7 +122,9 @@ def fit_language_filters(
     """
     cells = 2**cell_bits
     labelled = labelled.where(F.col("lang").isNotNull())
-    sizes = collect_bounded(labelled.groupBy("lang").count(), _MAX_FILTER_BITS // cells, "languages")
+    sizes = collect_bounded(
+        labelled.groupBy("lang").count(), _MAX_FILTER_BITS // cells, "languages"
+    )
     languages = [lang for lang, _ in sorted(sizes, key=lambda row: (-row["count"], row.lang))]
 
     number = F.array_position(constant(languages, "array<string>"), F.col("lang")) - 1

@@ -2,7 +2,8 @@
 
 The templates' word trigrams are winnowed into an inverted index. Every trigram of a document is
 looked up in it, so a template is a candidate wherever it shares six words in a row, or all its own.
-Each hit names a diagonal, around which a banded alignment measures how much of the template is there.
+Each hit names a diagonal, around which a banded alignment measures how much of the template is
+there.
 """
 
 from __future__ import annotations
@@ -72,7 +73,10 @@ class LicenseIndex:
         for hit, row in zip(hits.tolist(), (np.searchsorted(offsets, hits, "right") - 1).tolist()):
             at = hit - int(offsets[row])
             votes[row].update((number, at - place) for number, place in self._postings[found[hit]])
-        return [self._matches(text, votes[row]) if row in votes else [] for row, text in enumerate(texts)]
+        return [
+            self._matches(text, votes[row]) if row in votes else []
+            for row, text in enumerate(texts)
+        ]
 
     def _matches(self, text: bytes, votes: Counter[tuple[int, int]]) -> list[dict]:
         """Align each candidate, a template on a diagonal; of overlapping matches the best stays."""
@@ -86,9 +90,13 @@ class LicenseIndex:
             coverage = found.matched / len(self._templates[number])
             if coverage >= self._min_coverage and not is_taken[found.start : found.end].any():
                 is_taken[found.start : found.end] = True
-                start, end = characters[[words.starts[found.start] - 1, words.ends[found.end - 1] - 1]]
                 matches.append(
-                    {"license": self._names[number], "coverage": coverage, "start": start, "end": end}
+                    {
+                        "license": self._names[number],
+                        "coverage": coverage,
+                        "start": characters[words.starts[found.start] - 1],
+                        "end": characters[words.ends[found.end - 1] - 1],
+                    }
                 )
         return sorted(matches, key=lambda match: match["start"])
 

@@ -1,8 +1,8 @@
 """Packing pieces of documents into as few fixed-length training sequences as possible.
 
-Pieces are dealt by hash into shards of bounded size, each a fair sample of all lengths. A task packs
-its shard by best fit and improves it by swaps. The sequences that stay underfull are then dealt
-into new shards, where the search goes on among the leftovers of many.
+Pieces are dealt by hash into shards of bounded size, each a fair sample of all lengths. A task
+packs its shard by best fit and improves it by swaps. The sequences that stay underfull are then
+dealt into new shards, where the search goes on among the leftovers of many.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def pack_pieces(
     two new ones replace columns of the same names. The result does not depend on the partitioning:
     ties are broken by id. A task gets about ``shard_pieces`` pieces, in up to ``rounds`` rounds.
 
-    Null ids and repeated rows are packed like all others, and no rows give no rows. A length that is
-    null or not from 1 to ``capacity`` is an error.
+    Null ids and repeated rows are packed like all others, and no rows give no rows. A length that
+    is null or not from 1 to ``capacity`` is an error.
     """
     pieces = pieces.drop(*_PLACE)
     unplaced = [F.lit(None).cast("bigint").alias(name) for name in (*_PLACE, "fill")]

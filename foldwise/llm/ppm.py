@@ -39,7 +39,8 @@ def text_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     boundaries = np.flatnonzero(data[order:] == ord(_BOUNDARY))
     ends = boundaries[:: order + 1]
     grams = np.delete(byte_grams(data, order + 1), np.setdiff1d(boundaries, ends, True))
-    return grams.astype(np.uint64, copy=False), np.append(0, ends + 1 - order * np.arange(len(ends)))
+    offsets = np.append(0, ends + 1 - order * np.arange(len(ends)))
+    return grams.astype(np.uint64, copy=False), offsets
 
 
 def gram_scores(counts: DataFrame, order: int) -> DataFrame:
@@ -63,7 +64,9 @@ def gram_scores(counts: DataFrame, order: int) -> DataFrame:
         levels = [_Level(grams >> 8 * drop, trained, order - drop) for drop in range(order - 1)]
         levels.append(_Level(alphabet << 8 | previous, after_one[:, previous], 1))
         levels.append(_Level(alphabet, after_none, 0))
-        return pa.table({"key": grams, "n": subtrie["n"], "score": _log_probabilities(grams, levels)})
+        return pa.table(
+            {"key": grams, "n": subtrie["n"], "score": _log_probabilities(grams, levels)}
+        )
 
     subtries = counts.withColumn("subtrie", F.shiftright("key", 8 * (order - 2)) % 2**16)
     grouped = subtries.repartition(parallelism(counts.sparkSession), "subtrie").groupBy("subtrie")

@@ -52,9 +52,13 @@ def shingle_sets(texts: DataFrame, width: int, with_tokens: bool) -> DataFrame:
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             tokens, offsets = _sets_in(chunk, width)
-            digests = [xxhash.xxh3_128_digest(tokens[start:end]) for start, end in pairwise(offsets)]
+            digests = [
+                xxhash.xxh3_128_digest(tokens[start:end]) for start, end in pairwise(offsets)
+            ]
             columns = {"doc_id": chunk["doc_id"], "size": np.diff(offsets), "digest": digests}
-            yield pa.record_batch(columns | ({"tokens": to_lists(tokens, offsets)} if with_tokens else {}))
+            if with_tokens:
+                columns["tokens"] = to_lists(tokens, offsets)
+            yield pa.record_batch(columns)
 
     schema = "doc_id bigint, size bigint, digest binary"
     return texts.mapInArrow(describe, f"{schema}, tokens array<bigint>" if with_tokens else schema)
@@ -155,8 +159,8 @@ def block_memberships(sets: DataFrame, threshold: Fraction) -> DataFrame:
     A token's block is named after the smallest id that holds it. Near copies share most of their
     rare tokens with the same few sets, so a set joins a few blocks rather than one per token.
 
-    The sets are dealt to senders. Each sender asks the tokens' buckets about its distinct tokens and
-    hears back about the shared ones, so however many sets hold a token, its bucket is not hot.
+    The sets are dealt to senders. Each sender asks the tokens' buckets about its distinct tokens
+    and hears back about the shared ones, so however many sets hold a token, its bucket is not hot.
     """
     total = sets.agg(F.sum("size")).first()[0] or 0
     buckets = max(total // _POSTINGS_PER_BUCKET, parallelism(sets.sparkSession))
@@ -191,7 +195,7 @@ def _lengths(table: pa.Table) -> np.ndarray:
 
 
 def _per_token(tokens: np.ndarray, holders: np.ndarray, ids: np.ndarray) -> tuple[dict, np.ndarray]:
-    """The distinct tokens with their summed holders and smallest id, and each given one's number."""
+    """The distinct tokens with their summed holders and least id, and each given one's number."""
     numbers, distinct = pd.factorize(tokens)
     blocks = np.full(len(distinct), ids.max(initial=0))
     np.minimum.at(blocks, numbers, ids)
@@ -200,7 +204,8 @@ def _per_token(tokens: np.ndarray, holders: np.ndarray, ids: np.ndarray) -> tupl
 
 
 def _questions(sets: pa.Table, buckets: int) -> pa.Table:
-    (tokens,), ids = _flattened(sets, "tokens"), np.repeat(sets["doc_id"].to_numpy(), _lengths(sets))
+    (tokens,) = _flattened(sets, "tokens")
+    ids = np.repeat(sets["doc_id"].to_numpy(), _lengths(sets))
     usage, _ = _per_token(tokens, np.ones(len(tokens)), ids)
     rows = _addressed("bucket", mix(usage["tokens"].view(np.uint64)) % buckets, **usage)
     return pa.table(rows).append_column("sender", pa.repeat(sets["sender"][0], len(rows)))
@@ -232,4 +237,6 @@ def _prefix_blocks(sets: pa.Table, answers: pa.Table, threshold: Fraction) -> pa
     rows, numbers = np.divmod(np.unique(rows[in_prefix] * len(tokens) + numbers), len(tokens))
     found = _addressed("row", rows, blocks=names[numbers])
     rows = found["row"].to_numpy()
-    return pa.table({"doc_id": sets["doc_id"].take(rows), "blocks": found["blocks"], "size": sizes[rows]})
+    return pa.table(
+        {"doc_id": sets["doc_id"].take(rows), "blocks": found["blocks"], "size": sizes[rows]}
+    )

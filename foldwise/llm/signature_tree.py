@@ -65,8 +65,8 @@ class SignatureTree:
             live = np.flatnonzero(mine.union & theirs.union)
             left, right = self.bitmaps[mine.rows][:, live], other.bitmaps[theirs.rows][:, live]
             both_sizes = self.sizes[mine.rows, None] + other.sizes[theirs.rows]
-            overlaps = _bits(left[:, None] & right)
-            linked[mine.rows[:, None], theirs.rows] = is_similar(overlaps, both_sizes, self.threshold)
+            similar = is_similar(_bits(left[:, None] & right), both_sizes, self.threshold)
+            linked[mine.rows[:, None], theirs.rows] = similar
         return linked
 
 

@@ -80,7 +80,9 @@ class Subtree:
         return SignatureTree(centre ^ changes, self.column("size"), threshold)
 
 
-def _bitmaps(values: np.ndarray, owners: np.ndarray, count: int, vocabulary: np.ndarray) -> np.ndarray:
+def _bitmaps(
+    values: np.ndarray, owners: np.ndarray, count: int, vocabulary: np.ndarray
+) -> np.ndarray:
     """For each of ``count`` owners, the bits of its values' places in the sorted ``vocabulary``."""
     places = np.searchsorted(vocabulary, values)
     is_known = places != np.searchsorted(vocabulary, values, side="right")
@@ -120,7 +122,9 @@ def join_subtrees(
     return ids[links > 0], reached[links > 0], links[links > 0]
 
 
-def _smallest_reached(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+def _smallest_reached(
+    linked: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> list[np.ndarray]:
     """Spread the smallest label along the links between rows and columns until nothing changes."""
 
     def lowered(own: np.ndarray, theirs: np.ndarray, links: np.ndarray) -> np.ndarray:

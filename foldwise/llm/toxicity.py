@@ -41,7 +41,7 @@ _TRAINING_PARTITIONS = 2
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashed terms with their tiers: column f is learned without fold f, the last from all folds."""
+    """Hashed terms and their tiers: column f is learned without fold f, the last from all."""
 
     terms: np.ndarray
     tiers: np.ndarray
@@ -59,7 +59,8 @@ class Lexicon:
                 yield chunk.drop_columns("text").append_column("features", features)
 
         schema = extended_schema(texts.drop("text"), "features array<double>")
-        return texts.mapInArrow(describe, schema).withColumn("features", array_to_vector("features"))
+        described = texts.mapInArrow(describe, schema)
+        return described.withColumn("features", array_to_vector("features"))
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ def fit_toxicity(
     labels is toxic if any says so.
     """
     with cached(_sample(docs, labels, max_labelled, seed)) as sample:
-        cells = {(row.fold, row.label): row[2] for row in sample.groupBy("fold", "label").count().collect()}
+        sizes = sample.groupBy("fold", "label").count().collect()
+        cells = {(fold, label): n for fold, label, n in sizes}
         base_rate = sum(n * label for (_, label), n in cells.items()) / max(sum(cells.values()), 1)
         if base_rate in (0, 1):
             return ToxicityModel(base_rate)
@@ -120,7 +122,12 @@ def fit_toxicity(
     if len({(fold == 0, label) for fold, label in cells}) == 4:
         for_trees, for_calibration = examples.where("fold > 0"), examples.where("fold = 0")
     boosting = GBTClassifier(
-        maxIter=n_trees, maxDepth=max_depth, stepSize=0.3, maxBins=64, minInstancesPerNode=3, seed=seed
+        maxIter=n_trees,
+        maxDepth=max_depth,
+        stepSize=0.3,
+        maxBins=64,
+        minInstancesPerNode=3,
+        seed=seed,
     )
     trees = boosting.fit(for_trees)
     isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
@@ -163,7 +170,9 @@ def _distinct_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     """Count the documents and the toxic ones of each term, leaving out each fold in turn."""
     cell, n = F.col("group"), F.col("n")
-    counts = count_keys(sample.withColumn("group", 2 * F.col("fold") + F.col("label")), _distinct_terms)
+    counts = count_keys(
+        sample.withColumn("group", 2 * F.col("fold") + F.col("label")), _distinct_terms
+    )
     others = [F.when(F.shiftright(cell, 1) != fold, n).otherwise(0) for fold in range(_FOLDS + 1)]
     shares = [_least_share(F.sum(own * (cell % 2)), F.sum(own)) for own in others]
     surest = (

@@ -30,7 +30,8 @@ _STEM_BYTES = (4, 5, 6, 7)
 
 # Second-person words of English, German, French and Spanish.
 _SECOND_PERSON = b"""
-    you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre usted ustedes tus"""
+    you your yours yourself u ur du dich dir dein deine euch tu toi ton vous votre
+    usted ustedes tus"""
 
 # Characters that stand in for letters in disguised words, and those letters.
 _LOOKALIKES, _LETTERS = b"013457@$!", b"oieastasi"
@@ -42,7 +43,8 @@ def _byte_class(test: Callable[[str], bool]) -> bytes:
 
 _IS_LETTER, _IS_CAPITAL = _byte_class(str.isalpha), _byte_class(str.isupper)
 _IS_PUNCTUATION, _IS_EXCLAMATION, _IS_LOOKALIKE = (
-    _byte_class(members.__contains__) for members in (string.punctuation, "!?", _LOOKALIKES.decode())
+    _byte_class(members.__contains__)
+    for members in (string.punctuation, "!?", _LOOKALIKES.decode())
 )
 _AS_LETTER = np.frombuffer(bytes.maketrans(_LOOKALIKES, _LETTERS), np.uint8)
 
@@ -68,7 +70,7 @@ class Texts:
         self.numbers, self.vocabulary = pd.factorize(self.words.hashes())
 
     def terms(self) -> np.ndarray:
-        """One row per distinct word: its hash and those of its stems, or its own for a short one."""
+        """Per distinct word, its hash and those of its stems, or again its own if short."""
         heads = np.zeros(len(self.vocabulary), np.uint64)
         heads[self.numbers] = self.words.heads()
         stems = [
@@ -100,13 +102,15 @@ class Texts:
         columns.append(self._proximity(np.flatnonzero(word_tiers), pronouns, owners))
 
         bounds = self.words.text_starts
-        marked = [_find(self._raw, kind) for kind in (_IS_CAPITAL, _IS_PUNCTUATION, _IS_EXCLAMATION)]
+        marked = [
+            _find(self._raw, kind) for kind in (_IS_CAPITAL, _IS_PUNCTUATION, _IS_EXCLAMATION)
+        ]
         for positions in (*marked, self._disguised):
             columns.append(np.diff(np.searchsorted(positions, bounds)) / np.diff(bounds))
         return np.stack([*columns, np.log(n_words)], axis=1)
 
     def _proximity(self, hits: np.ndarray, pronouns: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        """Per text, 1 over the least distance in words from a hit to a pronoun; 0 without either."""
+        """Per text, 1 over the fewest words from a hit to a pronoun; 0 without either."""
         closeness = np.zeros(len(self.words.offsets) - 1)
         following = np.searchsorted(pronouns, hits)
         for neighbour in (following - 1, following):

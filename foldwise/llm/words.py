@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from foldwise.functions.seeded import mix
 
-# Texts are worked on in chunks of about this size, so that arrays with an entry per byte stay small.
+# Texts are worked on in chunks of about this size, which keeps arrays with an entry per byte small.
 CHUNK_BYTES = 2**18
 
 # Tables for ``bytes.translate`` that give 1 for the bytes inside a word.

@@ -34,7 +34,7 @@ def prose(seed, n_words, syllables=SYLLABLES):
 
 
 def documents(spark, texts, *clashing, partitions=3):
-    """A table of texts, numbered from 0 unless given with ids, and junk under ``clashing`` names."""
+    """Texts, numbered from 0 unless given with ids, and junk under ``clashing`` names."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]
     table = from_records(spark, rows, "doc_id bigint, text string")
     return table.selectExpr("*", *(f"'junk' AS `{name}`" for name in clashing)).coalesce(partitions)

@@ -136,7 +136,9 @@ def test_the_traversal_prunes_unrelated_subtrees():
 def test_components_of_a_long_path_and_of_random_links(spark):
     draw = random.Random(1)
     path = draw.sample(range(60), 60)
-    edges = [*zip(path, path[1:]), *((draw.randint(60, 260), draw.randint(60, 260)) for _ in range(120))]
+    edges = [
+        *zip(path, path[1:]), *((draw.randint(60, 260), draw.randint(60, 260)) for _ in range(120))
+    ]
     partners = {node: [] for edge in edges for node in edge}
     for a, b in edges:
         partners[a].append(b)

@@ -1,7 +1,6 @@
 """Licence scans against planted notices, and the banded alignment against a full one."""
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,7 +35,10 @@ def test_every_template_is_found_as_itself_with_its_span(spark):
     texts = [f"Ünïcödé ☃ {prose(n, 30)} “{own}” {prose(-n, 30)}" for n, own in enumerate(wordings)]
     found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "matches")
     assert [
-        [(match.license, match.coverage, texts[number][match.start : match.end]) for match in matches]
+        [
+            (match.license, match.coverage, texts[number][match.start : match.end])
+            for match in matches
+        ]
         for number, matches in found
     ] == [[(name, 1.0, wording)] for (name, _), wording in zip(TEMPLATES, wordings)]
 

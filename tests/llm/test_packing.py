@@ -17,7 +17,7 @@ from foldwise.llm.packing import assemble_sequences, pack_pieces
 from foldwise.llm.queries import TOKENIZER_FILE, packed_pieces
 from foldwise.llm.tokens import text_encoder, token_pieces
 from foldwise.sources.tables import from_records
-from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples
+from tests.llm.corpus import documents, prose, sample_dir, sample_rows
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 PIECES = "doc_id bigint, piece int, length bigint"
@@ -117,7 +117,9 @@ def test_no_rows_give_no_rows_and_an_overlong_piece_is_refused(spark):
 def test_the_sample_takes_the_least_possible_number_of_sequences(spark):
     rows, tokenizer = packed_pieces(spark, sample_dir()).collect(), Tokenizer.from_file(PATH)
     expected = [
-        (doc["doc_id"], start // 4096, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own)))
+        (
+            doc["doc_id"], start // 4096, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))
+        )
         for doc in sample_rows("documents")
         for ids in [tokenizer.encode(doc["text"], add_special_tokens=False).ids + [1]]
         for start in range(0, len(ids), 4096)

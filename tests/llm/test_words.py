@@ -13,7 +13,7 @@ TEXTS = st.lists(st.text("abAB \n\t\x00é\x1c", max_size=40).map(str.encode), ma
 
 def same_partition(left, right):
     """Whether two labellings make the same items equal."""
-    return len(left) == len(right) and len(set(left)) == len(set(right)) == len(set(zip(left, right)))
+    return len(set(left)) == len(set(right)) == len(set(zip(left, right, strict=True)))
 
 
 @settings(deadline=None)
@@ -42,5 +42,7 @@ def test_shingles_are_those_of_each_text(texts, width):
 
 def test_chunks_keep_every_text_whole():
     texts = ["x" * size for size in (0, 3, 50, 2, 2, 9, 0)]
-    chunks = [chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 8)]
+    chunks = [
+        chunk["text"].to_pylist() for chunk in text_chunks([pa.record_batch({"text": texts})], 8)
+    ]
     assert sum(chunks, []) == texts and len(chunks) > 2
