@@ -13,6 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from foldwise.functions.numbers import is_finite
+from foldwise.functions.seeded import uniform
+from foldwise.functions.vectors import constant
 from foldwise.runtime import materialize, parallelism
 
 GROUP = "_group"
@@ -20,6 +23,7 @@ SLICE = "_slice"
 
 # Slices are hashed to tasks, and several per task even out the collisions.
 _SLICES_PER_TASK = 4
+_SAMPLES_PER_TASK = 64
 
 Order = Sequence[Column | str]
 
@@ -29,7 +33,7 @@ def shuffle_slice_count(spark: SparkSession) -> int:
     return _SLICES_PER_TASK * parallelism(spark)
 
 
-def shuffle_slice(key: Column, slices: int) -> Column:
+def shuffle_slice(key: Column, slices: Column | int) -> Column:
     """The slice of a hexadecimal shuffle key; the keys are uniform, so their first digits do."""
     leading_28_bits = F.conv(F.substring(key, 1, 7), 16, 10).cast("bigint")
     return F.shiftright(leading_28_bits * slices, 28)
@@ -45,6 +49,29 @@ def slice_by_range(df: DataFrame, order: Order, by: Sequence[str] = ()) -> DataF
     return ranges.withColumns({GROUP: F.struct(*by), SLICE: F.spark_partition_id()})
 
 
+def slice_by_value(df: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Add the group and slice columns for the order of a number that is unique within its group.
+
+    The bounds come from a sample of fixed size per task, so one shuffle puts every slice into a
+    task of its own. Small groups share a slice, and a large one gets as many as its size calls for.
+    """
+    rows, tasks = materialize(df), parallelism(df.sparkSession)
+    group_hash = F.xxhash64(F.lit(0), *by)
+    is_sampled = uniform(0, rows.count(), 0, "slices", *by, value) < _SAMPLES_PER_TASK * tasks
+    sample = sorted(rows.where(is_sampled & is_finite(value)).select(group_hash, value).collect())
+    bounds = [sample[number * len(sample) // tasks] for number in range(1, tasks) if sample]
+    hashes = constant([bound[0] for bound in bounds], "array<bigint>")
+    values = constant([float(bound[1]) for bound in bounds], "array<double>")
+
+    # A binary search for the number of bounds below the row, with one projection per step.
+    rows = rows.withColumns({GROUP: F.struct(*by), SLICE: F.lit(0), "_hash": group_hash})
+    for step in (2**bit for bit in reversed(range(len(bounds).bit_length()))):
+        bound_hash, bound = (F.get(own, F.col(SLICE) + (step - 1)) for own in (hashes, values))
+        is_above = (F.col("_hash") > bound_hash) | (F.col("_hash") == bound_hash) & (value > bound)
+        rows = rows.withColumn(SLICE, F.col(SLICE) + F.when(is_above, step).otherwise(0))
+    return rows.drop("_hash").repartitionById(tasks, SLICE)
+
+
 def within_slice(order: Order) -> WindowSpec:
     """The window over the rows of one slice."""
     return Window.partitionBy(GROUP, SLICE).orderBy(*order)
@@ -92,10 +119,17 @@ def with_shuffled_place(
     df: DataFrame, key: Column, by: Sequence[str] = (), strata: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``with_place`` for the order of ``strata`` and then a shuffle key, in one shuffle."""
-    key_slice = shuffle_slice(F.col("_key"), shuffle_slice_count(df.sparkSession))
-    sliced = df.withColumn("_key", key).withColumns(
-        {GROUP: F.struct(*by), SLICE: F.struct(*strata, key_slice.alias(SLICE))}
-    )
+    keyed = df.withColumns({"_key": key, GROUP: F.struct(*by)})
+    slices = F.lit(shuffle_slice_count(df.sparkSession))
+    if by:
+        # A group gets slices by its share of the rows, so fewer groups than slices get several.
+        sizes = materialize(keyed.groupBy(GROUP).count())
+        share = F.col("count") / sizes.agg(F.sum("count")).scalar()
+        large = sizes.select(GROUP, F.ceil(share * slices).alias("_slices")).where("_slices > 1")
+        keyed = keyed.join(F.broadcast(large), GROUP, "left")
+        slices = F.coalesce("_slices", F.lit(1))
+    key_slice = shuffle_slice(F.col("_key"), slices).alias(SLICE)
+    sliced = keyed.withColumn(SLICE, F.struct(*strata, key_slice)).drop("_slices")
     return _number_slices(sliced, ["_key"], F.lit(1), {}).drop("_key")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldwise.operators.joins import attach
 from foldwise.operators.metrics import (
     binary_rates,
     classification_report,
@@ -35,10 +36,13 @@ def diagnoses(patients: DataFrame) -> DataFrame:
 def pair_with_truth(scores: DataFrame, patients: DataFrame) -> DataFrame:
     """One case per score_id that has a valid probability and a patient with a known diagnosis.
 
-    Redelivered scores are merged before the join, and adaptive execution splits the join's
-    partition of a patient who was scored very often.
+    Redelivered scores are merged before the join, in which a patient who was scored very often is
+    spread over several tasks.
     """
-    cases = valid_scores(scores).distinct().join(diagnoses(patients), "patient_id")
+    truth = diagnoses(patients).join(scores.groupBy("patient_id").count(), "patient_id")
+    cases = attach(
+        valid_scores(scores).distinct(), truth, "patient_id", "count", "score_id", "inner"
+    )
     return cases.select("score_id", "model_id", "patient_id", "probability", "actual", "predicted")
 
 
