@@ -99,8 +99,8 @@ def minimise_l1_quadratic(
             weights[leaving] = signs[leaving] = 0
             continue
         weights[active] = target
-        residual = pull - curvature @ weights
-        noise = 1e-11 * (np.abs(pull) + np.abs(curvature) @ np.abs(weights))
+        residual = pull - target @ curvature[active]
+        noise = 1e-11 * (np.abs(pull) + np.abs(target) @ np.abs(curvature[active]))
         excess = np.where(signs == 0, np.abs(residual) - penalty - noise, 0)
         if excess.max() <= 0:
             return weights

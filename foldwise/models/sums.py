@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
 from foldwise.functions.arrow import to_matrix
 
-# No process receives more partial sums than this at once.
-_FAN_IN_BYTES = 256 * 2**20
-MAX_FAN_IN = 256
+# No process receives more partial sums than this at once, unless a single one is larger.
+FAN_IN_BYTES = 128 * 2**20
 
 # Few enough rows for the intermediate arrays to stay in the CPU cache.
 _ROWS_AT_ONCE = 512
@@ -27,29 +27,38 @@ def sum_over_partitions(
 ) -> np.ndarray:
     """Add up the arrays that ``summands`` yields for each partition's Arrow batches.
 
-    Every partition sends one array. Many partitions are added in a tree of shuffles, as deep as it
-    takes to keep each step's input bounded.
+    Every partition sends one array. If they are too many for one process, each is cut into slices,
+    and one shuffle adds up every slice in a task of its own. Either way the partitions are added in
+    their order, so the result is the same to the last bit.
     """
+    size, partitions = math.prod(shape), df.rdd.getNumPartitions()
+    slices = min(size, partitions * size * np.dtype(dtype).itemsize // FAN_IN_BYTES + 1)
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape, dtype)
         for summand in summands(batches):
             total += summand
-        yield pa.record_batch({"total": [total.tobytes()]})
-
-    def unpack(total: bytes | pa.Buffer) -> np.ndarray:
-        return np.frombuffer(total, dtype).reshape(shape)
-
-    zeros = np.zeros(shape, dtype)
-    if zeros.nbytes > _FAN_IN_BYTES:
-        raise ValueError(f"sums of shape {shape} are too large; the model has too many parameters")
-    partials = df.mapInArrow(sum_partition, "total binary")
-    partitions = partials.rdd.getNumPartitions()
-    fan_in = min(MAX_FAN_IN, max(2, _FAN_IN_BYTES // zeros.nbytes))
-    if partitions <= fan_in:
-        return sum((unpack(total.as_buffer()) for total in partials.toArrow()["total"]), zeros)
-    depth = math.ceil(math.log(partitions, fan_in))
-    return partials.rdd.map(lambda row: unpack(row.total)).treeReduce(np.add, depth)
+        partition = TaskContext.get().partitionId()
+        for number, own in enumerate(np.array_split(total.ravel(), slices)):
+            yield pa.record_batch(
+                {"slice": [number], "partition": [partition], "sum": [own.tobytes()]}
+            )
+
+    def add_slice(parts: pa.Table) -> pa.Table:
+        in_order = (parts["sum"][row].as_buffer() for row in np.argsort(parts["partition"]))
+        total = sum(np.frombuffer(own, dtype) for own in in_order)
+        return pa.table({"slice": parts["slice"][:1], "sum": [total.tobytes()]})
+
+    if not partitions:
+        return np.zeros(shape, dtype)
+    partials = df.mapInArrow(sum_partition, "slice bigint, partition bigint, sum binary")
+    if slices == 1:
+        added = add_slice(partials.toArrow())
+    else:
+        by_slice = partials.groupBy("slice").applyInArrow(add_slice, "slice bigint, sum binary")
+        added = by_slice.toArrow()
+    in_order = (added["sum"][row].as_buffer() for row in np.argsort(added["slice"]))
+    return np.concatenate([np.frombuffer(own, dtype) for own in in_order]).reshape(shape)
 
 
 def sum_over_batches(
@@ -71,22 +80,29 @@ def with_ones(matrix: np.ndarray) -> np.ndarray:
 
 
 def gram_by_group(
-    df: DataFrame, vector: Column, width: int, group: Column, groups: int, squares: bool = False
+    df: DataFrame,
+    vector: Column,
+    width: int,
+    group: Column,
+    groups: int,
+    squares: bool = False,
+    only: np.ndarray | slice = slice(None),
 ) -> np.ndarray:
     """Per ``group`` from 0, the sum of the outer products of the rows (1, x) or (1, x, x^2).
 
     The first row of a result holds the count and the plain sums. Results add up, so one pass gives
-    the moments of every union of groups, such as all folds but one.
+    the moments of every union of groups, such as all folds but one. ``only`` picks the elements
+    of the vector that make up x.
     """
 
     def grams(batch: pa.RecordBatch) -> np.ndarray:
-        values = to_matrix(batch["vector"], width)
+        values = to_matrix(batch["vector"], width)[:, only]
         rows = with_ones(np.hstack([values, values**2]) if squares else values)
         group_of_row = batch["group"].to_numpy()
         members = (rows[group_of_row == number] for number in range(groups))
         return np.stack([block.T @ block for block in members])
 
-    side = 1 + width * (2 if squares else 1)
+    side = 1 + len(np.arange(width)[only]) * (2 if squares else 1)
     vectors = df.select(vector.alias("vector"), group.alias("group"))
     return sum_over_batches(vectors, grams, (groups, side, side))
 

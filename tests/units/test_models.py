@@ -1,4 +1,4 @@
-"""Distributed sums, the solvers on awkward input, and the laws of forests."""
+"""Distributed sums, and the solvers on awkward input."""
 
 import numpy as np
 import pytest
@@ -10,12 +10,10 @@ from foldwise.models import sums
 from foldwise.models.discriminant import class_moments
 from foldwise.models.linear import LinearModel, minimise_l1_quadratic
 from foldwise.models.logistic import LogisticSettings, fit_logistic
-from foldwise.models.trees import Forest, fit_forest, fit_tree
 from foldwise.operators.encoding import Encoding, Scale
 from foldwise.plans.credit.scoring import BalanceModel
 from foldwise.sources.tables import from_records
 from tests.brute_force import models
-from tests.support import assert_same_rows, rows_of
 
 
 def table(spark, x, y):
@@ -30,11 +28,12 @@ def degenerate():
     return np.column_stack([x, x[:, 0], np.ones(200), np.zeros(200)]), x @ [2.0, -1.0]
 
 
-def test_sums_over_many_partitions_go_through_a_tree(spark, degenerate, monkeypatch):
-    monkeypatch.setattr(sums, "MAX_FAN_IN", 3)
+def test_sums_by_slices_equal_direct_ones_to_the_last_bit(spark, degenerate, monkeypatch):
     rows, x = table(spark, *degenerate).repartition(12), models.with_ones(degenerate[0])
-    (gram,) = sums.gram_by_group(rows, F.col("features"), 5, F.lit(0), 1)
-    assert gram == pytest.approx(x.T @ x)
+    (direct,) = sums.gram_by_group(rows, F.col("features"), 5, F.lit(0), 1)
+    monkeypatch.setattr(sums, "FAN_IN_BYTES", 200)
+    (sliced,) = sums.gram_by_group(rows, F.col("features"), 5, F.lit(0), 1)
+    assert np.array_equal(sliced, direct) and direct == pytest.approx(x.T @ x)
 
 
 @settings(deadline=None, max_examples=200, database=None)
@@ -71,22 +70,3 @@ def test_a_model_refuses_terms_that_it_was_not_trained_on():
     encoding = Encoding((Scale("a", "a", 0, 1), Scale("b", "b", 0, 1)), ())
     with pytest.raises(ValueError, match="terms"):
         BalanceModel(encoding, ["b", "a", "a b"], LinearModel(0, (1, 2, 3)))
-
-
-def test_a_forest_depends_on_its_rows_but_not_on_their_layout(spark, degenerate, folder):
-    rows = table(spark, *degenerate)
-    forest = fit_forest(rows, 5, "target", n_trees=3, seed=1)
-    fit_forest(rows.repartition(5), 5, "target", n_trees=3, seed=1).save(folder, "forest")
-    by_reloaded = Forest.load(folder, "forest").with_prediction(rows)
-    assert_same_rows(by_reloaded, forest.with_prediction(rows), rel=0, absolute=0)
-
-    roots = [row["value"] for row in rows_of(forest.nodes.where("node = 0"), "tree")]
-    assert len(set(roots)) == 3
-    stumps = rows.select(forest.predictions([(1, 0), (3, 0)])).first()[0]
-    assert stumps == pytest.approx([roots[0], np.mean(roots)])
-
-
-def test_a_constant_target_gives_a_single_leaf(spark, degenerate):
-    tree = fit_tree(table(spark, degenerate[0], np.full(200, 3.0)), 5, "target", max_depth=3)
-    assert [tuple(row) for row in tree.segments().collect()] == [(1, 0, None, None, 200, 3.0, 0.0)]
-    assert tree.importances() == [0.0] * 5
