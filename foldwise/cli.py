@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import json
 import logging
 import os
 import pkgutil
@@ -13,16 +14,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from foldwise import plans, streaming
+from foldwise.plans.credit import prepare as credit
 from foldwise.plans.fonts.sheets import SHEET_FOLDER
+from foldwise.plans.heart import prepare as heart
 from foldwise.sources import folders
 from foldwise.sources.outputs import OutputFolder
+from foldwise.sources.tables import SCHEMAS
 
 _JOB_ARGUMENTS = ["spark", "data_dir"]
 
+# Options of any other type, such as settings, are written as JSON.
+_OPTION_TYPES = {"int": int, "str": str}
+
 # Per kind of raw file: its input table, the function that reads it and that function's arguments.
 _IMPORTS = {
     "heart-csv": ("csv_exports", folders.csv_exports_in, "heart"),
     "credit-csv": ("csv_exports", folders.csv_exports_in, "credit"),
+    "patients": ("patients", folders.records_in, SCHEMAS["patients"], heart.CSV_HEADERS),
+    "accounts": (
+        "credit_accounts",
+        folders.records_in,
+        SCHEMAS["credit_accounts"],
+        credit.CSV_HEADERS,
+    ),
     "font-archives": ("font_archives", folders.font_archives_in),
     "font-sheets": ("font_files", folders.font_files_in, SHEET_FOLDER),
 }
@@ -67,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
             if option.name not in (*_JOB_ARGUMENTS, "output_dir"):
                 runner.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=int if option.annotation.startswith("int") else str,
+                    type=_OPTION_TYPES.get(option.annotation.removesuffix(" | None"), json.loads),
                     default=option.default,
                     help="default: %(default)s",
                 )
@@ -77,7 +91,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def _import_files(spark: SparkSession, kind: str, source: str, data_dir: str) -> None:
     table, read, *arguments = _IMPORTS[kind]
-    folders.append_new_files(read(spark, source, *arguments), f"{data_dir}/{table}.parquet")
+    folders.append_new_rows(read(spark, source, *arguments), f"{data_dir}/{table}.parquet")
 
 
 def _run_job(spark: SparkSession, job: Callable, data_dir: str, output_dir: str, **options) -> None:
@@ -92,7 +106,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("foldwise").setLevel(logging.INFO)
-    # Takes effect only where Python starts the JVM, whose default heap is too small for forests.
+    # Takes effect only where Python starts the JVM, whose default heap is too small for images.
     os.environ.setdefault("SPARK_DRIVER_MEMORY", "8g")
     spark = SparkSession.builder.appName("foldwise").getOrCreate()
     options.pop("command")(spark, **options)

@@ -6,10 +6,16 @@ counting or sampling paths opens nothing. It holds each file in one value, of at
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from foldwise.functions.paths import file_name
+from foldwise.operators.cleaning import align_columns, coerce_numeric
+from foldwise.operators.ordering import latest_per_key
+from foldwise.sources.outputs import LARGE_ROWS
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -19,6 +25,25 @@ def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     )
 
 
+def records_in(
+    spark: SparkSession, folder: str, schema: str, headers: Mapping[str, str]
+) -> DataFrame:
+    """A folder's well-formed CSV files, of any size, as a table with one row per id.
+
+    ``headers`` gives the name in the files of each column of ``schema``, of which the id is the
+    first. Absent columns and values that are no number of their type become null.
+    """
+    fields = StructType.fromDDL(schema).fields
+    # Spark calls a first column without a name "_c0".
+    names = [headers[field.name] or "_c0" for field in fields]
+    rows = align_columns(scan_csv(spark, f"{folder}/*.csv"), names, None)
+    decimals = [field.name for field in fields if field.dataType == DoubleType()]
+    coerced = coerce_numeric(rows.toDF(*(field.name for field in fields)), decimals)
+    typed = coerced.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    key, *values = typed.columns
+    return latest_per_key(typed.dropna(subset=key), [key], values)
+
+
 def scan_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """The files directly in ``folder`` that end in ``suffix``: name, modified_at and content."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}").load(folder)
@@ -55,9 +80,9 @@ def font_files_in(spark: SparkSession, folder: str, listed_as: str) -> DataFrame
     )
 
 
-def append_new_files(files: DataFrame, path: str) -> None:
-    """Append to a Parquet table the ``files`` whose first column it does not hold yet."""
-    key = files.columns[0]
-    files.limit(0).write.parquet(path, mode="ignore")
-    known = files.sparkSession.read.parquet(path).select(key)
-    files.join(known, key, "left_anti").write.parquet(path, mode="append")
+def append_new_rows(rows: DataFrame, path: str) -> None:
+    """Append to a Parquet table the ``rows`` whose first column it does not hold yet."""
+    key, options = rows.columns[0], LARGE_ROWS if "content" in rows.columns else {}
+    rows.limit(0).write.parquet(path, mode="ignore")
+    known = rows.sparkSession.read.parquet(path).select(key)
+    rows.join(known, key, "left_anti").write.options(**options).parquet(path, mode="append")

@@ -8,19 +8,20 @@ supersedes earlier results without deleting them. An output has one writer at a
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldwise.operators.ordering import latest_per_key
-from foldwise.runtime import concurrently, shared_folder
+from foldwise.runtime import broadcast_if_small, concurrently, materialize, shared_folder
 
-# An upsert writes only its changes, until this many have piled up and are folded into the table.
-MAX_PENDING_CHANGES = 16
+log = logging.getLogger(__name__)
 
 # Parquet options for rows that hold a file, an image or many weights. Dictionaries are wasted on
 # them, and they can compress so well that a default row group would not fit in a reader's memory.
@@ -28,7 +29,17 @@ LARGE_ROWS = {"parquet.block.row.count.limit": "256", "parquet.enable.dictionary
 
 _COMPLETE = "_COMPLETE"
 _DETAILS = "_details.json"
-_VERSION_NAME = re.compile(r"(?P<number>\d{8})-(?P<kind>full|changes)-[0-9a-f]+")
+_VERSION_NAME = re.compile(r"\d{8}-[0-9a-f]+")
+
+
+def _row_identity(key: Sequence[str]) -> list[Column]:
+    return [F.struct(*key).alias("key"), F.col("_metadata.file_name")]
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A summary of all rows and columns that ignores their order, for telling inputs apart."""
+    count, total = df.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(28, 0)"))).first()
+    return f"{count}:{total}"
 
 
 class OutputFolder:
@@ -47,25 +58,46 @@ class OutputFolder:
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, path: str | None = None) -> OutputFolder:
         """The folder at ``path``, or else a new one for this run in the cluster's shared folder."""
-        return cls(spark, path or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}")
+        if path is None:
+            path = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+            log.warning("%s was given no output_dir and writes to %s", job, path)
+        return cls(spark, path)
+
+    def subfolder(self, name: str) -> OutputFolder:
+        """A folder of its own inside this one, as for one of several trials."""
+        return OutputFolder(self.spark, f"{self.path}/{name}")
+
+    def claim(self, name: str, **facts) -> None:
+        """Note the settings and input of a restartable run, or check them against the earlier note.
+
+        Finished steps are reused, so going on with anything else would pass off old results as new.
+        """
+        name, facts = f"runs/{name}", json.loads(json.dumps(facts))
+        if not self.has(name):
+            self.save(name, facts)
+        noted = self.load(name)
+        if changed := sorted(key for key in facts | noted if facts.get(key) != noted.get(key)):
+            raise ValueError(f"{self.path} holds a run with other {', '.join(changed)}")
 
     def has(self, *names: str) -> bool:
         """Whether all these outputs have a complete version."""
-        return all(map(self._current, names))
+        return all(map(self._latest, names))
 
     def save(self, name: str, document: Mapping) -> None:
         """Store a JSON document, such as a fitted model's parameters."""
-        self._publish(name, "full", None, {"document": document})
+        self._publish(name, self._new_version(name), document=document)
 
     def load(self, name: str) -> dict:
         """The document that was last saved, or written beside a table, under ``name``."""
-        return self._details(self._required(name)[-1])["document"]
+        return self._details(self._required(name))["document"]
 
     def write(
         self, name: str, df: DataFrame, document: Mapping | None = None, **options
     ) -> DataFrame:
         """Replace a table with ``df`` and return it as read back from storage."""
-        self._publish(name, "full", df, {"document": document}, **options)
+        version = self._new_version(name)
+        df.write.save(version, format="parquet", **options)
+        self._publish(name, version, document=document, schema=df.schema.jsonValue())
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -82,8 +114,9 @@ class OutputFolder:
     ) -> None:
         """Merge ``df`` into a table that holds the row with the greatest ``recency`` per ``key``.
 
-        The outcome does not depend on the order of the calls, and repeating one changes nothing,
-        so a batch that is replayed after a stop does no harm.
+        Only the files that hold an outdated row are rewritten; new keys touch nothing. The outcome
+        does not depend on the order of the calls, and repeating one changes nothing, so a batch
+        that is replayed after a stop does no harm. A table is either written or upserted, not both.
         """
         self.upsert_unique(name, latest_per_key(df, key, recency), key, recency)
 
@@ -91,66 +124,103 @@ class OutputFolder:
         self, name: str, df: DataFrame, key: Sequence[str], recency: Sequence[str] = (), **options
     ) -> None:
         """``upsert`` for rows that are known to differ in ``key``, which saves shuffling them."""
-        versions = self._current(name)
-        kind = "changes" if 0 < len(versions) <= MAX_PENDING_CHANGES else "full"
-        if versions and kind == "full":
-            stored = df.sparkSession.read.schema(df.schema).parquet(*versions)
-            df = latest_per_key(df.unionByName(stored), key, recency)
-        self._publish(name, kind, df, {"key": list(key), "recency": list(recency)}, **options)
+        version, schema = self._new_version(name), df.schema
+        stored = self._files_of(self.read(name)) if self.has(name) else []
+        added = self._write_files(df, f"{version}/added", options)
+        files = stored + added
+        if stored:
+            outdated = materialize(self._outdated(name, stored, added, schema, key, recency))
+            touched = {row.file_name for row in outdated.select("file_name").distinct().collect()}
+            files = [file for file in files if file.rpartition("/")[2] not in touched]
+            if touched:
+                rows = self._scan(name, sorted({*stored, *added} - {*files}), schema)
+                identified = rows.select(*_row_identity(key), F.struct("*").alias("row"))
+                left = identified.join(broadcast_if_small(outdated), outdated.columns, "left_anti")
+                files += self._write_files(left.select("row.*"), f"{version}/kept", options)
+        self._publish(name, version, schema=schema.jsonValue(), files=files)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table."""
-        versions = self._required(name)
-        details = self._details(versions[-1])
+        """The current rows of a table, as a plain scan."""
+        version = self._required(name)
+        details = self._details(version)
         schema = StructType.fromJson(details["schema"])
-        rows = self.spark.read.schema(schema).parquet(*versions).select(*schema.names)
-        if len(versions) == 1:
-            return rows
-        return latest_per_key(rows, details["key"], details["recency"])
+        if "files" in details:
+            return self._scan(name, details["files"], schema)
+        return self.spark.read.schema(schema).parquet(version).select(*schema.names)
 
     def drop_own_superseded(self, name: str) -> None:
-        """Remove the superseded versions of an output that this very object wrote."""
-        current = self._current(name)
-        written = self._written.get(name, [])
-        for path in [path for path in written if path not in current]:
+        """Remove the replaced versions of an output that this very object wrote."""
+        latest, written = self._latest(name), self._written.get(name, [])
+        for path in [path for path in written if path != latest]:
             self._files.delete(self._to_path(path), True)
             written.remove(path)
 
-    def _publish(
-        self, name: str, kind: str, df: DataFrame | None, details: dict, **options
-    ) -> None:
-        number = max((int(version["number"]) for version in self._versions(name)), default=0) + 1
-        path = f"{self.path}/{name}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
-        if df is not None:
-            df.write.save(path, format="parquet", **options)
-            details = {**details, "schema": df.schema.jsonValue()}
-        self._create(f"{path}/{_DETAILS}", json.dumps(details).encode())
-        self._create(f"{path}/{_COMPLETE}", b"")
-        self._written.setdefault(name, []).append(path)
-
-    def _versions(self, name: str) -> list[re.Match]:
+    def _outdated(
+        self,
+        name: str,
+        stored: Sequence[str],
+        added: Sequence[str],
+        schema: StructType,
+        key: Sequence[str],
+        recency: Sequence[str],
+    ) -> DataFrame:
+        """The key and file of each row that loses to another; of equals, the added one."""
+
+        def versions(files: Sequence[str], is_stored: bool) -> DataFrame:
+            age = F.struct(*recency, F.lit(is_stored).alias("is_stored")).alias("age")
+            return self._scan(name, files, schema).select(*_row_identity(key), age)
+
+        new = versions(added, False)
+        old = versions(stored, True).join(broadcast_if_small(new.select("key")), "key", "left_semi")
+        place = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("age")))
+        placed = old.union(new).withColumn("place", place)
+        return placed.where(F.col("place") > 1).select("key", "file_name")
+
+    def _write_files(self, df: DataFrame, path: str, options: Mapping) -> list[str]:
+        df.write.save(path, format="parquet", **options)
+        return self._files_of(self.spark.read.schema(df.schema).parquet(path))
+
+    @staticmethod
+    def _files_of(table: DataFrame) -> list[str]:
+        """The files of an upserted table as '<version>/<part>/<file>', so the folder can move."""
+        return ["/".join(file.split("/")[-3:]) for file in table.inputFiles()]
+
+    def _scan(self, name: str, files: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(
+            *(f"{self.path}/{name}/{own}" for own in files)
+        )
+
+    def _new_version(self, name: str) -> str:
+        number = max((int(version[:8]) for version in self._versions(name)), default=0) + 1
+        return f"{self.path}/{name}/{number:08d}-{uuid.uuid4().hex[:12]}"
+
+    def _publish(self, name: str, version: str, **details) -> None:
+        self._create(f"{version}/{_DETAILS}", json.dumps(details).encode())
+        self._create(f"{version}/{_COMPLETE}", b"")
+        # Later versions of an upserted table go on using its files, so it is never dropped.
+        if "files" not in details:
+            self._written.setdefault(name, []).append(version)
+
+    def _versions(self, name: str) -> list[str]:
         folder = self._to_path(f"{self.path}/{name}")
         if not self._files.exists(folder):
             return []
-        names = sorted(status.getPath().getName() for status in self._files.listStatus(folder))
-        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
-
-    def _current(self, name: str) -> list[str]:
-        """The paths of the latest complete full version and of the complete changes after it."""
-        paths = []
-        for version in reversed(self._versions(name)):
-            path = f"{self.path}/{name}/{version[0]}"
-            if self._files.exists(self._to_path(f"{path}/{_COMPLETE}")):
-                paths.insert(0, path)
-                if version["kind"] == "full":
-                    break
-        return paths
-
-    def _required(self, name: str) -> list[str]:
-        versions = self._current(name)
-        if not versions:
+        names = (status.getPath().getName() for status in self._files.listStatus(folder))
+        return sorted(filter(_VERSION_NAME.fullmatch, names))
+
+    def _latest(self, name: str) -> str | None:
+        """The path of the latest complete version."""
+        paths = (f"{self.path}/{name}/{version}" for version in reversed(self._versions(name)))
+        complete = (
+            path for path in paths if self._files.exists(self._to_path(f"{path}/{_COMPLETE}"))
+        )
+        return next(complete, None)
+
+    def _required(self, name: str) -> str:
+        version = self._latest(name)
+        if version is None:
             raise FileNotFoundError(f"{self.path} has no complete output named {name!r}")
-        return versions
+        return version
 
     def _create(self, path: str, content: bytes) -> None:
         stream = self._files.create(self._to_path(path), False)

@@ -14,6 +14,11 @@ from foldwise.runtime import parallelism
 
 _BATCH_BYTES_PER_TASK = 512 * 2**20
 
+# The tables whose rows are whole files, and how many such rows a reader decodes at once.
+_FILE_TABLES = ("csv_exports", "font_archives", "font_files")
+_FILES_PER_READ = 128
+_READER_ROWS_SETTING = "spark.sql.parquet.columnarReaderBatchSize"
+
 SCHEMAS = {
     "patients": """
         patient_id bigint, age int, sex int, chest_pain string, rest_bp int, chol int, fbs int,
@@ -46,8 +51,20 @@ SCHEMAS = {
 }
 
 
+def expect_large_rows(spark: SparkSession) -> None:
+    """Lower the session's Parquet batch size for rows that hold a whole file or image.
+
+    Spark decodes 4,096 rows at once, which for 160 KB sheets is 660 MB per task. It has no such
+    option for a single read, and looks the setting up only when a query runs, so it stays lowered.
+    """
+    rows = min(int(spark.conf.get(_READER_ROWS_SETTING)), _FILES_PER_READ)
+    spark.conf.set(_READER_ROWS_SETTING, rows)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a single file or a folder of files."""
+    if name in _FILE_TABLES:
+        expect_large_rows(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -58,6 +75,8 @@ def stream_table(
 
     A backlog is taken in bounded batches: of ``files_per_batch``, or of a few splits per task.
     """
+    if name in _FILE_TABLES:
+        expect_large_rows(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is None:
         reader = reader.option("maxBytesPerTrigger", parallelism(spark) * _BATCH_BYTES_PER_TASK)

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from foldwise import runtime
 from foldwise.operators.joins import attach
-from foldwise.sources import outputs
-from foldwise.sources.outputs import OutputFolder
+from foldwise.sources.outputs import OutputFolder, fingerprint
 from foldwise.sources.tables import from_records
 from tests.support import final_plan, settings
 
@@ -35,13 +34,35 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):
     assert folder.write("empty", empty, partitionBy="split").dtypes == empty.dtypes
 
 
-def test_upserts_keep_the_latest_row_when_changes_are_folded_in(spark, folder, monkeypatch):
-    monkeypatch.setattr(outputs, "MAX_PENDING_CHANGES", 2)
-    for batch in ([(1, 5), (2, None)], [(1, 3)], [(2, 1), (2, 2)], [(3, None), (1, 4)]):
+def test_upserts_keep_the_latest_row_and_leave_a_plain_table(spark, folder):
+    for batch in ([(1, 5), (2, None), (None, 1)], [(1, 3)], [(2, 1), (2, 2), (None, 2), (3, None)]):
         folder.upsert("table", from_records(spark, batch, "key int, at int"), ["key"], ["at"])
     stored = folder.read("table")
-    assert sorted(stored.collect()) == [(1, 5), (2, 2), (3, None)]
-    assert len({Path(file).parent for file in stored.inputFiles()}) == 1
+    assert sorted(stored.collect(), key=str) == [(1, 5), (2, 2), (3, None), (None, 2)]
+    assert "Exchange" not in final_plan(stored)
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_an_outdated_row(spark, folder):
+    def files_after(keys, at):
+        folder.upsert_unique("table", keys.withColumn("at", F.lit(at)), ["id"], ["at"])
+        return set(folder.read("table").inputFiles())
+
+    loaded = files_after(spark.range(0, 100, numPartitions=10), 1)
+    extended = files_after(spark.range(100, 110, numPartitions=1), 1)
+    changed = files_after(spark.range(18, 22, numPartitions=1), 2)
+    assert (len(loaded), len(loaded - extended), len(extended - changed)) == (10, 0, 2)
+    assert sorted(folder.read("table").collect()) == [(n, 1 + (18 <= n < 22)) for n in range(110)]
+
+
+def test_a_run_goes_on_only_with_its_own_input_and_settings(spark, folder):
+    folder.claim("run", rows=fingerprint(spark.range(9)), sizes=(1, 2))
+    folder.claim("run", rows=fingerprint(spark.range(8, -1, -1)), sizes=(1, 2))
+    with pytest.raises(ValueError, match="other rows$"):
+        folder.claim("run", rows=fingerprint(spark.range(1, 10)), sizes=(1, 2))
+
+
+def test_a_job_without_an_output_folder_says_where_it_writes(spark, caplog):
+    assert OutputFolder.for_job(spark, "job").path in caplog.text
 
 
 def test_a_folder_removes_only_what_it_wrote_itself(spark, folder):
