@@ -72,25 +72,25 @@ def bands(image, tight=False):
         yield (left, top, bottom), kept
 
 
-def windows(image, tight=False):
+def windows(image, tight=False, step=12):
     found = []
     for band, (_, kept) in enumerate(bands(image, tight)):
         indent = b"\xff" * ((32 - kept.shape[1]) // 2)
-        for x in range(0, kept.shape[1] - 31, 12) or [0]:
+        for x in range(0, kept.shape[1] - 31, step) or [0]:
             rows = [(indent + row[x : x + 32].tobytes()).ljust(32, b"\xff") for row in kept[:32]]
             pixels = b"".join(rows).ljust(1024, b"\xff")
             found.append({"band": band, "x": x, "ink": ink(pixels), "pixels": pixels})
     return found
 
 
-def crops(images, tight=False):
+def crops(images, tight=False, step=12, min_ink=20, limit=50):
     """Every kept crop of ``listed_images``, with its class and split."""
     found = []
     for class_id, (path, image) in enumerate(images.items()):
         firsts = {}
-        for window in windows(image, tight):
+        for window in windows(image, tight, step):
             firsts.setdefault(window["pixels"], window)
-        kept = dict(enumerate([w for w in firsts.values() if w["ink"] >= 20][:50], 1))
+        kept = dict(enumerate([w for w in firsts.values() if w["ink"] >= min_ink][:limit], 1))
         splits = ["train"] * (70 * len(kept) // 100) + ["val"] * (15 * len(kept) // 100)
         shuffled = sorted(kept, key=lambda number: md5(f"42:split:{path}:{number}"))
         for number, split in zip(shuffled, splits + ["test"] * len(kept)):
