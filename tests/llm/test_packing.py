@@ -7,6 +7,7 @@ import struct
 import zlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -117,9 +118,7 @@ def test_no_rows_give_no_rows_and_an_overlong_piece_is_refused(spark):
 def test_the_sample_takes_the_least_possible_number_of_sequences(spark):
     rows, tokenizer = packed_pieces(spark, sample_dir()).collect(), Tokenizer.from_file(PATH)
     expected = [
-        (
-            doc["doc_id"], start // 4096, start, len(own), zlib.crc32(struct.pack(f"<{len(own)}I", *own))
-        )
+        (doc["doc_id"], start // 4096, start, len(own), zlib.crc32(np.array(own, "<u4")))
         for doc in sample_rows("documents")
         for ids in [tokenizer.encode(doc["text"], add_special_tokens=False).ids + [1]]
         for start in range(0, len(ids), 4096)
