@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Toxic documents go first, then exact copies, near copies and documents that leak a benchmark. What is
-left is tokenised and packed. Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir``
-is the folder that holds the tables ``documents``, ``labels`` and ``benchmark``.
+Toxic documents go first, then exact copies, near copies and documents that leak a benchmark. What
+is left is tokenised and packed. Each stage is a function of ``(spark, docs, sf_dir)``, where
+``sf_dir`` is the folder that holds the tables ``documents``, ``labels`` and ``benchmark``.
 """
 
 from __future__ import annotations
