@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.runtime import fits_broadcast, materialize, parallelism
@@ -17,20 +17,31 @@ def attach(
     """Join ``rows`` to ``facts``, which has one row per ``key``, without a hot task.
 
     The column ``weight`` of ``facts`` says about how many of ``rows`` have that key. Facts that
-    measure small are broadcast. Otherwise the rows of each hot key are dealt to several salts by
-    ``row_id``, and only the facts of those keys are repeated. The list of hot keys is broadcast,
-    as there are at most four of them per task. ``how`` is "left" or "inner".
+    measure small are broadcast, and others take a ``salted_join``. ``how`` is "left" or "inner".
     """
     facts = materialize(facts)
     if fits_broadcast(facts):
         return rows.join(F.broadcast(facts), key, how)
+    return salted_join(rows, facts, facts.select(key, weight), row_id, how)
 
-    total = facts.agg(F.sum(weight)).first()[0] or 0
+
+def salted_join(
+    rows: DataFrame, facts: DataFrame, sizes: DataFrame, row_id: str, how: str = "left"
+) -> DataFrame:
+    """Join by a shuffle, given ``sizes``: a table of the key and its number of ``rows``.
+
+    The rows of each hot key are dealt to several salts by ``row_id``, and only the facts of those
+    keys are repeated. The list of hot keys is broadcast, as there are at most four per task.
+    """
+    key, size = sizes.columns
+    total = sizes.agg(F.sum(size)).first()[0] or 0
     share = total // (_SHARES_PER_TASK * parallelism(rows.sparkSession)) + 1
-    salts = F.greatest(F.ceil(F.col(weight) / share), F.lit(1))
-    hot = facts.where(F.col(weight) > share).select(key, salts.alias("_salts"))
-    salted_rows = rows.join(F.broadcast(hot), key, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(row_id), F.coalesce("_salts", F.lit(1)))
-    )
-    salted_facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_facts, [key, "_salt"], how).drop("_salt", "_salts")
+    hot = sizes.where(F.col(size) > share).select(key, F.ceil(F.col(size) / share).alias("_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_salts")
+
+    dealt = salted(rows, F.pmod(F.xxhash64(row_id), salts))
+    repeated = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")

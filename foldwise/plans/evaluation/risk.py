@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.operators.joins import attach
+from foldwise.operators.joins import salted_join
 from foldwise.operators.metrics import (
     binary_rates,
     classification_report,
@@ -15,6 +15,7 @@ from foldwise.operators.metrics import (
 from foldwise.operators.ordering import rank_results
 from foldwise.operators.roc import classifier_summary, roc_curve, score_counts
 from foldwise.plans.heart.prepare import CLASSES
+from foldwise.runtime import materialize
 from foldwise.sources.tables import read_table
 
 BY_MODEL = ["model_id"]
@@ -39,10 +40,9 @@ def pair_with_truth(scores: DataFrame, patients: DataFrame) -> DataFrame:
     Redelivered scores are merged before the join, in which a patient who was scored very often is
     spread over several tasks.
     """
-    truth = diagnoses(patients).join(scores.groupBy("patient_id").count(), "patient_id")
-    cases = attach(
-        valid_scores(scores).distinct(), truth, "patient_id", "count", "score_id", "inner"
-    )
+    sizes = materialize(scores.groupBy("patient_id").count())
+    distinct = valid_scores(scores).distinct()
+    cases = salted_join(distinct, diagnoses(patients), sizes, "score_id", "inner")
     return cases.select("score_id", "model_id", "patient_id", "probability", "actual", "predicted")
 
 
