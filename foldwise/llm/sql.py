@@ -21,7 +21,7 @@ WITH RECURSIVE split AS (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents)
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(1, greatest(len(words) - 2, sign(len(words))) + 1),
-        i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingles
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingles
     FROM split
 ),
 postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
@@ -47,7 +47,7 @@ WITH items AS (SELECT item_id::VARCHAR AS item_id, {_PLAIN_WORDS} AS words FROM
 windows AS (
     SELECT item_id, least(len(words), 13) AS length, unnest(list_transform(
         range(1, greatest(len(words) - 12, 1) + 1),
-        i -> array_to_string(words[i:i + 12], ' '))) AS phrase
+        lambda i: array_to_string(words[i:i + 12], ' '))) AS phrase
     FROM items WHERE len(words) > 0
 ),
 split AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
