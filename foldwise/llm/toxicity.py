@@ -32,8 +32,9 @@ from foldwise.runtime import cached, materialize, parallelism
 
 _FOLDS = 5
 
-# A term reaches a tier if the share of toxic documents among its own surely exceeds these.
-_TIER_SHARES = (0.3, 0.5, 0.75)
+# A term reaches a tier if the toxic share of its documents is surely this far from the base rate
+# towards 1.
+_TIER_LIFTS = np.array([0.25, 0.4, 0.6])
 _CONFIDENCE_Z = 2.5
 
 _TRAINING_PARTITIONS = 2
@@ -112,7 +113,7 @@ def fit_toxicity(
         base_rate = sum(n * label for (_, label), n in cells.items()) / max(sum(cells.values()), 1)
         if base_rate in (0, 1):
             return ToxicityModel(base_rate)
-        lexicon = _learn_lexicon(sample, max_terms)
+        lexicon = _learn_lexicon(sample, base_rate + (1 - base_rate) * _TIER_LIFTS, max_terms)
         examples = materialize(
             lexicon.with_features(sample).orderBy("doc_id").limit(max_labelled)
         ).repartition(_TRAINING_PARTITIONS)
@@ -167,7 +168,7 @@ def _distinct_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_segment(terms[numbers].ravel(), offsets * terms.shape[1])
 
 
-def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, tier_shares: np.ndarray, max_terms: int) -> Lexicon:
     """Count the documents and the toxic ones of each term, leaving out each fold in turn."""
     cell, n = F.col("group"), F.col("n")
     counts = count_keys(
@@ -178,13 +179,13 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     surest = (
         counts.groupBy("key")
         .agg(F.array(*shares).alias("shares"))
-        .where(F.array_max("shares") >= _TIER_SHARES[0])
+        .where(F.array_max("shares") >= float(tier_shares[0]))
         .orderBy(F.array_max("shares").desc(), "key")
         .limit(max_terms)
         .toArrow()
     )
     shares = surest["shares"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
-    return Lexicon(surest["key"].to_numpy(), np.digitize(shares, _TIER_SHARES).astype(np.int8))
+    return Lexicon(surest["key"].to_numpy(), np.digitize(shares, tier_shares).astype(np.int8))
 
 
 def _least_share(toxic: Column, total: Column) -> Column:

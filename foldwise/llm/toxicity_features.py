@@ -14,8 +14,9 @@ from foldwise.llm.words import ALPHANUMERIC, Words
 # A lexicon puts each term into a tier from 1 (suspicious) to this one (next to certain).
 TIERS = 3
 
+# The surest tier comes first, because a tree takes the first of several equally good features.
 FEATURES = (
-    *(f"tier_{tier + 1}_{kind}" for tier in range(TIERS) for kind in ("distinct", "density")),
+    *(f"tier_{tier}_{kind}" for tier in range(TIERS, 0, -1) for kind in ("distinct", "density")),
     "second_person_rate",
     "second_person_proximity",
     "capitals_rate",
@@ -90,8 +91,8 @@ class Texts:
         word_tiers = tiers[places.T].max(axis=0)[self.numbers, lexicon_of[owners]]
 
         columns = []
-        for tier in range(TIERS):
-            hits = np.flatnonzero(word_tiers > tier)
+        for tier in range(TIERS, 0, -1):
+            hits = np.flatnonzero(word_tiers >= tier)
             distinct = np.unique(self.numbers[hits] * len(n_words) + owners[hits]) % len(n_words)
             columns.append(np.bincount(distinct, minlength=len(n_words)))
             columns.append(np.bincount(owners[hits], minlength=len(n_words)) / n_words)
