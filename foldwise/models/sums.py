@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from foldwise.functions.arrow import to_matrix
 
 # No process receives more partial sums than this at once, unless a single one is larger.
-FAN_IN_BYTES = 128 * 2**20
+FAN_IN_BYTES = 256 * 2**20
 
 # Few enough rows for the intermediate arrays to stay in the CPU cache.
 _ROWS_AT_ONCE = 512
