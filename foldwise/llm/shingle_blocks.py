@@ -93,13 +93,16 @@ def sieve(texts: DataFrame, sets: DataFrame, width: int, threshold: Fraction) ->
             tokens, owners = map(np.concatenate, zip(*prefixes))
             yield _deal(tokens, owners, buckets)
 
+    def count(bucket: pa.Table) -> pa.Table:
+        return _count_shared(bucket, buckets)
+
     shared = (
         texts.where(F.col("doc_id").isNotNull())
         .mapInArrow(post, "bucket bigint, tokens array<bigint>, owners array<bigint>")
         .groupBy("bucket")
-        .applyInArrow(_count_shared, "doc_id bigint, shared bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("shared").alias("shared"))
+        .applyInArrow(count, "bucket bigint, owners array<bigint>, shared array<bigint>")
+        .groupBy("bucket")
+        .applyInArrow(_add_counts, "doc_id bigint, shared bigint")
     )
     smallest_partner = size - _spare(size, threshold)
     is_enough = F.col("shared") >= F.least(_surplus(smallest_partner, threshold), smallest_partner)
@@ -144,13 +147,20 @@ def _flattened(table: pa.Table, *names: str) -> list[np.ndarray]:
     return [pc.list_flatten(table[name]).to_numpy() for name in names]
 
 
-def _count_shared(bucket: pa.Table) -> pa.Table:
-    """Per document, how many of its postings in the bucket have a token that occurs again."""
+def _count_shared(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many of each owner's postings have a token that occurs again, dealt anew by owner."""
     tokens, owners = _flattened(bucket, "tokens", "owners")
     _, token_numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     is_shared = (counts[token_numbers] > 1) | (tokens == _KNOWN_SHARED)
-    doc_ids, shared = np.unique(owners[is_shared], return_counts=True)
-    return pa.table({"doc_id": doc_ids, "shared": shared})
+    owners, shared = np.unique(owners[is_shared], return_counts=True)
+    addresses = mix(owners.view(np.uint64)) % buckets
+    return pa.table(_addressed("bucket", addresses, owners=owners, shared=shared))
+
+
+def _add_counts(bucket: pa.Table) -> pa.Table:
+    owners, shared = _flattened(bucket, "owners", "shared")
+    numbers, doc_ids = pd.factorize(owners)
+    return pa.table({"doc_id": doc_ids, "shared": np.bincount(numbers, shared).astype(np.int64)})
 
 
 def block_memberships(sets: DataFrame, threshold: Fraction) -> DataFrame:
