@@ -68,7 +68,7 @@ class Page:
         self.texts: list[tuple[Element, str | None]] = []
         self._open = self.elements.copy()
         self._open_tags: Counter[str] = Counter()
-        position = 0
+        self._has_content, position = False, 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
             position = markup.end()
@@ -106,6 +106,11 @@ class Page:
         self.elements.append(Element(tag, parent, is_furniture, max(rank, parent.rank)))
         self._open.append(self.elements[-1])
         self._open_tags[tag] += 1
+        # Whatever holds the main area or the article's title is layout, however it is marked.
+        if not self._has_content and (tag == "h1" and parent.rank == 2 or tag == "main"):
+            self._has_content = True
+            for element in self._open:
+                element.is_furniture = False
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
