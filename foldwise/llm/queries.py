@@ -19,7 +19,6 @@ from foldwise.llm.lm_scoring import score_documents
 from foldwise.llm.packing import pack_pieces
 from foldwise.llm.tokens import token_pieces
 from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
-from foldwise.llm.url_examples import starter_urls
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
 
 TOKENIZER_FILE, END_ID, SEQUENCE_TOKENS = "word_bpe_49k.json", 1, 4096
@@ -113,7 +112,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL, by rule or else by the model of the starter table."""
-    model = fit_url_model(starter_urls(spark))
-    return judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
+def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by a model of the ``labelled`` URLs.
+
+    ``labelled`` has the columns ``url`` and ``verdict``, which is "allow" or "block".
+    """
+    return judge_urls(pages, fit_url_model(labelled), URL_RULES)
