@@ -19,16 +19,28 @@ _BLOCKS = _HEADINGS | set(
     figcaption figure footer form header hgroup hr li main menu nav ol p pre section summary table
     tbody td tfoot th thead tr ul""".split()
 )
-_SIBLINGS = {"li": "li", "dt": "dd", "dd": "dd", "td": "td", "th": "td", "tr": "tr"}
+_IMPLIED_ENDS = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Tags, and words of a class, id or role, by which a page itself marks what is not its content.
-_FURNITURE_TAGS = set("aside button dialog footer form menu nav select svg template".split())
+_FURNITURE_TAGS = set(
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
+)
 _FURNITURE_WORDS = set(
     """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
     notice pagination popup promo related replies share sidebar sponsor sponsored
     subscribe""".split()
 )
+# Labels that tell an element's state or topic, as in "comments-open", and not what it is.
+_STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-", "overflow-", "hidden-")
+_STATE_SUFFIXES = ("-open", "-closed", "-enabled")
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -41,6 +53,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Eight digits already lie beyond Unicode, and ``int`` refuses a number of several thousand.
+_OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
@@ -68,6 +82,7 @@ class Page:
         self.texts: list[tuple[Element, str | None]] = []
         self._open = self.elements.copy()
         self._open_tags: Counter[str] = Counter()
+        self._unlabelled_form: Element | None = None
         self._has_content, position = False, 0
         for markup in _MARKUP.finditer(html):
             self._add_text(html[position : markup.start()])
@@ -82,7 +97,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            text = unescape(text)
+            text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self.texts.append((self._open[-1], text))
             if not text.isspace():
                 self._open[-1].signature.append(text.strip())
@@ -92,11 +107,13 @@ class Page:
             if tag != "br":
                 self._close("p")
             self.texts.append((self._open[-1], None))
-        if tag in _SIBLINGS and _SIBLINGS.get(self._open[-1].tag) == _SIBLINGS[tag]:
+        while self._open[-1].tag in _IMPLIED_ENDS.get(tag, ()):
             self._close_innermost()
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS:
             return
-        parent, words = self._open[-1], _label_words(attributes)
+        # In a listing, classes such as "comment" only colour the code.
+        is_highlight = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
+        parent, words = self._open[-1], set() if is_highlight else _label_words(tag, attributes)
         is_article = tag == "article" or "articlebody" in words
         rank = 2 if is_article else 1 if tag == "main" else 0
         # The classes of a page's outer elements describe its layout, as in "has-sidebar".
@@ -111,6 +128,11 @@ class Page:
             self._has_content = True
             for element in self._open:
                 element.is_furniture = False
+        # So is a form around a menu or an article: some servers put the whole page into one.
+        if tag == "form":
+            self._unlabelled_form = None if is_labelled or "hidden" in words else self._open[-1]
+        elif tag in ("nav", "article") and self._unlabelled_form:
+            self._unlabelled_form.is_furniture = False
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -121,6 +143,8 @@ class Page:
         """Hash an element from its tag, texts and children; attributes vary too much to count."""
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
+        if element is self._unlabelled_form:
+            self._unlabelled_form = None
         if element.tag in _BLOCKS:
             self.texts.append((element.parent, None))
         if element.signature:
@@ -160,14 +184,18 @@ class Page:
         return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
 
 
-def _label_words(attributes: str) -> set[str]:
+def _label_words(tag: str, attributes: str) -> set[str]:
     """The words in an element's class, id, role and itemprop, and "hidden" if it is not shown."""
     words = set()
     for name, value in _ATTRIBUTE.findall(attributes.lower()):
         if name in ("class", "id", "role", "itemprop"):
             for label in value.strip("\"'").split():
-                if not label.startswith(("has-", "no-", "with-", "tag-", "category-", "overflow-")):
-                    words.update(re.findall("[a-z]+", label))
+                own = set(re.findall("[a-z]+", label))
+                is_state = label.startswith(_STATE_PREFIXES) or label.endswith(_STATE_SUFFIXES)
+                # A heading's id tends to be its own wording, as in "related-work".
+                is_anchor = name == "id" and tag in _HEADINGS and not own <= _FURNITURE_WORDS
+                if not (is_state or is_anchor):
+                    words |= own
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             words.add("hidden")
     return words
