@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from foldwise.llm.html_tree import Page
 from foldwise.llm.url_filter import host_of
-from foldwise.llm.words import text_chunks
+from foldwise.llm.words import text_chunks, utf8
 from foldwise.operators.joins import attach
 from foldwise.operators.ordering import first_per_group
 from foldwise.runtime import materialize, spread
@@ -30,6 +30,10 @@ def _by_host(pages: DataFrame) -> DataFrame:
     return spread(pages).select(page_id, "url", host_of(F.col("url")).alias("host"), html)
 
 
+def _parsed(chunk: pa.RecordBatch) -> list[Page]:
+    return [Page(html.decode(errors="replace")) for html in utf8(chunk["text"])]
+
+
 def site_templates(
     pages: DataFrame, min_pages: int = 3, min_share: float = 0.4, article_share: float = 0.8
 ) -> DataFrame:
@@ -43,7 +47,7 @@ def site_templates(
 
     def hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            parsed = [Page(html) for html in chunk["text"].to_pylist()]
+            parsed = _parsed(chunk)
             subtrees = [sorted(page.block_hashes) for page in parsed]
             yield pa.record_batch(
                 {
@@ -89,19 +93,18 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     joined by line feeds. ``templates`` defaults to the ``site_templates`` of these very pages. If
     it measures small the pages are not shuffled; otherwise they are, with hot hosts salted.
 
-    Null or empty HTML gives the empty text. A page without a host has no site, so only its markup
-    counts. Null ids and repeated rows pass through, and no rows give no rows.
+    Null or empty HTML gives the empty text, and bytes that are not UTF-8 become U+FFFD. A page
+    without a host has no site, so only its markup counts. Null ids and repeated rows pass through,
+    other columns are ignored, and no rows give no rows.
     """
     templates = site_templates(pages) if templates is None else templates
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            columns = (
-                chunk[name].to_pylist() for name in ("text", "templates", "article_templates")
-            )
+            columns = (chunk[name].to_pylist() for name in ("templates", "article_templates"))
             texts = [
-                Page(html).main_text(set(anywhere or ()), set(in_articles or ()))
-                for html, anywhere, in_articles in zip(*columns)
+                page.main_text(set(anywhere or ()), set(in_articles or ()))
+                for page, anywhere, in_articles in zip(_parsed(chunk), *columns)
             ]
             yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
 

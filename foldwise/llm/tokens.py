@@ -43,7 +43,7 @@ class _WordIds(dict):
         self._spelling = str.maketrans(dict(zip(letters, spelled)))
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
+        text = word.decode(errors="replace")
         plain = _PLAIN_WORD.fullmatch(text)
         if plain is None:
             ids = _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -69,7 +69,8 @@ def text_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     """
 
     def whole(text: bytes) -> bytes:
-        return _packed(tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        decoded = text.decode(errors="replace")
+        return _packed(tokenizer.encode(decoded, add_special_tokens=False).ids)
 
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
@@ -87,8 +88,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
     ``ids`` as little-endian 32-bit numbers. ``tokenizer_path`` is a JSON file of the ``tokenizers``
     library; only the submitting machine needs it.
 
-    A null or empty text is the single id ``end_id``. Rows are encoded one by one, so null ids and
-    repeated rows pass through, and no rows give no rows.
+    A null or empty text is the single id ``end_id``, and bytes that are not UTF-8 count as U+FFFD.
+    Rows are encoded one by one, so null ids and repeated rows pass through. Other columns are
+    ignored, and no rows give no rows.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.no_truncation()

@@ -51,6 +51,12 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(encoders, text):
     assert unpacked(encode(text.encode())) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_bytes_that_are_not_utf8_count_as_replacement_characters(encoders):
+    # The text is corrupted on purpose for the test.
+    _, encode = encoders
+    assert encode(b"caf\xe9 au \xff lait\xc3") == encode("caf\ufffd au \ufffd lait\ufffd".encode())
+
+
 @pytest.mark.parametrize(
     ("sizes", "before", "n_after"),
     [
