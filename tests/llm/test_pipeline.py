@@ -42,7 +42,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
     assert tuples(packed.where("piece = 0"), "doc_id") == [(number,) for number in clean]
 
 
-@pytest.mark.parametrize("stage", [corpus_pipeline.remove_toxic, corpus_pipeline.pack])
-def test_the_stages_with_side_inputs_take_empty_tables(spark, tmp_path, stage):
-    write_tables(spark, tmp_path, [], [], [])
-    assert stage(spark, documents(spark, []), str(tmp_path)).count() == 0
+def test_every_stage_takes_empty_tables(spark, tmp_path):
+    columns = write_tables(spark, tmp_path, [], [], [])
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).count() == 0
+    outputs = OutputFolder(spark, tmp_path / "out")
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        assert outputs.read(name).columns == columns and outputs.read(name).isEmpty()
