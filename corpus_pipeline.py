@@ -3,6 +3,9 @@
 Toxic documents go first, then exact copies, near copies and documents that leak a benchmark. What
 is left is tokenised and packed. Each stage is a function of ``(spark, docs, sf_dir)``, where
 ``sf_dir`` is the folder that holds the tables ``documents``, ``labels`` and ``benchmark``.
+
+Every stage reads whole texts, however long, and gives no rows for no rows. All but the last return
+the columns that they were given, whatever their names, and look only at ``doc_id`` and ``text``.
 """
 
 from __future__ import annotations
@@ -18,27 +21,46 @@ from foldwise.sources.outputs import OutputFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the labelled ones holds more likely toxic than not."""
+    """Drop the documents that a model of the labelled ones holds more likely toxic than not.
+
+    A null text is scored as an empty one. Rows that share an id, or have none, go or stay together.
+    Without labels nothing is dropped.
+    """
     return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of the texts that are equal apart from white space."""
+    """Keep the smallest id of the texts that are equal apart from white space.
+
+    Null and empty texts are equal. Of a repeated row one stays, and a null id loses to any other.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 in 5-word shingles."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 in 5-word shingles.
+
+    Rows without words or without an id link with nothing and stay. Rows that share an id go or stay
+    together.
+    """
     return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with a twentieth or more of their words in 13-word benchmark windows."""
+    """Drop the documents with a twentieth or more of their words in 13-word benchmark windows.
+
+    Null and empty texts are clean, as is everything if the benchmark is empty. Rows that share an
+    id, or have none, go or stay together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every document in a sequence of at most 4,096 tokens."""
+    """Place every piece of every document in a sequence of at most 4,096 tokens.
+
+    A null or empty text is its end token alone. Null ids and repeated rows are packed like all
+    others, and pieces of equal length are taken in the order of their ids.
+    """
     return sequence_layout(docs)
 
 
