@@ -11,18 +11,29 @@ from foldwise.runtime import fits_broadcast, materialize, parallelism
 _SHARES_PER_TASK = 4
 
 
+class Facts:
+    """A ``table`` with one row per ``key``, stored and measured once for any number of joins.
+
+    Its column ``weight`` says about how many of the joined rows have that key.
+    """
+
+    def __init__(self, table: DataFrame, key: str, weight: str):
+        self.table, self._key, self._weight = materialize(table), key, weight
+        self._is_small = fits_broadcast(self.table)
+
+    def attach(self, rows: DataFrame, row_id: str, how: str = "left") -> DataFrame:
+        """Join ``rows`` to the facts: by a broadcast if they are small, or a ``salted_join``."""
+        if self._is_small:
+            return rows.join(F.broadcast(self.table), self._key, how)
+        sizes = self.table.select(self._key, self._weight)
+        return salted_join(rows, self.table, sizes, row_id, how)
+
+
 def attach(
     rows: DataFrame, facts: DataFrame, key: str, weight: str, row_id: str, how: str = "left"
 ) -> DataFrame:
-    """Join ``rows`` to ``facts``, which has one row per ``key``, without a hot task.
-
-    The column ``weight`` of ``facts`` says about how many of ``rows`` have that key. Facts that
-    measure small are broadcast, and others take a ``salted_join``. ``how`` is "left" or "inner".
-    """
-    facts = materialize(facts)
-    if fits_broadcast(facts):
-        return rows.join(F.broadcast(facts), key, how)
-    return salted_join(rows, facts, facts.select(key, weight), row_id, how)
+    """Join ``rows`` once to a table of ``Facts``, without a hot task; "left" or "inner"."""
+    return Facts(facts, key, weight).attach(rows, row_id, how)
 
 
 def salted_join(
