@@ -5,7 +5,7 @@ import pytest
 
 from foldwise.models.image_classifier import ImageClassifier
 from foldwise.plans.fonts import sheets
-from foldwise.plans.fonts.identification import font_sheet_identification
+from foldwise.plans.fonts.identification import font_sheet_identification, identify_fonts
 from foldwise.plans.fonts.study import font_study
 from foldwise.plans.fonts.tuning import font_tuning_study
 from foldwise.sources.archives import load_archives
@@ -207,3 +207,15 @@ def test_images_get_the_fonts_of_highest_mean_probability(spark, tables, images,
         path for name, own in sources.items() for path in own if (name, path) not in probabilities
     ]
     assert quarantined(folder, "rejected_images") == sorted(unusable)
+
+
+def test_every_trial_learns_the_fonts_and_the_first_identifies_whole_sheets(spark, sample, folder):
+    best = rows_of(sample.run(font_tuning_study, folder).where("is_best"), "trial")
+    chance = 1 / best[0]["n_classes"]
+    assert [row["trial"] for row in best] == [1, 2]
+    assert min(row["test_acc"] for row in best) / 100 >= 5 * chance
+
+    stored = sheets.listed(read_table(spark, str(sample.path), "font_files"))
+    images = stored.selectExpr("'folder' AS source", "path", "content")
+    found = identify_fonts(images, folder.subfolder("trials/1"), folder).where("place = 1")
+    assert found.where("font_path = path").count() / found.count() >= 5 * chance
