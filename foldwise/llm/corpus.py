@@ -25,6 +25,11 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return spread(docs).select(F.col("doc_id").cast("bigint"), text_or_empty(), *more)
 
 
+def valid_texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """Like ``texts_of``, with U+FFFD in place of bytes that are not UTF-8."""
+    return texts_of(docs, *more).withColumn("text", F.make_valid_utf8("text"))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no locale or Unicode version matters."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

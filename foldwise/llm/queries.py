@@ -5,18 +5,21 @@ from __future__ import annotations
 import os
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import fold_of, read_table
 from foldwise.llm.decontamination import find_contamination
 from foldwise.llm.exact_dedup import find_copies, sha256
+from foldwise.llm.hard_negatives import mine_hard_negatives
 from foldwise.llm.html_extraction import extract_main_text
 from foldwise.llm.jaccard_join import similarity_classes
 from foldwise.llm.language_id import fit_language_filters
 from foldwise.llm.licenses import scan_licenses
 from foldwise.llm.lm_scoring import score_documents
 from foldwise.llm.packing import pack_pieces
+from foldwise.llm.secret_scan import BASE_KINDS, LIVE, scan_secrets, spans_to_mask
+from foldwise.llm.source_divergence import audit_sources
 from foldwise.llm.tokens import token_pieces
 from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
@@ -118,3 +121,40 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     ``labelled`` has the columns ``url`` and ``verdict``, which is "allow" or "block".
     """
     return judge_urls(pages, fit_url_model(labelled), URL_RULES)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far every source is from the others of its language, and the 200 terms it overuses."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten hard negatives for each of five positives of every hundredth embedding.
+
+    Every seventh row counts under the next of the ten labels, as noisy labels would have it.
+    """
+    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
+    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
+    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return mine_hard_negatives(embeddings, vec_id % 100 == 0)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, with each document as a repository that its source owns."""
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    def count(kind: str) -> Column:
+        own = F.filter("masked", lambda span: span.kind == kind)
+        return F.size(own).cast("bigint").alias(f"n_{kind}")
+
+    found = scan_secrets(read_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("source"))
+    return found.withColumn("masked", spans_to_mask(F.col("findings"))).select(
+        "doc_id",
+        *(count(kind.name) for kind in BASE_KINDS),
+        sha256(listed(F.filter("masked", lambda span: span.kind != LIVE))).alias("base_sha256"),
+        listed(F.col("masked")).alias("spans"),
+        count(LIVE),
+    )

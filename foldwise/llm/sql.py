@@ -75,3 +75,97 @@ SELECT doc_id, len(words) AS n_words, coalesce(places, 0) AS n_hit,
     n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM split LEFT JOIN found USING (doc_id)
 """
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all({_LOWER.format("text")}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+),
+uses AS (SELECT doc_id, lang, source, unnest(terms) AS term FROM docs),
+kept AS (
+    SELECT lang, term, count(*) AS lang_n FROM uses GROUP BY ALL HAVING count(DISTINCT doc_id) >= 3
+),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+cells AS (
+    SELECT lang, source, term, lang_n::HUGEINT AS lang_n, coalesce(n, 0)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+        USING (lang, source, term)
+),
+rates AS (
+    SELECT *, 1 + 1000000000 * (n + 1) // sum(n + 1) OVER own AS p,
+        1 + 1000000000 * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM cells WINDOW own AS (PARTITION BY lang, source)
+),
+sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM rates a JOIN rates b USING (lang, term) GROUP BY ALL
+),
+pairs AS (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang)),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::BIGINT AS value
+    FROM pairs LEFT JOIN sums USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM rates WHERE n > 0 AND p > q
+)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 200
+"""
+
+HARD_NEGATIVES = """
+WITH usable AS (
+    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
+        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        list_inner_product(a.vector, b.vector)::BIGINT AS score
+    FROM usable a JOIN usable b ON a.vec_id % 100 = 0 AND a.vec_id <> b.vec_id
+),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT
+        AS rank,
+    vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scores USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 30 * positive_score AND 90 * positive_score
+QUALIFY rank <= 10
+"""
+
+# The counts and the digest of the spans that patterns alone find.
+BASE_SECRET_SPANS = """
+WITH kinds(place, kind, pattern, secret_group, least) AS (
+    VALUES
+        (1, 'assign', '([Pp][Aa][Ss][Ss][Ww](?:[Oo][Rr])?[Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]'
+            || '|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])'
+            || '["'']? *[:=] *["'']?([A-Za-z0-9+/_.=-]+)', 2, 6),
+        (2, 'access', 'AKIA[A-Z0-9]+', 0, 20),
+        (3, 'hex', '[0-9a-f]+', 0, 24)
+),
+split AS (
+    SELECT *, regexp_extract_all(text, pattern) AS matches FROM documents, kinds
+),
+pieces AS (
+    SELECT doc_id, place, kind, least, unnest(range(len(matches))) AS number,
+        length(unnest(string_split_regex(text, pattern)) || unnest(matches)) AS stride,
+        length(unnest(regexp_extract_all(text, pattern, secret_group))) AS size
+    FROM split
+),
+spans AS (
+    SELECT doc_id, place, kind, sum(stride) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop,
+        stop - size AS start
+    FROM pieces QUALIFY size >= least
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,
+    count(*) FILTER (kind = 'access') AS n_access, count(*) FILTER (kind = 'hex') AS n_hex,
+    sha256(coalesce(string_agg(kind || ':' || start || ':' || stop, ',' ORDER BY start, place), ''))
+        AS base_sha256
+FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
+"""

@@ -19,6 +19,7 @@ CHUNK_BYTES = 2**18
 # Tables for ``bytes.translate`` that give 1 for the bytes inside a word.
 NOT_SPACE = bytes(chr(byte) not in string.whitespace for byte in range(256))
 ALPHANUMERIC = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+ALPHABETIC = bytes(byte > 127 or chr(byte).isalpha() for byte in range(256))
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -120,6 +121,11 @@ class Words:
         """The first eight bytes of each word as a number, the first byte being the lowest."""
         return self._load(self.starts, self.ends)
 
+    def packed(self, chosen: np.ndarray, width: int) -> np.ndarray:
+        """A row of ``width`` numbers for each ``chosen`` word: its bytes, filled up with zeros."""
+        ends = self.ends[chosen, None]
+        return self._load(np.minimum(self.starts[chosen, None] + 8 * np.arange(width), ends), ends)
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
         lengths = self.ends - self.starts

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from foldwise.sources.tables import from_records
 
@@ -22,7 +23,7 @@ def sample_rows(table, scale="sf0.01"):
 
 def sample_sql(query):
     with duckdb.connect() as database:
-        for name in ("documents", "benchmark"):
+        for name in ("documents", "benchmark", "embeddings"):
             database.read_parquet(f"{sample_dir()}/{name}.parquet").create_view(name)
         return database.sql(query).to_arrow_table().to_pylist()
 
@@ -40,6 +41,11 @@ def documents(spark, texts, *clashing, partitions=3):
     return table.selectExpr("*", *(f"'junk' AS `{name}`" for name in clashing)).coalesce(partitions)
 
 
+def with_bad_bytes(docs):
+    """The documents corrupted on purpose: each '¤' becomes the byte 0xFF, which UTF-8 never has."""
+    return docs.withColumn("text", F.replace("text", F.lit("¤"), F.lit(b"\xff").cast("string")))
+
+
 def tuples(df, *columns):
     """The named columns as sorted tuples, with nulls last."""
     rows = map(tuple, df.select(*columns).collect())

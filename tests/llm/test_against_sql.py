@@ -10,9 +10,16 @@ STATEMENTS = {
     queries.exact_copies: sql.EXACT_COPIES,
     queries.similar_documents: sql.SIMILAR_DOCUMENTS,
     queries.benchmark_overlap: sql.BENCHMARK_OVERLAP,
+    queries.source_divergence: sql.SOURCE_DIVERGENCE,
+    queries.hard_negatives: sql.HARD_NEGATIVES,
 }
 
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_equals_its_sql(spark, query):
     assert_same_rows(query(spark, sample_dir()), sample_sql(STATEMENTS[query]))
+
+
+def test_the_secrets_that_patterns_find_equal_their_sql(spark):
+    found = queries.secret_spans(spark, sample_dir()).drop("spans", "n_live")
+    assert_same_rows(found, sample_sql(sql.BASE_SECRET_SPANS))
