@@ -55,4 +55,4 @@ def salted_join(
 
     dealt = salted(rows, F.pmod(F.xxhash64(row_id), salts))
     repeated = salted(facts, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt")

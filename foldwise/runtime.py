@@ -92,8 +92,11 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Hint a broadcast join if ``df`` measures small enough; else let the join shuffle."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+    """Hint a broadcast join if ``df`` measures small enough, and else a shuffle.
+
+    Without the second hint, Spark would broadcast whatever its own estimate makes look small.
+    """
+    return df.hint("broadcast" if fits_broadcast(df) else "merge")
 
 
 def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
