@@ -59,10 +59,15 @@ class OutputFolder:
     def for_job(cls, spark: SparkSession, job: str, path: str | None = None) -> OutputFolder:
         """The folder at ``path``, or else a new one for this run in the cluster's shared folder."""
         if path is None:
-            path = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+            path = cls.scratch(spark, job).path
             log.warning("%s was given no output_dir and writes to %s", job, path)
         return cls(spark, path)
 
+    @classmethod
+    def scratch(cls, spark: SparkSession, purpose: str) -> OutputFolder:
+        """A new folder in the cluster's shared folder."""
+        return cls(spark, f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}")
+
     def subfolder(self, name: str) -> OutputFolder:
         """A folder of its own inside this one, as for one of several trials."""
         return OutputFolder(self.spark, f"{self.path}/{name}")
@@ -150,8 +155,12 @@ class OutputFolder:
 
     def drop_own_superseded(self, name: str) -> None:
         """Remove the replaced versions of an output that this very object wrote."""
-        latest, written = self._latest(name), self._written.get(name, [])
-        for path in [path for path in written if path != latest]:
+        self.drop_own(name, but=self._latest(name))
+
+    def drop_own(self, name: str, but: str | None = None) -> None:
+        """Remove the versions of an output that this very object wrote."""
+        written = self._written.get(name, [])
+        for path in [path for path in written if path != but]:
             self._files.delete(self._to_path(path), True)
             written.remove(path)
 

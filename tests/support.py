@@ -1,6 +1,7 @@
 """Running jobs on a folder of tables, and comparing their rows."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -100,3 +101,16 @@ def settings(spark, changes):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def jobs_of(spark):
+    """A list that holds, after the block, the ids of the Spark jobs that the block has started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
