@@ -72,3 +72,37 @@ INTAKE_FEATURES = f"""
                {_CODE_TEXTS}
         FROM patient_intake WHERE isfinite(oldpeak + age + rest_bp + chol + max_hr))
     SELECT id AS request_id, feature, value FROM ({_FEATURES})"""
+
+# The test patients count as a sixth fold, whose model has seen all training patients.
+NAIVE_BAYES_SEARCH = f"""
+    WITH cells AS MATERIALIZED (
+        SELECT patient_id, feature, value, split.label, coalesce(fold, 5) AS fold
+        FROM ({PATIENTS_FEATURES}) JOIN ({PATIENTS_SPLIT}) split USING (patient_id)
+        LEFT JOIN ({PATIENTS_FOLDS}) USING (patient_id)),
+    candidates AS (SELECT n::INT AS candidate_no, 10 ** (n - 4) AS smoothing FROM range(1, 8) t(n)),
+    models AS (
+        SELECT held_out AS fold, feature, 2 * label - 1 AS side, count(*) AS n, avg(value) AS mean,
+               var_pop(value) AS variance
+        FROM cells JOIN range(6) t(held_out) ON fold NOT IN (held_out, 5) GROUP BY ALL),
+    scores AS (
+        SELECT candidate_no, fold, patient_id, label,
+               round(2 * avg(side * ln(n)) - sum(side * (ln(variance + smoothing)
+                     + (value - mean) ** 2 / (variance + smoothing))) / 2, 9) AS log_odds
+        FROM cells JOIN models USING (fold, feature), candidates GROUP BY ALL),
+    ranks AS (
+        SELECT *, (rank() OVER rising + count(*) OVER rising) / 2 AS midrank FROM scores
+        WINDOW rising AS (PARTITION BY candidate_no, fold ORDER BY log_odds)),
+    areas AS (
+        SELECT candidate_no, fold, (sum(label * midrank) - sum(label) * (sum(label) + 1) / 2)
+               / nullif(sum(label) * sum(1 - label), 0) AS auc
+        FROM ranks GROUP BY ALL),
+    means AS (
+        SELECT candidate_no, smoothing, max(auc) FILTER (fold = 5) AS own_test_auc,
+               if(count(auc) FILTER (fold < 5) = 5, avg(auc) FILTER (fold < 5), NULL) AS cv_auc
+        FROM candidates LEFT JOIN areas USING (candidate_no) GROUP BY ALL)
+    SELECT candidate_no, smoothing, cv_auc, is_best, if(is_best, own_test_auc, NULL) AS test_auc
+    FROM (
+        SELECT *, candidate_no IS NOT DISTINCT FROM (
+            SELECT min(candidate_no) FROM means
+            WHERE cv_auc >= (SELECT max(cv_auc) FROM means) - 1e-9) AS is_best
+        FROM means)"""
