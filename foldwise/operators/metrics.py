@@ -110,6 +110,28 @@ def classification_report(df: DataFrame, classes: Sequence, by: Sequence[str] =
     )
 
 
+def accuracy(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number of rows and the share of them that are predicted right."""
+    is_right = F.col("actual").eqNullSafe(F.col("predicted")).cast("double")
+    return df.groupBy(*by).agg(F.count("*").alias("n_rows"), F.avg(is_right).alias("accuracy"))
+
+
+def class_report(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Precision, recall, f1 and support of each ``class`` that is true or predicted in any row.
+
+    Unlike ``classification_report`` it takes any number of classes. Undefined rates are 0.
+    """
+    is_right = F.col("actual").eqNullSafe(F.col("predicted")).alias("is_right")
+    roles = F.posexplode(F.array("actual", "predicted")).alias("role", "class")
+    is_actual = F.col("role") == 0
+    hits, support = F.count_if(is_actual & F.col("is_right")), F.count_if(is_actual)
+    precision, recall = (F.try_divide(hits, own) for own in (F.count_if(~is_actual), support))
+    rates = {"precision": precision, "recall": recall, "f1": _harmonic_mean(precision, recall)}
+    figures = [F.zeroifnull(own).alias(name) for name, own in rates.items()]
+    mentions = df.select(*by, is_right, roles).where(F.col("class").isNotNull())
+    return mentions.groupBy(*by, "class").agg(*figures, support.alias("support"))
+
+
 def labelled_vectors(df: DataFrame, vector: str) -> DataFrame:
     """The rows whose ``vector`` is finite throughout and has a position for their ``label``."""
     return df.where(is_position(F.col("label"), F.col(vector)) & is_finite_vector(F.col(vector)))

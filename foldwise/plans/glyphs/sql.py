@@ -37,3 +37,25 @@ CROP_SPLIT_COUNTS = f"""
                        count(*) FILTER (split = 'test')]) AS n_crops,
                count(*) AS font_total
         FROM ({CROP_SPLIT}) GROUP BY font_id)"""
+
+# The baseline study's rows for the vote of the 17 nearest training crops.
+NEIGHBOUR_BASELINE = f"""
+    WITH crops AS MATERIALIZED (
+        SELECT crop_id, font_id, split,
+               [list_sum([('0x' || byte)::INT FOR byte IN regexp_extract_all(line, '..')])::INT
+                FOR line IN regexp_extract_all(hex(pixels), '.{{64}}')] AS sums
+        FROM ({CROP_SPLIT}) JOIN glyph_crops USING (crop_id, font_id)),
+    voters AS (
+        SELECT a.crop_id, a.font_id, b.font_id AS vote
+        FROM crops a JOIN crops b ON a.split = 'test' AND b.split = 'train'
+        QUALIFY 17 >= row_number() OVER (
+            PARTITION BY a.crop_id
+            ORDER BY list_sum([abs(own[1] - own[2]) FOR own IN list_zip(a.sums, b.sums)]),
+                     b.crop_id)),
+    shares AS (
+        SELECT crop_id, font_id, vote, count(*) / sum(count(*)) OVER (PARTITION BY crop_id) AS share
+        FROM voters GROUP BY crop_id, font_id, vote)
+    SELECT 'KNN' AS model, crop_id, font_id,
+           first(vote ORDER BY share DESC, vote) AS predicted_font_id, max(share) AS confidence,
+           coalesce(max(share) FILTER (vote = font_id), 0) AS p_true
+    FROM shares GROUP BY crop_id, font_id"""
