@@ -1,4 +1,4 @@
-"""The command line: one subcommand per job, and ``import`` for folders of raw files."""
+"""The command line: one subcommand per job, ``import`` for raw files and ``scan`` for huge ones."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldwise import plans, streaming
 from foldwise.plans.credit import prepare as credit
-from foldwise.plans.fonts.sheets import SHEET_FOLDER
+from foldwise.plans.fonts.sheets import SHEET_FOLDER, unpack_collection
 from foldwise.plans.heart import prepare as heart
 from foldwise.sources import folders
 from foldwise.sources.outputs import OutputFolder
@@ -39,6 +39,14 @@ _IMPORTS = {
     ),
     "font-archives": ("font_archives", folders.font_archives_in),
     "font-sheets": ("font_files", folders.font_files_in, SHEET_FOLDER),
+    "font-collection": ("font_files", folders.font_files_of),
+}
+
+# Per kind of single large file, the function that loads it into an output folder.
+_SCANS = {
+    "heart-csv": heart.load_patient_file,
+    "credit-csv": credit.load_account_file,
+    "font-collection": unpack_collection,
 }
 
 
@@ -68,10 +76,16 @@ def _parser() -> argparse.ArgumentParser:
 
     importer = commands.add_parser("import", help="Add a folder of raw files to an input table.")
     importer.add_argument("kind", choices=_IMPORTS)
-    importer.add_argument("source", help="the folder of raw files")
+    importer.add_argument("source", help="the folder of raw files, or a collection's ZIP file")
     importer.add_argument("data_dir", help="the folder of input tables")
     importer.set_defaults(command=_import_files)
 
+    scanner = commands.add_parser("scan", help="Load and verify one CSV or ZIP file of any size.")
+    scanner.add_argument("kind", choices=_SCANS)
+    scanner.add_argument("file", help="the file, on storage that all executors share")
+    scanner.add_argument("output_dir", help="the folder for its rows, its rejects and the report")
+    scanner.set_defaults(command=_scan_file)
+
     for name, job in find_jobs().items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         runner = commands.add_parser(name, help=summary, description=job.__doc__)
@@ -94,6 +108,11 @@ def _import_files(spark: SparkSession, kind: str, source: str, data_dir: str) ->
     folders.append_new_rows(read(spark, source, *arguments), f"{data_dir}/{table}.parquet")
 
 
+def _scan_file(spark: SparkSession, kind: str, file: str, output_dir: str) -> None:
+    folder = OutputFolder(spark, output_dir)
+    folder.write("results/scan", _SCANS[kind](file, folder)).show()
+
+
 def _run_job(spark: SparkSession, job: Callable, data_dir: str, output_dir: str, **options) -> None:
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir

@@ -22,6 +22,7 @@ from foldwise.operators.encoding import (
 from foldwise.operators.splits import TEST, TRAIN, holdout_split, kfold
 from foldwise.runtime import spread
 from foldwise.sources.csv import load_csv
+from foldwise.sources.large_csv import load_large_csv
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS, read_table
 
@@ -56,15 +57,24 @@ def load_accounts(exports: DataFrame, folder: OutputFolder) -> DataFrame:
     return load_csv(files, SCHEMAS[table], CSV_HEADERS, "account_id", folder, table)
 
 
-def _complete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_missing(read_table(spark, data_dir, "credit_accounts"))
+def load_account_file(location: str, folder: OutputFolder) -> DataFrame:
+    """Parse and validate one credit CSV file of any size, accounting for each line by number."""
+    table = "credit_accounts"
+    return load_large_csv(location, SCHEMAS[table], CSV_HEADERS, "account_id", folder, table)
 
 
-def _with_split(complete: DataFrame) -> DataFrame:
+def complete_accounts(spark: SparkSession, tables: str) -> DataFrame:
+    """The accounts in a folder of ``tables`` that lack no value."""
+    return drop_missing(read_table(spark, tables, "credit_accounts"))
+
+
+def with_split(complete: DataFrame) -> DataFrame:
+    """Add the ``split`` that all credit jobs share."""
     return holdout_split(complete, shuffle_key(SEED, "split", "account_id"), TEST_SHARE)
 
 
-def _with_folds(complete: DataFrame) -> DataFrame:
+def with_folds(complete: DataFrame) -> DataFrame:
+    """Add the ``fold`` that all credit jobs share."""
     return kfold(complete, shuffle_key(SEED, "fold", "account_id"), FOLDS)
 
 
@@ -107,11 +117,11 @@ class Portfolio:
 
     @property
     def folded(self) -> DataFrame:
-        return self._with_terms(_with_folds(self.complete))
+        return self._with_terms(with_folds(self.complete))
 
     @cached_property
     def split(self) -> DataFrame:
-        return self._with_terms(_with_split(self.complete))
+        return self._with_terms(with_split(self.complete))
 
     @property
     def train(self) -> DataFrame:
@@ -135,12 +145,12 @@ def credit_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def credit_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly 30% of the complete accounts."""
-    return _with_split(_complete_accounts(spark, data_dir).select("account_id"))
+    return with_split(complete_accounts(spark, data_dir).select("account_id"))
 
 
 def credit_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all complete accounts into five folds of equal size."""
-    return _with_folds(_complete_accounts(spark, data_dir).select("account_id"))
+    return with_folds(complete_accounts(spark, data_dir).select("account_id"))
 
 
 def credit_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -29,6 +29,7 @@ from foldwise.operators.encoding import (
 from foldwise.operators.splits import TEST, TRAIN, holdout_split, kfold
 from foldwise.runtime import materialize
 from foldwise.sources.csv import load_csv
+from foldwise.sources.large_csv import load_large_csv
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import SCHEMAS, read_table
 
@@ -71,6 +72,12 @@ def load_patients(exports: DataFrame, folder: OutputFolder) -> DataFrame:
     return load_csv(files, SCHEMAS["patients"], CSV_HEADERS, "patient_id", folder, "patients")
 
 
+def load_patient_file(location: str, folder: OutputFolder) -> DataFrame:
+    """Parse and validate one patient CSV file of any size, accounting for each line by number."""
+    table = "patients"
+    return load_large_csv(location, SCHEMAS[table], CSV_HEADERS, "patient_id", folder, table)
+
+
 def _coerced(patients: DataFrame) -> DataFrame:
     return as_category(patients, CODES).withColumn("label", encode_label(F.col("ahd"), CLASSES))
 

@@ -1,7 +1,8 @@
 """Input tables read straight from folders of raw files.
 
 The binary file source lists the folder first and reads a file only if its content is used, so
-counting or sampling paths opens nothing. It holds each file in one value, of at most 2 GB.
+counting or sampling paths opens nothing. It holds each file in one value, of at most 2 GB; for
+larger ones there are ``foldwise.sources.large_archives`` and ``foldwise.sources.large_csv``.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from foldwise.functions.paths import file_name
-from foldwise.operators.cleaning import align_columns, coerce_numeric
+from foldwise.operators.cleaning import REASON, align_columns, coerce_numeric
 from foldwise.operators.ordering import latest_per_key
+from foldwise.sources.large_archives import scan_archive
 from foldwise.sources.outputs import LARGE_ROWS
+from foldwise.sources.tables import literal_path
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -80,6 +83,16 @@ def font_files_in(spark: SparkSession, folder: str, listed_as: str) -> DataFrame
     )
 
 
+def font_files_of(spark: SparkSession, archive: str) -> DataFrame:
+    """One ZIP file of any size in the shape of the ``font_files`` table; damage is an error."""
+    listing = spark.read.format("binaryFile").load(literal_path(archive))
+    modified_at = listing.select(F.max("modificationTime").cast("timestamp_ntz")).scalar()
+    damage = F.raise_error(F.concat_ws(": ", "path", REASON))
+    content = F.when(F.col(REASON).isNull(), F.col("content")).otherwise(damage)
+    members = scan_archive(spark, archive)
+    return members.select("path", modified_at.alias("modified_at"), content.alias("content"))
+
+
 def append_new_rows(rows: DataFrame, path: str) -> None:
     """Append to a Parquet table the ``rows`` whose first column it does not hold yet."""
     key, options = rows.columns[0], LARGE_ROWS if "content" in rows.columns else {}

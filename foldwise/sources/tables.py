@@ -85,8 +85,12 @@ def stream_table(
     # By default the source skips files that are a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     # The source takes a plain path only if it is a folder, while a glob may also match one file.
-    literal_dir = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{literal_path(data_dir)}/{{{name}.parquet}}")
+
+
+def literal_path(path: str) -> str:
+    """``path`` such that Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))
 
 
 def from_records(
