@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
-from foldwise.functions.arrow import to_matrix
+from foldwise.functions.arrow import from_matrix, to_matrix
 
 # No process receives more partial sums than this at once, unless a single one is larger.
 FAN_IN_BYTES = 256 * 2**20
@@ -18,6 +18,12 @@ FAN_IN_BYTES = 256 * 2**20
 # Few enough rows for the intermediate arrays to stay in the CPU cache.
 _ROWS_AT_ONCE = 512
 
+# Sparse sums are merged once this many more are waiting than the last merge left.
+_PENDING_SUMS = 2**22
+
+# Distinct integer keys and an integer for each.
+SparseSum = tuple[np.ndarray, np.ndarray]
+
 
 def sum_over_partitions(
     df: DataFrame,
@@ -61,6 +67,52 @@ def sum_over_partitions(
     return np.concatenate([np.frombuffer(own, dtype) for own in in_order]).reshape(shape)
 
 
+def sparse_sum_over_partitions(
+    df: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterator[SparseSum]]
+) -> SparseSum:
+    """Like ``sum_over_partitions`` for counts of which most are zero; gives ascending keys.
+
+    Every partition sends its sums once, cut into slices by key, and a task adds up each slice.
+    """
+    slices = math.isqrt(df.rdd.getNumPartitions()) + 1
+
+    def row(number: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        lists = {"keys": from_matrix(keys[None]), "sums": from_matrix(sums[None])}
+        return pa.record_batch({"slice": pa.array([number], pa.int32())} | lists)
+
+    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[SparseSum]:
+        for batch in batches:
+            for keys, sums in zip(batch["keys"], batch["sums"]):
+                yield keys.values.to_numpy(), sums.values.to_numpy()
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, sums = _merged(summands(batches))
+        slice_of = keys % slices
+        yield from (row(n, keys[slice_of == n], sums[slice_of == n]) for n in range(slices))
+
+    def add_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield row(0, *_merged(parts(batches)))
+
+    schema = "slice int, keys array<bigint>, sums array<bigint>"
+    by_slice = df.mapInArrow(sum_partition, schema).repartitionById(slices, "slice")
+    return _merged(parts(by_slice.mapInArrow(add_slice, schema).toArrow().to_batches()))
+
+
+def _merged(parts: Iterable[SparseSum]) -> SparseSum:
+    def merge(waiting: list[SparseSum]) -> SparseSum:
+        keys, sums = map(np.concatenate, zip(*waiting))
+        order = np.argsort(keys, kind="stable")
+        starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+        return keys[order[starts]], np.add.reduceat(sums[order], starts)
+
+    waiting, excess = [(np.zeros(0, np.int64),) * 2], 0
+    for part in parts:
+        waiting.append(part)
+        if (excess := excess + len(part[0])) > _PENDING_SUMS + len(waiting[0][0]):
+            waiting, excess = [merge(waiting)], 0
+    return merge(waiting)
+
+
 def sum_over_batches(
     df: DataFrame, summand: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:

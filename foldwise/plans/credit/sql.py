@@ -78,3 +78,30 @@ PENALTY_GRIDS = f"""
            unnest([centred * 10 ** (-3 * step / 99), plain * 10 ** (-3 * step / 99),
                    10 ** (8 - 10 * step / 99) / deviation]) AS penalty
     FROM steps"""
+
+SCORECARD_TERMS = f"""
+    WITH accounts AS (SELECT * FROM ({_COMPLETE}) JOIN ({CREDIT_SPLIT}) USING (account_id)),
+    cells AS (
+        SELECT account_id, split, unnest(range(10)) AS column_no, unnest(
+            [{{'number': x, 'text': ''}} FOR x IN [floor(income), floor(credit_limit / 100),
+                                                 floor(rating / 10), cards, age, education]]
+            || [{{'number': 0, 'text': x}} FOR x IN [gender, student, married, ethnicity]]) AS level
+        FROM accounts),
+    indicators AS (
+        SELECT *, row_number() OVER (ORDER BY column_no, level) AS i
+        FROM (SELECT DISTINCT column_no, level FROM cells WHERE split = 'train')
+        QUALIFY level > min(level) OVER (PARTITION BY column_no)),
+    ones AS (SELECT account_id, split, i FROM cells JOIN indicators USING (column_no, level)),
+    products AS (
+        SELECT account_id, split, 0 AS i, i AS j FROM ones
+        UNION ALL
+        SELECT account_id, a.split, a.i, b.i FROM ones a JOIN ones b USING (account_id)
+        WHERE a.i < b.i),
+    terms AS (
+        SELECT i, j, (row_number() OVER (ORDER BY i, j) - 1)::INT AS position
+        FROM products WHERE split = 'train' GROUP BY i, j)
+    SELECT account_id, split, (SELECT count(*) FROM terms)::INT AS n_terms,
+           coalesce(positions, []) AS positions
+    FROM accounts LEFT JOIN (
+        SELECT account_id, list(position ORDER BY position) AS positions
+        FROM products JOIN terms USING (i, j) GROUP BY account_id) USING (account_id)"""

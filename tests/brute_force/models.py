@@ -128,3 +128,13 @@ def greedy_tree_error(x, y, depth):
     row, term = np.unravel_index(gains.argmax(), gains.shape)
     left = x[:, term] <= values[row, term]
     return sum(greedy_tree_error(x[side], y[side], depth - 1) for side in (left, ~left))
+
+
+def sparse_lasso_slack(positions, targets, intercept, weights, penalty):
+    """The mean residual, and the worst term's distance from optimality in units of the penalty."""
+    residuals = np.array([y - intercept - weights[own].sum() for own, y in zip(positions, targets)])
+    covariances = np.zeros(len(weights))
+    for own, residual in zip(positions, residuals - residuals.mean()):
+        covariances[own] += residual / len(residuals)
+    slack = np.abs(covariances / penalty - np.sign(weights)) - (weights == 0)
+    return residuals.mean(), slack.max()

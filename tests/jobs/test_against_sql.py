@@ -2,7 +2,7 @@
 
 import pytest
 
-from foldwise.plans.credit import lasso
+from foldwise.plans.credit import lasso, scorecard
 from foldwise.plans.credit import prepare as credit
 from foldwise.plans.credit import sql as credit_sql
 from foldwise.plans.evaluation import risk, scores, training_runs
@@ -36,6 +36,7 @@ STATEMENTS = {
     credit.credit_interactions: credit_sql.CREDIT_INTERACTIONS,
     credit.applicant_features: credit_sql.APPLICANT_FEATURES,
     lasso.credit_lambda_grids: credit_sql.PENALTY_GRIDS,
+    scorecard.credit_scorecard_terms: credit_sql.SCORECARD_TERMS,
     risk.risk_truth_pairs: evaluation_sql.RISK_TRUTH_PAIRS,
     risk.risk_confusion_matrix: evaluation_sql.RISK_CONFUSION_MATRIX,
     risk.risk_binary_rates: evaluation_sql.RISK_BINARY_RATES,
