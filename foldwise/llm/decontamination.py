@@ -1,18 +1,22 @@
 """Benchmark decontamination by word windows, in DataFrame operations only.
 
-The benchmark's normalised windows form a hash set, which is broadcast if it measures small and is
-joined by a shuffle otherwise. Every position of every document is probed, and a hit counts only if
-the words themselves are equal. Only the hits and one row per document are shuffled.
+The hashes of the benchmark's normalised windows are broadcast as a set of bounded size, a blocked
+Bloom filter. Every position of every document is probed in the scan, which drops the misses. The
+few that remain are verified on their words. So a benchmark of any size takes the same way, and only
+these candidates and one row per document are shuffled.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldwise.functions.vectors import bind
 from foldwise.llm.corpus import ascii_lower, text_or_empty, texts_of, without_ids
+from foldwise.operators.joins import attach
 from foldwise.runtime import broadcast_if_small, materialize
 
 # Words are separated by all ASCII characters other than letters and digits.
@@ -21,9 +25,13 @@ _WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 _WORD_WITH_TRAIL = f"[^{_SEPARATORS}]+[{_SEPARATORS}]*"
 
 # First words are hashed to this many slots, which bounds the table of window lengths.
-_FIRST_WORD_SLOTS = 2**18
+_FIRST_WORD_SLOTS = 2**15
 
-_SPANS = "array<struct<start: int, end: int>>"
+# The hash set has at most 2^17 rows of 16 integers, or 17 MB of bits. About one position in 200
+# passes it by mistake for a benchmark of 50 MB, and none to speak of for one of 5 MB.
+_ROW_BITS, _CELL_BITS, _MARKS_PER_WINDOW = 17, 4, 6
+
+_DOCUMENT = ["doc_id", "text_key", "n_words"]
 
 
 def _words() -> Column:
@@ -58,22 +66,23 @@ def find_contamination(
     ``spans`` as half-open ranges of word numbers, ``contaminated`` (some words are hit, and at
     least ``min_share`` of them) and ``text_key``, a hash that tells apart texts under one id.
 
-    Null and empty texts have no words. Repeated rows give one row, and a null id is reported as
-    such. Repeated items count once; an item without an id hits words but is not listed. An empty
+    Null and empty texts have no words, and the time for a long one grows in proportion to its
+    length and hits. Repeated rows give one row, a null id is reported as such, and no rows give no
+    rows. Repeated items count once; an item without an id hits words but is not listed. An empty
     benchmark hits nothing.
     """
     windows = materialize(benchmark_windows(benchmark, width))
-    hash_set = broadcast_if_small(windows.withColumn("window_hash", F.xxhash64("window")))
-    probes = _probes(docs, windows).join(
-        hash_set, F.xxhash64("probe") == F.col("window_hash"), "left"
-    )
-    is_hit = F.col("window").isNotNull() & (F.col("probe") == F.col("window"))
-    span = F.struct("start", (F.col("start") + F.size("window")).alias("end"))
-    # A document's first position stands in for it if nothing is hit.
-    hits = probes.where(is_hit | (F.coalesce("start", F.lit(0)) == 0))
-    found = hits.groupBy("doc_id", "text_key", "n_words").agg(
-        _merged(F.sort_array(F.collect_set(F.when(is_hit, span)))).alias("spans"),
-        F.flatten(F.collect_set(F.when(is_hit, F.col("item_ids")))).alias("item_ids"),
+    scanned = materialize(_scan(docs, windows))
+    candidates = scanned.where(F.col("phrase").isNotNull())
+    phrases = windows.select(F.array_join("window", " ").alias("phrase"), "item_ids")
+    verified = candidates.groupBy("phrase").count().join(phrases.hint("merge"), "phrase")
+    hits = attach(candidates, verified, "phrase", "count", "doc_id", "inner")
+    spans = hits.select(*_DOCUMENT, F.struct("start", "end").alias("span"), "item_ids")
+    everyone = scanned.where(F.col("start") == 0).select(*_DOCUMENT)
+    listed = spans.unionByName(everyone, allowMissingColumns=True)
+    found = listed.groupBy(*_DOCUMENT).agg(
+        _merged(F.collect_set("span")).alias("spans"),
+        F.flatten(F.collect_set("item_ids")).alias("item_ids"),
     )
     hit_words = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
     n_hit = F.col("n_hit")
@@ -89,35 +98,77 @@ def find_contamination(
     )
 
 
-def _probes(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """The words from each position on, once per length of a window that may start with its word."""
+def _with_marks(df: DataFrame, window: Column) -> DataFrame:
+    """Add a window's bits as ``marks``, and their ``row`` and ``cell`` in the hash set."""
+
+    def bits(first: int, count: int) -> Column:
+        return F.shiftright("hash", first).bitwiseAND(2**count - 1).cast("int")
+
+    places = (bits(_ROW_BITS + _CELL_BITS + 6 * number, 6) for number in range(_MARKS_PER_WINDOW))
+    marks = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return df.withColumn("hash", F.xxhash64(window)).withColumns(
+        {
+            "row": bits(0, _ROW_BITS),
+            "cell": bits(_ROW_BITS, _CELL_BITS),
+            "marks": reduce(lambda some, one: some.bitwiseOR(one), marks),
+        }
+    )
+
+
+def _scan(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each ``phrase`` that the hash set lets pass, with its span, and each text's first position.
+
+    A position is probed once per length of the windows that may start with its word.
+    """
     lengths = windows.select(
         _slot(F.col("window")[0]).alias("slot"), F.size("window").alias("length")
     ).distinct()
+    cell, marks, start = F.col("cell"), F.col("marks"), F.zeroifnull("start")
+    cells = (F.bit_or(F.when(cell == number, marks)) for number in range(2**_CELL_BITS))
+    by_row = _with_marks(windows, F.col("window")).groupBy("row")
+    hash_set = by_row.agg(F.array(*cells).alias("cells"))
+
     split = texts_of(docs).select(
         "doc_id", F.xxhash64("text").alias("text_key"), _words().alias("words")
     )
     positions = split.select("*", F.posexplode_outer("words").alias("start", "word"))
-    may_start = _slot(F.col("word")) == F.col("slot")
-    return positions.join(F.broadcast(lengths), may_start, "left").select(
-        "doc_id",
-        "text_key",
-        F.size("words").cast("bigint").alias("n_words"),
-        "start",
-        F.slice("words", F.col("start") + 1, F.col("length")).alias("probe"),
+    probes = positions.join(F.broadcast(lengths), _slot(F.col("word")) == F.col("slot"), "left")
+    probe, end = F.slice("words", start + 1, F.col("length")), start + F.col("length")
+    passes = (end <= F.size("words")) & (F.col("cells")[cell].bitwiseAND(marks) == marks)
+    return (
+        _with_marks(probes, probe)
+        .join(F.broadcast(hash_set), "row", "left")
+        .where(passes | (start == 0))
+        .select(
+            "doc_id",
+            "text_key",
+            F.size("words").cast("bigint").alias("n_words"),
+            start.alias("start"),
+            end.alias("end"),
+            F.when(passes, F.array_join(probe, " ")).alias("phrase"),
+        )
     )
 
 
 def _merged(spans: Column) -> Column:
-    """Sorted spans with those that touch or overlap joined."""
+    """The spans in order, with those that touch or overlap joined.
+
+    With starts and ends each sorted, there is a gap wherever a start exceeds the end before its
+    own.
+    """
 
-    def add(merged: Column, span: Column) -> Column:
-        last = F.try_element_at(merged, F.lit(-1))
-        longer = F.struct(last.start.alias("start"), F.greatest(last.end, span.end).alias("end"))
-        extended = F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(longer))
-        return F.when(span.start <= last.end, extended).otherwise(F.concat(merged, F.array(span)))
+    def joined(own: Column) -> Column:
+        def is_gap_before(at: Column) -> Column:
+            return F.coalesce(F.get(own.starts, at) > F.get(own.ends, at - 1), F.lit(True))
 
-    return F.aggregate(spans, F.array().cast(_SPANS), add)
+        return F.zip_with(
+            F.filter(own.starts, lambda _, at: is_gap_before(at)),
+            F.filter(own.ends, lambda _, at: is_gap_before(at + 1)),
+            lambda start, end: F.struct(start.alias("start"), end.alias("end")),
+        )
+
+    sides = (F.sort_array(spans[side]).alias(f"{side}s") for side in ("start", "end"))
+    return bind(F.struct(*sides), joined)
 
 
 def drop_contaminated(
@@ -135,10 +186,13 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> Data
     keyed = texts_of(docs).withColumn(
         "key", F.struct("doc_id", F.xxhash64("text").alias("text_key"))
     )
-    spared = F.filter(
-        F.regexp_extract_all("text", F.lit(_WORD_WITH_TRAIL), 0),
-        lambda _, at: ~F.exists("spans", lambda span: (span.start <= at) & (at < span.end)),
-    )
+
+    def between_spans(words: Column) -> Column:
+        starts = F.array_prepend("spans.end", 0)
+        ends = F.array_append("spans.start", F.size(words))
+        return F.flatten(F.zip_with(starts, ends, lambda at, end: F.slice(words, at + 1, end - at)))
+
+    spared = bind(F.regexp_extract_all("text", F.lit(_WORD_WITH_TRAIL), 0), between_spans)
     cleaned = F.concat(F.regexp_extract("text", f"^[{_SEPARATORS}]*", 0), F.array_join(spared, ""))
     return keyed.join(broadcast_if_small(spans), "key", "left").select(
         "doc_id", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cleaned).alias("text")

@@ -1,10 +1,14 @@
-"""Benchmark decontamination against hand-worked hits."""
+"""Benchmark decontamination against hand-worked hits and a search of every position."""
+
+import random
+from itertools import groupby
 
 import pytest
 
+from foldwise.llm import decontamination
 from foldwise.llm.decontamination import drop_contaminated, find_contamination, remove_spans
 from foldwise.sources.tables import from_records
-from tests.llm.corpus import documents, prose, tuples
+from tests.llm.corpus import documents, prose, tuples, with_bad_bytes
 from tests.support import final_plan
 
 QUESTION = [f"q{number}" for number in range(15)]
@@ -58,6 +62,30 @@ def test_a_benchmark_too_large_to_broadcast_gives_the_same(spark, benchmark, not
     assert tuples(find_contamination(documents(spark, ROWS), benchmark), *COLUMNS) == EXPECTED
 
 
+def test_a_hash_set_that_is_far_too_full_still_gives_the_exact_hits(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "_ROW_BITS", 0)
+    monkeypatch.setattr(decontamination, "_CELL_BITS", 1)
+    draw = random.Random(0)
+    items, texts = ([draw.choices("abcd¤", k=2 + n % k) for n in range(25)] for k in (7, 25))
+    windows = [(n, w[at : at + 4]) for n, w in enumerate(items) for at in range(len(w[3:]) or 1)]
+    expected = []
+    for doc_id, words in enumerate(texts):
+        places = range(len(words))
+        hits = [(n, at, len(w)) for n, w in windows for at in places if words[at:][: len(w)] == w]
+        covered = {place for _, at, length in hits for place in range(at, at + length)}
+        runs = [list(run) for is_hit, run in groupby(places, covered.__contains__) if is_hit]
+        spans, item_ids = [(run[0], run[-1] + 1) for run in runs], sorted({str(h[0]) for h in hits})
+        expected.append((doc_id, len(words), len(covered), item_ids, spans, bool(covered)))
+    docs, benchmark = (with_bad_bytes(documents(spark, map(" ".join, x))) for x in (texts, items))
+    found = find_contamination(docs, benchmark.withColumnRenamed("doc_id", "item_id"), width=4)
+    assert tuples(found, *COLUMNS) == expected
+
+
+def test_a_text_may_have_a_great_many_hits(spark, benchmark):
+    cleaned = remove_spans(documents(spark, ["nameless x " * 100_000]), benchmark)
+    assert tuples(cleaned, "text") == [("x " * 100_000,)]
+
+
 def test_only_contaminated_documents_go(spark, benchmark):
     kept = drop_contaminated(documents(spark, ROWS, "contaminated"), benchmark)
     assert tuples(kept, "doc_id", "contaminated") == [(n, "junk") for n in (1, 3, 5, 6, 7)]
