@@ -8,7 +8,7 @@ of new documents. One fold is kept from the trees to calibrate their output.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -66,7 +66,11 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A fitted model. Without labels of both kinds it has only the ``base_rate``."""
+    """A fitted model.
+
+    It has only the ``base_rate`` unless the trees and their calibration can each have labels of
+    both kinds to themselves, which takes a handful of each.
+    """
 
     base_rate: float
     lexicon: Lexicon | None = None
@@ -76,7 +80,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``score``, the probability of being toxic, in one scan without a shuffle.
 
-        A null text is scored as an empty one. Null ids and repeated rows pass through.
+        A null text is scored as an empty one, and a long one is read whole. Null ids and repeated
+        rows pass through, other columns are ignored, and no rows give no rows.
         """
         if self.trees is None:
             return docs.select("doc_id", F.lit(self.base_rate).alias("score"))
@@ -95,33 +100,28 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 30_000,
-    max_terms: int = 100_000,
     n_trees: int = 16,
     max_depth: int = 3,
     seed: int = 1,
 ) -> ToxicityModel:
     """Fit the model to the texts of ``docs`` that ``labels`` (``doc_id``, ``toxic``) marks 0 or 1.
 
-    It learns from a seeded sample of at most ``max_labelled`` labels, and its lexicon keeps the
-    ``max_terms`` surest terms. Copies and most near copies count once in that sample, so that no
-    text can vouch for its own words. Null ids and labels are ignored, and a document with several
-    labels is toxic if any says so.
+    It learns from a seeded sample of at most ``max_labelled`` labels, and its lexicon keeps every
+    term that reaches a tier. Copies and most near copies count once in that sample, so that no text
+    can vouch for its own words. Null ids and labels are ignored, and a document with several labels
+    is toxic if any says so.
     """
     with cached(_sample(docs, labels, max_labelled, seed)) as sample:
         sizes = sample.groupBy("fold", "label").count().collect()
         cells = {(fold, label): n for fold, label, n in sizes}
         base_rate = sum(n * label for (_, label), n in cells.items()) / max(sum(cells.values()), 1)
-        if base_rate in (0, 1):
+        if (held_out := _calibration_fold(cells)) is None:
             return ToxicityModel(base_rate)
-        lexicon = _learn_lexicon(sample, base_rate + (1 - base_rate) * _TIER_LIFTS, max_terms)
+        lexicon = _learn_lexicon(sample, base_rate + (1 - base_rate) * _TIER_LIFTS)
         examples = materialize(
             lexicon.with_features(sample).orderBy("doc_id").limit(max_labelled)
         ).repartition(_TRAINING_PARTITIONS)
 
-    for_trees = for_calibration = examples
-    # With so few labels that a part would lack one kind, both steps use all of them.
-    if len({(fold == 0, label) for fold, label in cells}) == 4:
-        for_trees, for_calibration = examples.where("fold > 0"), examples.where("fold = 0")
     boosting = GBTClassifier(
         maxIter=n_trees,
         maxDepth=max_depth,
@@ -130,9 +130,16 @@ def fit_toxicity(
         minInstancesPerNode=3,
         seed=seed,
     )
-    trees = boosting.fit(for_trees)
+    trees = boosting.fit(examples.where(F.col("fold") != held_out))
     isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, predictionCol="score")
-    return ToxicityModel(base_rate, lexicon, trees, isotonic.fit(trees.transform(for_calibration)))
+    calibration = isotonic.fit(trees.transform(examples.where(F.col("fold") == held_out)))
+    return ToxicityModel(base_rate, lexicon, trees, calibration)
+
+
+def _calibration_fold(cells: Collection[tuple[int, int]]) -> int | None:
+    """Given the (fold, label) pairs that occur, the first fold that has and leaves both labels."""
+    sides = ({(fold == own, label) for fold, label in cells} for own in range(_FOLDS))
+    return next((own for own, found in enumerate(sides) if len(found) == 4), None)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, max_labelled: int, seed: int) -> DataFrame:
@@ -168,7 +175,7 @@ def _distinct_terms(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return distinct_per_segment(terms[numbers].ravel(), offsets * terms.shape[1])
 
 
-def _learn_lexicon(sample: DataFrame, tier_shares: np.ndarray, max_terms: int) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, tier_shares: np.ndarray) -> Lexicon:
     """Count the documents and the toxic ones of each term, leaving out each fold in turn."""
     cell, n = F.col("group"), F.col("n")
     counts = count_keys(
@@ -176,16 +183,14 @@ def _learn_lexicon(sample: DataFrame, tier_shares: np.ndarray, max_terms: int) -
     )
     others = [F.when(F.shiftright(cell, 1) != fold, n).otherwise(0) for fold in range(_FOLDS + 1)]
     shares = [_least_share(F.sum(own * (cell % 2)), F.sum(own)) for own in others]
-    surest = (
+    tiered = (
         counts.groupBy("key")
         .agg(F.array(*shares).alias("shares"))
         .where(F.array_max("shares") >= float(tier_shares[0]))
-        .orderBy(F.array_max("shares").desc(), "key")
-        .limit(max_terms)
         .toArrow()
     )
-    shares = surest["shares"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
-    return Lexicon(surest["key"].to_numpy(), np.digitize(shares, tier_shares).astype(np.int8))
+    shares = tiered["shares"].combine_chunks().flatten().to_numpy().reshape(-1, _FOLDS + 1)
+    return Lexicon(tiered["key"].to_numpy(), np.digitize(shares, tier_shares).astype(np.int8))
 
 
 def _least_share(toxic: Column, total: Column) -> Column:

@@ -1,13 +1,16 @@
 """Toxicity features against hand-worked values, and the model by held-out accuracy."""
 
 import math
+import random
+import re
+import string
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from foldwise.llm.queries import toxicity_scores
-from foldwise.llm.toxicity import fit_toxicity
+from foldwise.llm.toxicity import _learn_lexicon, fit_toxicity
 from foldwise.llm.toxicity_features import FEATURES, Texts
 from foldwise.sources.tables import from_records
 from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples
@@ -46,6 +49,41 @@ def test_features_of_a_hand_worked_text():
     assert rows[1:].sum(axis=1).tolist() == [1, 0, 0]
 
 
+def defined_features(text, lexicon):
+    disguise = r"(?<=[A-Za-z])[013457@$!](?=[A-Za-z])"
+    plain = re.sub(disguise, lambda mark: "oieastasi"["013457@$!".index(mark[0])], text)
+    words = re.findall("[a-z0-9]+", plain.lower())
+    size, features = len(words) or 1, []
+    for tier in (3, 2, 1):
+        hits = [word for word in words if lexicon.get(word, 0) >= tier]
+        features += [len(set(hits)), len(hits) / size]
+    pronouns = [at for at, word in enumerate(words) if word == "you"]
+    gaps = [abs(at - you) for at, word in enumerate(words) if word in lexicon for you in pronouns]
+    features += [len(pronouns) / size, 1 / min(gaps, default=math.inf)]
+    marks = ("[A-Z]", f"[{re.escape(string.punctuation)}]", "[!?]", disguise)
+    features += [len(re.findall(pattern, text)) / (len(text) + 1) for pattern in marks]
+    return [*features, math.log(size)]
+
+
+def test_features_of_random_texts_equal_their_definition():
+    # The insults and their disguises are made up for the test.
+    lexicon, draw = {"snarf": 3, "grob": 2, "nik": 1}, random.Random(0)
+    pieces = ["snarf", "SN4RF", "gr0b", "n!k", "You", "calm", "7", *"   ,!?"]
+    texts = ["".join(draw.choices(pieces, k=count)) for count in range(80)]
+    terms = pd.Index(Texts([" ".join(lexicon).encode()]).terms()[:, 0])
+    tiers = np.array([*lexicon.values(), 0])[:, None]
+    found = Texts([text.encode() for text in texts]).features(terms, tiers, np.zeros(80, int))
+    assert found == pytest.approx(np.array([defined_features(text, lexicon) for text in texts]))
+
+
+def test_the_lexicon_keeps_every_term_that_reaches_a_tier(spark):
+    toxic = " ".join(map(str, range(10**7, 10**7 + 120_000)))
+    rows = [(toxic, 1, fold) for fold in range(5)] + [("calm", 0, 0)]
+    sample = from_records(spark, rows, "text string, label int, fold int").coalesce(1)
+    expected = Texts([toxic.encode()]).terms().ravel().tolist()
+    assert set(_learn_lexicon(sample, np.array([0.3, 0.5, 0.7])).terms.tolist()) == set(expected)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """Fitted on odd labels, with a toxic text whose 300 copies must not taint its other words."""
