@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm import ppm
-from foldwise.llm.corpus import texts_of
+from foldwise.llm.corpus import valid_texts_of
 from foldwise.llm.counting import KeysOf, count_keys, sum_per_text
 from foldwise.llm.words import Words
 from foldwise.runtime import materialize
@@ -38,13 +38,14 @@ def score_documents(
     Nothing is pruned from either model. ``broadcast_keys`` bounds the part that is broadcast and
     does not change the result. Words are told apart by 64-bit hashes.
 
-    A null text is empty, and has only its end. Rows for which ``is_training`` is null do not train.
+    A null text is empty, and has only its end. A long text is scored whole, and bytes that are not
+    UTF-8 are read as U+FFFD. Rows for which ``is_training`` is null do not train.
     Repeated rows all count in training and give one row; a null id is reported as such. Without
     training rows every byte has the probability 1/256, and no rows give no rows.
     """
     if not 2 <= order <= ppm.MAX_ORDER:
         raise ValueError(f"order must be from 2 to {ppm.MAX_ORDER}")
-    texts = texts_of(docs, F.when(is_training, 1).otherwise(0).alias("group"))
+    texts = valid_texts_of(docs, F.when(is_training, 1).otherwise(0).alias("group"))
 
     words = _counts(texts, _text_tokens)
     trained = F.col("trained")

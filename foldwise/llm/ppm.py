@@ -31,7 +31,8 @@ _LOWER_AND_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ").lower()
 def text_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     """One gram per byte and one for the end of each text, and each text's offsets into them.
 
-    What is coded are a text's words, with A to Z lower-cased and single spaces between them.
+    What is coded are a text's words, with A to Z lower-cased and single spaces between them. The
+    texts must be valid UTF-8, which keeps the boundary byte out of them.
     """
     trimmed = (text.translate(_LOWER_AND_SPACES).strip() for text in texts)
     data = single_spaced(_BOUNDARY * order + (_BOUNDARY * (order + 1)).join(trimmed) + _BOUNDARY)

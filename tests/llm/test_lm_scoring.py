@@ -11,7 +11,7 @@ from foldwise.llm import counting, ppm
 from foldwise.llm.lm_scoring import score_documents
 from foldwise.llm.queries import language_model_scores
 from foldwise.sources.tables import from_records
-from tests.llm.corpus import documents, prose, sample_dir, sample_rows
+from tests.llm.corpus import documents, prose, sample_dir, sample_rows, with_bad_bytes
 from tests.support import assert_same_rows
 
 END = 255
@@ -87,6 +87,13 @@ def test_scores_of_odd_rows_whatever_part_is_broadcast(spark, monkeypatch, order
     assert_same_rows(found, expected_rows(ROWS, order))
 
 
+def test_bytes_that_are_not_utf8_change_no_other_score(spark):
+    rows = [*ROWS[:5], (30, "¤ka ¤¤ lo¤¤"), *ROWS[5:10]]
+    docs = with_bad_bytes(documents(spark, rows, partitions=1))
+    repaired = [(doc_id, text.replace("¤", "\ufffd")) for doc_id, text in rows]
+    assert_same_rows(score_documents(docs, F.col("doc_id") % 3 > 0), expected_rows(repaired, 4))
+
+
 def test_the_probabilities_after_any_context_add_up_to_one(spark):
     trained = Counter(ppm.text_grams([prose(1, 300).encode()], 3)[0].tolist())
     contexts = [int.from_bytes(context, "little") for context in (b"kal", b"qal", b"qql", b"qqq")]
