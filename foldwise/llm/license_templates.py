@@ -1,19 +1,43 @@
 """The wording by which common licences are recognised."""
 
-# Pairs of an SPDX identifier and a standard notice or a distinctive passage of that public licence.
-TEMPLATES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+# Each GNU licence's identifier, name, version and date, as its title gives them.
+_GNU_SOFTWARE = (
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+)
+_GNU_DOCUMENTATION = (
+    ("GFDL-1.1", "GNU Free Documentation License", "1.1", "March 2000"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
+)
+
+
+def _required(phrase: str) -> str:
+    return "{{" + phrase + "}}"
+
+
+# Pairs of an SPDX identifier and the title, a standard notice or a distinctive passage of that
+# public licence. Double braces enclose what tells it from its relatives.
+_WORDINGS = (
+    ("Apache-2.0", "{{Apache License Version 2.0, January 2004}}"),
+    ("Apache-2.0", "Licensed {{under the Apache License, Version 2.0}}"),
     (
         "Apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
+        """Licensed under the {{Apache License, Version 2.0}} (the "License");
+        you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
         http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in
         writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT
         WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
         specific language governing permissions and limitations under the License.""",
     ),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
+    ("MIT", "Released {{under the MIT License}}"),
+    ("MIT", "Licensed {{under the MIT License}}"),
     (
         "MIT",
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
@@ -41,34 +65,55 @@ TEMPLATES = (
     ),
     (
         "BSD-3-Clause",
-        f"""{_BSD} 3. Neither the name of the copyright holder nor the names of its contributors may
-        be used to endorse or promote products derived from this software without specific prior
+        _BSD
+        + """ 3. Neither the name of the copyright holder nor the names of its contributors may be
+        used to {{endorse or promote}} products derived from this software without specific prior
         written permission.""",
     ),
     *(
-        (f"{family}-{version if '.' in version else version + '.0'}", wording)
-        for family, name, version in (
-            ("GPL", "GNU General Public License", "2"),
-            ("GPL", "GNU General Public License", "3"),
-            ("LGPL", "GNU Lesser General Public License", "2.1"),
-            ("LGPL", "GNU Lesser General Public License", "3"),
-            ("AGPL", "GNU Affero General Public License", "3"),
-        )
+        (identifier, wording)
+        for identifier, name, version, date in _GNU_SOFTWARE + _GNU_DOCUMENTATION
         for wording in (
-            f"licensed under the {name}, version {version}",
+            _required(f"{name} Version {version}, {date}"),
+            "licensed " + _required(f"under the {name}, version {version}"),
+        )
+    ),
+    *(
+        (
+            identifier,
             f"""is free software: you can redistribute it and/or modify it under the terms of the
-            {name} as published by the Free Software Foundation, either version {version} of the
-            License, or (at your option) any later version.""",
+            {_required(name)} as published by the Free Software Foundation, either
+            {_required(f"version {version}")} of the License, or (at your option) any later
+            version.""",
         )
+        for identifier, name, version, _ in _GNU_SOFTWARE
     ),
+    *(
+        (
+            identifier,
+            f"""Permission is granted to copy, distribute and/or modify this document under the
+            terms of the {_required(f"{name}, Version {version}")} or any later version published
+            by the Free Software Foundation""",
+        )
+        for identifier, name, version, _ in _GNU_DOCUMENTATION
+    ),
+    ("MPL-1.1", "{{Mozilla Public License Version 1.1}}"),
+    ("MPL-2.0", "{{Mozilla Public License Version 2.0}}"),
     (
         "MPL-2.0",
-        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
-        copy of the MPL was not distributed with this file, You can obtain one at
+        """This Source Code Form is subject to the terms of the {{Mozilla Public License, v. 2.0}}.
+        If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
     ),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    (
+        "Artistic-1.0",
+        """The intent of this document is to state the conditions under which a Package may be
+        copied, such that the Copyright Holder maintains some {{semblance of artistic control}} over
+        the development of the package""",
+    ),
+    ("Unlicense", "This is {{free and unencumbered software}} released into the public domain."),
+    ("CC0-1.0", "{{CC0 1.0}} Universal Public Domain Dedication"),
+    ("CC0-1.0", "Creative Commons Legal Code {{CC0 1.0}} Universal"),
     *(
         (f"CC-{code}-4.0", wording)
         for code, name in (
@@ -80,9 +125,14 @@ TEMPLATES = (
             ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
         )
         for wording in (
-            f"Licensed under CC {code} 4.0",
-            f"licensed under a Creative Commons {name} 4.0 International License",
+            "Licensed under " + _required(f"CC {code} 4.0"),
+            f"licensed under a {_required(f'Creative Commons {name} 4.0')} International License",
         )
     ),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+)
+
+TEMPLATES = (
+    *_WORDINGS,
+    *((name, _required(f"SPDX-License-Identifier: {name}")) for name in dict(_WORDINGS)),
+    ("LicenseRef-All-Rights-Reserved", "{{All rights reserved}}"),
 )

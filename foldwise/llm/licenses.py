@@ -2,14 +2,18 @@
 
 The templates' word trigrams are winnowed into an inverted index. Every trigram of a document is
 looked up in it, so a template is a candidate wherever it shares six words in a row, or all its own.
-Each hit names a diagonal, around which a banded alignment measures how much of the template is
-there.
+Each hit names a diagonal. If the template's name and version stand there word for word, a banded
+alignment measures how much of the rest does. Without that condition one licence would pass for
+another, since the notices of a family differ in little else.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -26,8 +30,8 @@ from foldwise.llm.words import ALPHANUMERIC, Words, text_chunks, utf8
 
 _GRAM_WORDS, _WINNOW_WINDOW = 3, 4
 
-# In a notice shorter than this, a single other word can name another licence.
-_LEAST_WORDS_TO_VARY = 12
+# What turns the end of a name into that of another, as in "2.5" for "2" or "MIT-0" for "MIT".
+_OTHER_VERSION = re.compile(rb"(?:\.0)*\.0*[1-9]|-[0-9]")
 
 # Typographic quotes, dashes, the no-break space and the copyright sign also separate words.
 _SEPARATORS = [mark.encode() for mark in "“”‘’–— ©"]
@@ -44,69 +48,119 @@ def _words_of(texts: list[bytes]) -> Words:
     return Words.of(texts, ALPHANUMERIC)
 
 
+class _Text:
+    """One text as hashed words, which remembers where the phrases are that it was asked for."""
+
+    def __init__(self, text: bytes):
+        self.words = _words_of([text])
+        self._hashes, self._places = self.words.hashes(), {}
+        self.hashes = self._hashes.tolist()
+
+    def has(self, phrase: tuple[int, ...], first: int, last: int) -> bool:
+        """Whether ``phrase`` starts at one of the words from ``first`` to ``last``."""
+        if phrase not in self._places:
+            self._places[phrase] = [
+                at
+                for at in np.flatnonzero(self._hashes == phrase[0]).tolist()
+                if tuple(self.hashes[at : at + len(phrase)]) == phrase
+                and not _OTHER_VERSION.match(self.words.data, self.words.ends[at + len(phrase) - 1])
+            ]
+        places = self._places[phrase]
+        return bisect_left(places, first) < bisect_left(places, last + 1)
+
+
+class _Template:
+    """A wording as hashed words, with the places of the phrases that it requires."""
+
+    def __init__(self, name: str, wording: str, min_coverage: float, band: int):
+        words = _words_of([wording.encode()])
+        if len(words.starts) < _GRAM_WORDS:
+            raise ValueError(f"a template of {name} has fewer than {_GRAM_WORDS} words")
+        self.name, self.hashes = name, words.hashes().tolist()
+        self.grams, _ = words.shingles(_GRAM_WORDS)
+        marked = [phrase.span() for phrase in re.finditer(rb"\{\{.*?\}\}", words.data, re.DOTALL)]
+        spans = np.searchsorted(words.starts, marked).tolist()
+        self._required = [(at, tuple(self.hashes[at:end])) for at, end in spans if at < end]
+        self._min_coverage = min_coverage
+        self._band = min(band, int((1 - min_coverage) * len(self.hashes)))
+
+    def may_be_in(self, text: _Text) -> bool:
+        return all(text.has(phrase, 0, len(text.hashes)) for _, phrase in self._required)
+
+    def alignments(self, text: _Text, hits: dict[int, int]) -> Iterator[Alignment]:
+        """The matches around the diagonals of ``hits``, each of which has the place of one hit."""
+        reached, band, size = 0, self._band, len(self.hashes)
+        for diagonal, at in sorted(hits.items(), key=lambda hit: hit[1]):
+            places = ((own, diagonal + place) for place, own in self._required)
+            if at < reached or not all(text.has(own, p - band, p + band) for own, p in places):
+                continue
+            nearby = set(text.hashes[max(diagonal - band, 0) : diagonal + size + band])
+            if sum(word in nearby for word in self.hashes) / size >= self._min_coverage:
+                found = banded_alignment(self.hashes, text.hashes, diagonal, band)
+                if found.matched / size >= self._min_coverage:
+                    reached = found.end
+                    yield found
+
+
 class LicenseIndex:
-    """The templates as hashed words, and for each fingerprint the templates and places it is at."""
+    """The templates, and for each fingerprint the templates and places it is at."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], min_coverage: float, band: int):
-        self._min_coverage, self._band = min_coverage, band
-        self._names, self._templates = [], []
+        self._templates = [_Template(*own, min_coverage, band) for own in templates]
         postings = defaultdict(list)
-        for number, (name, wording) in enumerate(templates):
-            words = _words_of([wording.encode()])
-            if len(words.starts) < _GRAM_WORDS:
-                raise ValueError(f"a template of {name} has fewer than {_GRAM_WORDS} words")
-            self._names.append(name)
-            self._templates.append(words.hashes().tolist())
-            grams, _ = words.shingles(_GRAM_WORDS)
-            for place in winnow(grams, _WINNOW_WINDOW).tolist():
-                postings[grams[place]].append((number, place))
+        for number, template in enumerate(self._templates):
+            for place in winnow(template.grams, _WINNOW_WINDOW).tolist():
+                postings[template.grams[place]].append((number, place))
         self._fingerprints = pd.Index(np.array(list(postings), np.uint64))
         self._postings = list(postings.values())
 
     def scan(self, texts: list[bytes]) -> list[list[dict]]:
         """The matches in each text."""
-        words = _words_of(texts)
-        grams, offsets = words.shingles(_GRAM_WORDS)
+        grams, offsets = _words_of(texts).shingles(_GRAM_WORDS)
         found = self._fingerprints.get_indexer(grams)
-        hits = np.flatnonzero(found >= 0)
-        votes = defaultdict(Counter)
-        for hit, row in zip(hits.tolist(), (np.searchsorted(offsets, hits, "right") - 1).tolist()):
-            at = hit - int(offsets[row])
-            votes[row].update((number, at - place) for number, place in self._postings[found[hit]])
+        by_text = (found[start:end] for start, end in pairwise(offsets.tolist()))
         return [
-            self._matches(text, votes[row]) if row in votes else []
-            for row, text in enumerate(texts)
+            self._matches(text, own) if own.max(initial=-1) >= 0 else []
+            for text, own in zip(texts, by_text)
         ]
 
-    def _matches(self, text: bytes, votes: Counter[tuple[int, int]]) -> list[dict]:
-        """Align each candidate, a template on a diagonal; of overlapping matches the best stays."""
-        words = _words_of([text])
-        hashes = words.hashes().tolist()
-        aligned = [(self._align(number, hashes, diagonal), number) for number, diagonal in votes]
+    def _candidates(self, text: _Text, found: np.ndarray) -> dict[int, dict[int, int]]:
+        """Per template, the diagonals that the fingerprints ``found`` name, and a hit of each."""
+        places, candidates = defaultdict(list), defaultdict(dict)
+        for at in np.flatnonzero(found >= 0).tolist():
+            places[found[at]].append(at)
+        numbers = {number for own in places for number, _ in self._postings[own]}
+        possible = {number for number in numbers if self._templates[number].may_be_in(text)}
+        for fingerprint, hits in places.items():
+            for number, place in self._postings[fingerprint]:
+                if number in possible:
+                    candidates[number].update((at - place, at) for at in hits)
+        return candidates
+
+    def _matches(self, raw: bytes, found: np.ndarray) -> list[dict]:
+        """Align every candidate; of overlapping matches the best stays."""
+        text = _Text(raw)
+        aligned = [
+            (own, number)
+            for number, hits in self._candidates(text, found).items()
+            for own in self._templates[number].alignments(text, hits)
+        ]
         # A byte starts a character unless its top bits are 10.
-        characters = np.cumsum(np.frombuffer(b" " + text, np.uint8) & 0xC0 != 0x80) - 1
-        is_taken, matches = np.zeros(len(hashes), bool), []
-        for found, number in sorted(aligned, key=lambda pair: (-pair[0].score, pair[1])):
-            coverage = found.matched / len(self._templates[number])
-            if coverage >= self._min_coverage and not is_taken[found.start : found.end].any():
-                is_taken[found.start : found.end] = True
+        characters = np.cumsum(np.frombuffer(b" " + raw, np.uint8) & 0xC0 != 0x80) - 1
+        is_taken, matches = np.zeros(len(text.hashes), bool), []
+        for own, number in sorted(aligned, key=lambda pair: (-pair[0].score, pair[1])):
+            if not is_taken[own.start : own.end].any():
+                is_taken[own.start : own.end] = True
                 matches.append(
                     {
-                        "license": self._names[number],
-                        "coverage": coverage,
-                        "start": characters[words.starts[found.start] - 1],
-                        "end": characters[words.ends[found.end - 1] - 1],
+                        "license": self._templates[number].name,
+                        "coverage": own.matched / len(self._templates[number].hashes),
+                        "start": characters[text.words.starts[own.start] - 1],
+                        "end": characters[text.words.ends[own.end - 1] - 1],
                     }
                 )
         return sorted(matches, key=lambda match: match["start"])
 
-    def _align(self, number: int, text: list[int], diagonal: int) -> Alignment:
-        template = self._templates[number]
-        if len(template) >= _LEAST_WORDS_TO_VARY:
-            return banded_alignment(template, text, diagonal, self._band)
-        found = banded_alignment(template, text, diagonal, 0)
-        return found if found.matched == len(template) else Alignment()
-
 
 def scan_licenses(
     docs: DataFrame,
@@ -119,10 +173,12 @@ def scan_licenses(
     Returns per row ``doc_id``, its sorted distinct ``licenses``, and its ``matches`` in text order:
     ``license``, ``coverage`` (the share of the template's words matched, at least ``min_coverage``)
     and the span from character ``start`` up to ``end``. Case, punctuation and line breaks do not
-    matter, and the text may drift from a template by ``band`` words. A template of under twelve
-    words must be there in full. Of overlapping matches the best stays, and of equals the first.
+    matter. What a wording puts in {{double braces}} must be there word for word. The rest may drift
+    by as many words as may be missing, up to ``band``. Of overlapping matches the best stays, and
+    of equals the first.
 
-    Null and empty texts have no matches. Null ids and repeated rows pass through.
+    Null and empty texts have no matches, and long ones are scanned whole. Null ids and repeated
+    rows pass through, other columns are ignored, and no rows give no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")

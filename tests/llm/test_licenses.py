@@ -1,12 +1,17 @@
 """Licence scans against planted notices, and the banded alignment against a full one."""
 
+import random
+import re
+from pathlib import Path
+
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from foldwise.llm.alignment import banded_alignment, winnow
 from foldwise.llm.license_templates import TEMPLATES
-from foldwise.llm.licenses import scan_licenses
+from foldwise.llm.licenses import LicenseIndex, scan_licenses
 from foldwise.llm.queries import license_matches
 from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples
 
@@ -31,7 +36,8 @@ def test_winnowing_leaves_no_window_without_a_fingerprint(hashes):
 
 
 def test_every_template_is_found_as_itself_with_its_span(spark):
-    wordings = [" \n# ".join(text.upper().rstrip("./").split()) for _, text in TEMPLATES]
+    plain = [re.sub("[{}]", "", text) for _, text in TEMPLATES]
+    wordings = [" \n# ".join(text.upper().rstrip("./").split()) for text in plain]
     texts = [f"Ünïcödé ☃ {prose(n, 30)} “{own}” {prose(-n, 30)}" for n, own in enumerate(wordings)]
     found = tuples(scan_licenses(documents(spark, texts)), "doc_id", "matches")
     assert [
@@ -51,6 +57,47 @@ def test_coverage_counts_the_words_that_survive_edits(spark):
     assert tuples(found, "doc_id", "matches") == [(0, [("Own", 0.9, 0, len(texts[0]))]), (1, [])]
 
 
+def test_the_index_loses_no_match_that_aligning_everything_finds():
+    draw = random.Random(0)
+    templates = [[draw.randrange(300) for _ in range(60)] for _ in range(4)]
+    index = LicenseIndex([(str(n), str(own)) for n, own in enumerate(templates)], 0.7, band=12)
+    for number in range(40):
+        text = templates[number % 4][: draw.randint(30, 60)]
+        for _ in range(4):
+            at = draw.randrange(len(text))
+            text[at : at + draw.randrange(3)] = [999] * draw.randrange(3)
+        shares = [banded_alignment(own, text, 0, 99).matched / 60 for own in templates]
+        (found,) = index.scan([str(text).encode()])
+        expected = [(str(n), share) for n, share in enumerate(shares) if share >= 0.7]
+        assert [(match["license"], match["coverage"]) for match in found] == expected
+
+
+def names_in(text):
+    return {match["license"] for match in LicenseIndex(TEMPLATES, 0.7, 12).scan([text])[0]}
+
+
+@pytest.mark.parametrize(
+    "file",
+    "Apache-2.0 Artistic BSD CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3".split()
+    + "LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split(),
+)
+def test_a_whole_licence_gets_its_own_name_only(file):
+    if not (path := Path("/usr/share/common-licenses", file)).exists():
+        pytest.skip("this system does not ship the text")
+    name = {"Artistic": "Artistic-1.0", "BSD": "BSD-3-Clause"}.get(file)
+    expected = {name or (file if "." in file else f"{file}.0")}
+    if b"all rights reserved" in b" ".join(path.read_bytes().lower().split()):
+        expected.add("LicenseRef-All-Rights-Reserved")
+    assert names_in(path.read_bytes()) == expected
+
+
+@pytest.mark.parametrize("version", ["4", "2.5", "30"])
+def test_an_unknown_version_gets_no_name(version):
+    wordings = " ".join(re.sub("[{}]", "", text) for name, text in TEMPLATES if name == "GPL-2.0")
+    text = re.sub(r"\b2(\.0)?\b", version, wordings) + " SPDX-License-Identifier: MIT-0 \xff"
+    assert names_in(wordings.encode()) == {"GPL-2.0"} and not names_in(text.encode("latin-1"))
+
+
 def test_odd_rows(spark):
     both = "Released under the MIT License. All rights reserved. all rights reserved"
     rows = [(1, None), (2, ""), (3, "Released under the Zlib License"), (4, "all rights")]
