@@ -1,10 +1,9 @@
 """Extracting the main text of web pages by removing each site's template.
 
-Every block element's subtree is hashed, the hashes are counted per host, and the subtrees that
-recur on many of a host's pages are deleted, whatever their markup. Counting cannot find what
-differs from page to page, such as reader comments and rotating adverts, and knows nothing of a host
-with a single page, so elements that a page itself marks as navigation, advert or the like are
-deleted too.
+Every block element's subtree is hashed by its text and by its structure, the hashes are counted per
+host, and the subtrees that recur on many of a host's pages are deleted, whatever their markup; see
+``foldwise.llm.html_layout``. Counting knows nothing of a host with a single page, or of what only a
+few pages have, so what a page itself marks as navigation, advert or the like is deleted afterwards.
 """
 
 from __future__ import annotations
@@ -14,8 +13,8 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
+from foldwise.llm.html_layout import Layout
 from foldwise.llm.html_tree import Page
 from foldwise.llm.url_filter import host_of
 from foldwise.llm.words import text_chunks, utf8
@@ -30,12 +29,16 @@ def _by_host(pages: DataFrame) -> DataFrame:
     return spread(pages).select(page_id, "url", host_of(F.col("url")).alias("host"), html)
 
 
-def _parsed(chunk: pa.RecordBatch) -> list[Page]:
-    return [Page(html.decode(errors="replace")) for html in utf8(chunk["text"])]
+def _parsed(chunk: pa.RecordBatch, use_markup: bool) -> Iterator[Page]:
+    return (Page(html.decode(errors="replace"), use_markup) for html in utf8(chunk["text"]))
 
 
 def site_templates(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.4, article_share: float = 0.8
+    pages: DataFrame,
+    min_pages: int = 3,
+    min_share: float = 0.4,
+    article_share: float = 0.8,
+    use_markup: bool = True,
 ) -> DataFrame:
     """Per ``host``, its ``n_rows`` and the hashes of its ``templates`` and ``article_templates``.
 
@@ -47,17 +50,10 @@ def site_templates(
 
     def hash_subtrees(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            parsed = _parsed(chunk)
-            subtrees = [sorted(page.block_hashes) for page in parsed]
-            yield pa.record_batch(
-                {
-                    "host": chunk["host"],
-                    "content": [
-                        xxh3_64_intdigest(page.main_text().encode()) >> 1 for page in parsed
-                    ],
-                    "subtrees": pa.array(subtrees, pa.list_(pa.int64())),
-                }
-            )
+            contents, hashes = zip(*(page.hashes() for page in _parsed(chunk, use_markup)))
+            subtrees = pa.array(map(sorted, hashes), pa.list_(pa.int64()))
+            columns = {"host": chunk["host"], "content": contents, "subtrees": subtrees}
+            yield pa.record_batch(columns)
 
     hosted = _by_host(pages).where(F.col("host") != "").select("host", "text")
     hashed = materialize(
@@ -86,27 +82,35 @@ def site_templates(
     )
 
 
-def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
+def extract_main_text(
+    pages: DataFrame, templates: DataFrame | None = None, use_markup: bool = True
+) -> DataFrame:
     """``page_id``, ``url`` and the main ``text`` of every row's ``html``.
 
+    ``n_template_chars`` says how much the counting has deleted. Without ``use_markup`` it alone
+    decides, and no tag or label has a meaning.
+
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. ``templates`` defaults to the ``site_templates`` of these very pages. If
     it measures small the pages are not shuffled; otherwise they are, with hot hosts salted.
 
-    Null or empty HTML gives the empty text, and bytes that are not UTF-8 become U+FFFD. A page
-    without a host has no site, so only its markup counts. Null ids and repeated rows pass through,
-    other columns are ignored, and no rows give no rows.
+    Null or empty HTML gives the empty text, long and deep pages are read whole, and bytes that are
+    not UTF-8 become U+FFFD. Of equally likely articles the first is the content. A page without a
+    host has no site, so only its markup counts. Null ids and repeated rows pass through, other
+    columns are ignored, and no rows give no rows.
     """
-    templates = site_templates(pages) if templates is None else templates
+    templates = site_templates(pages, use_markup=use_markup) if templates is None else templates
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             columns = (chunk[name].to_pylist() for name in ("templates", "article_templates"))
-            texts = [
-                page.main_text(set(anywhere or ()), set(in_articles or ()))
-                for page, anywhere, in_articles in zip(_parsed(chunk), *columns)
-            ]
-            yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"], "text": texts})
+            own = {"text": [], "n_template_chars": []}
+            for page, anywhere, in_articles in zip(_parsed(chunk, use_markup), *columns):
+                layout = Layout(page.elements, set(anywhere or ()), set(in_articles or ()))
+                own["text"].append(page.text_in(layout))
+                own["n_template_chars"].append(sum(element.chars for element in layout.counted))
+            yield pa.record_batch({"page_id": chunk["page_id"], "url": chunk["url"]} | own)
 
     with_templates = attach(_by_host(pages), templates, "host", "n_rows", "page_id")
-    return with_templates.mapInArrow(extract, "page_id bigint, url string, text string")
+    schema = "page_id bigint, url string, text string, n_template_chars bigint"
+    return with_templates.mapInArrow(extract, schema)

@@ -5,19 +5,21 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Container
-from dataclasses import dataclass, field
-from functools import cached_property
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
+from foldwise.llm.html_labels import FURNITURE, UNMARKED, Labels, labels_of
+from foldwise.llm.html_layout import Element, Layout
+
 # HTML tag names by how they nest and what they hold.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | set(
-    """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup hr li main menu nav ol p pre section summary table
-    tbody td tfoot th thead tr ul""".split()
+_CONTAINERS = set(
+    "article aside body center dialog div fieldset footer form header main menu nav section".split()
+)
+_BLOCKS = _CONTAINERS | set(
+    """address blockquote br caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr
+    li ol p pre summary table tbody td tfoot th thead tr ul""".split()
 )
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -28,20 +30,6 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Tags, and words of a class, id or role, by which a page itself marks what is not its content.
-_FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
-)
-_FURNITURE_WORDS = set(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies share sidebar sponsor sponsored
-    subscribe""".split()
-)
-# Labels that tell an element's state or topic, as in "comments-open", and not what it is.
-_STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-", "overflow-", "hidden-")
-_STATE_SUFFIXES = ("-open", "-closed", "-enabled")
-
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
@@ -52,31 +40,19 @@ _MARKUP = re.compile(
     )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([\w-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Eight digits already lie beyond Unicode, and ``int`` refuses a number of several thousand.
 _OVERLONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass(eq=False)
-class Element:
-    """An element, with what its markup says about it and, once closed, the hash of its subtree."""
-
-    tag: str
-    parent: Element | None
-    is_furniture: bool = False
-    # 2 inside an article, 1 elsewhere inside the main area, else 0.
-    rank: int = 0
-    signature: list[str] = field(default_factory=list)
-    subtree_hash: int | None = None
-
-
 class Page:
     """The elements of a page in document order, and its texts with the element that holds each.
 
     Missing end tags are implied and stray ones ignored, in time linear in the page's length.
+    Without ``use_markup``, no tag or label marks anything as content or as furniture.
     """
 
-    def __init__(self, html: str):
+    def __init__(self, html: str, use_markup: bool = True):
+        self._use_markup = use_markup
         self.elements = [Element("", None)]
         # None stands for a boundary between two blocks.
         self.texts: list[tuple[Element, str | None]] = []
@@ -100,7 +76,8 @@ class Page:
             text = unescape(_OVERLONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self.texts.append((self._open[-1], text))
             if not text.isspace():
-                self._open[-1].signature.append(text.strip())
+                self._open[-1].signature.append(trimmed := text.strip())
+                self._open[-1].chars += len(trimmed)
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -111,28 +88,42 @@ class Page:
             self._close_innermost()
         if tag in _VOID or attributes.endswith("/") and tag not in _BLOCKS:
             return
-        # In a listing, classes such as "comment" only colour the code.
-        is_highlight = tag == "span" and (self._open_tags["pre"] or self._open_tags["code"])
-        parent, words = self._open[-1], set() if is_highlight else _label_words(tag, attributes)
-        is_article = tag == "article" or "articlebody" in words
-        rank = 2 if is_article else 1 if tag == "main" else 0
-        # The classes of a page's outer elements describe its layout, as in "has-sidebar".
-        is_labelled = tag not in ("html", "body", "main") and not words.isdisjoint(_FURNITURE_WORDS)
-        is_site_header = parent.rank == 0 and (tag == "header" or words == {"header"})
-        is_furniture = tag in _FURNITURE_TAGS or is_labelled or is_site_header or "hidden" in words
-        self.elements.append(Element(tag, parent, is_furniture, max(rank, parent.rank)))
-        self._open.append(self.elements[-1])
+        parent, labels = self._open[-1], labels_of(tag, attributes)
+        element = Element(tag, parent, len(self.elements), is_container=tag in _CONTAINERS)
+        element.in_link, element.path = parent.in_link or tag == "a", parent.path
+        if tag in _BLOCKS:
+            element.path = _hash(" ".join([tag, *sorted(labels.words)]), parent.path)
+        self.elements.append(element)
+        self._open.append(element)
         self._open_tags[tag] += 1
+        if self._use_markup:
+            self._mark(element, labels)
+
+    def _mark(self, element: Element, labels: Labels) -> None:
+        tag, parent = element.tag, element.parent
+        is_body = "articlebody" in labels.words and not parent.in_article
+        element.is_article = tag == "article" or is_body
+        element.in_article = parent.in_article or element.is_article
+        element.is_content_area = tag == "main" or element.is_container and labels.name_the_content
+        element.is_content_area &= not element.in_article
+        is_header = tag == "header" or labels.words == {"header"}
+        if labels.is_furniture or is_header and not (parent.in_article or self._open_tags["main"]):
+            element.mark = FURNITURE
+        elif tag in _BLOCKS:
+            element.mark = labels.mark
+        # In a listing, classes such as "comment" only colour the code.
+        is_remark = tag not in _BLOCKS and not (self._open_tags["pre"] or self._open_tags["code"])
+        element.in_remark = parent.in_remark or is_remark and labels.mark < UNMARKED
         # Whatever holds the main area or the article's title is layout, however it is marked.
-        if not self._has_content and (tag == "h1" and parent.rank == 2 or tag == "main"):
+        if not self._has_content and (tag == "h1" and parent.in_article or tag == "main"):
             self._has_content = True
-            for element in self._open:
-                element.is_furniture = False
+            for own in self._open:
+                own.mark, own.in_remark = UNMARKED, False
         # So is a form around a menu or an article: some servers put the whole page into one.
         if tag == "form":
-            self._unlabelled_form = None if is_labelled or "hidden" in words else self._open[-1]
+            self._unlabelled_form = element if labels.mark == UNMARKED else None
         elif tag in ("nav", "article") and self._unlabelled_form:
-            self._unlabelled_form.is_furniture = False
+            self._unlabelled_form.mark = UNMARKED
 
     def _close(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -142,60 +133,48 @@ class Page:
     def _close_innermost(self) -> Element:
         """Hash an element from its tag, texts and children; attributes vary too much to count."""
         element = self._open.pop()
+        element.last = len(self.elements) - 1
         self._open_tags[element.tag] -= 1
         if element is self._unlabelled_form:
             self._unlabelled_form = None
         if element.tag in _BLOCKS:
             self.texts.append((element.parent, None))
+            # A list has the same shape however many items it has.
+            element.shape = _hash(str(sum(element.inner_shapes)), element.path)
+            element.parent.inner_shapes.add(element.shape)
         if element.signature:
-            content = "\0".join([element.tag, *element.signature])
-            element.subtree_hash = xxh3_64_intdigest(content.encode()) >> 1
+            element.subtree_hash = _hash("\0".join([element.tag, *element.signature]))
             if element.parent:
                 element.parent.signature.append(str(element.subtree_hash))
         return element
 
-    @cached_property
-    def block_hashes(self) -> set[int]:
-        """The subtree hashes of the block elements that hold any text."""
-        return {own.subtree_hash for own in self.elements if own.tag in _BLOCKS} - {None}
+    def hashes(self) -> tuple[int, set[int]]:
+        """The hash of the page's main text, and those of its subtrees' texts and structures."""
+        layout = Layout(self.elements)
+        texts = {own.subtree_hash for own in self.elements if own.tag in _BLOCKS} - {None}
+        return _hash(self.text_in(layout)), texts | layout.structure_hashes()
 
     def main_text(
         self, templates: Container[int] = (), article_templates: Container[int] = ()
     ) -> str:
-        """The blocks that are left without templates and marked furniture, one per line.
-
-        Inside an article only ``article_templates`` are deleted. If an article or a main area has
-        text left, nothing outside it is kept.
-        """
-        deleted: set[Element] = set()
-        for element in self.elements:
-            recurring = article_templates if element.rank == 2 else templates
-            is_template = element.subtree_hash in recurring
-            if is_template or element.is_furniture or element.parent in deleted:
-                deleted.add(element)
-        left = [(element.rank, text) for element, text in self.texts if element not in deleted]
-        best = max((rank for rank, text in left if text and not text.isspace()), default=0)
-        blocks: list[list[str]] = [[]]
-        for rank, text in left:
-            if text is None:
+        """The text left without ``templates``, or inside an article ``article_templates``."""
+        return self.text_in(Layout(self.elements, templates, article_templates))
+
+    def text_in(self, layout: Layout) -> str:
+        """The blocks that neither counting nor markup has deleted, one per line."""
+        deleted = layout.counted | layout.marked()
+        blocks: list[list[tuple[Element, str]]] = [[]]
+        for element, text in self.texts:
+            if text is not None and element not in deleted:
+                blocks[-1].append((element, text))
+            elif text is None and blocks[-1]:
                 blocks.append([])
-            elif rank == best:
-                blocks[-1].append(text)
-        return "\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks)))
-
-
-def _label_words(tag: str, attributes: str) -> set[str]:
-    """The words in an element's class, id, role and itemprop, and "hidden" if it is not shown."""
-    words = set()
-    for name, value in _ATTRIBUTE.findall(attributes.lower()):
-        if name in ("class", "id", "role", "itemprop"):
-            for label in value.strip("\"'").split():
-                own = set(re.findall("[a-z]+", label))
-                is_state = label.startswith(_STATE_PREFIXES) or label.endswith(_STATE_SUFFIXES)
-                # A heading's id tends to be its own wording, as in "related-work".
-                is_anchor = name == "id" and tag in _HEADINGS and not own <= _FURNITURE_WORDS
-                if not (is_state or is_anchor):
-                    words |= own
-        elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
-            words.add("hidden")
-    return words
+        return "\n".join(
+            " ".join("".join(text for _, text in block).split())
+            for block in blocks
+            if any(text.strip() and not element.in_remark for element, text in block)
+        )
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxh3_64_intdigest(text.encode(), seed) >> 1
