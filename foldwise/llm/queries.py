@@ -20,6 +20,7 @@ from foldwise.llm.lm_scoring import score_documents
 from foldwise.llm.packing import pack_pieces
 from foldwise.llm.secret_scan import BASE_KINDS, LIVE, scan_secrets, spans_to_mask
 from foldwise.llm.source_divergence import audit_sources
+from foldwise.llm.starter_urls import starter_urls
 from foldwise.llm.tokens import token_pieces
 from foldwise.llm.toxicity import ToxicityModel, fit_toxicity
 from foldwise.llm.url_filter import ALLOW, BLOCK, Rule, fit_url_model, judge_urls
@@ -38,7 +39,8 @@ URL_RULES = (
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, without its site's template."""
     texts = extract_main_text(read_table(spark, data_dir, "pages"))
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return texts.select("page_id", "url", "text", n_chars, "n_template_chars")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +125,11 @@ def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     return judge_urls(pages, fit_url_model(labelled), URL_RULES)
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by rule or else by a model of the starter table."""
+    return url_verdicts(read_table(spark, data_dir, "pages"), starter_urls(spark))
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every source is from the others of its language, and the 200 terms it overuses."""
     return audit_sources(read_table(spark, data_dir, "documents"))

@@ -107,8 +107,9 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = ()) ->
     the ``verdict`` and the model's ``block_probability``. Of rules of equal length, that with the
     longer host wins, and then the first.
 
-    A URL that is null or has no '://' has an empty host and path and is left to the model. Rows are
-    judged one by one, so null ids and repeated rows pass through, and no rows give no rows.
+    A URL that is null or has no '://' has an empty host and path and is left to the model, and a
+    long one is read whole. Rows are judged one by one, so null ids and repeated rows pass through,
+    and no rows give no rows.
     """
     host, path, url = F.col("host"), F.col("path"), F.col("url")
     by_length = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host)))

@@ -1,12 +1,15 @@
 """URL rules against hand-worked cases, and the model against unseen URLs."""
 
+from itertools import product
+
 import pytest
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import read_table
 from foldwise.llm.queries import URL_RULES, url_verdicts
-from foldwise.llm.url_filter import UrlModel, fit_url_model, gram_hashes, judge_urls
+from foldwise.llm.starter_urls import starter_urls
+from foldwise.llm.url_filter import Rule, UrlModel, fit_url_model, gram_hashes, judge_urls
 from foldwise.sources.tables import from_records
 from tests.llm.corpus import prose, sample_dir, sample_rows, tuples
 from tests.support import final_plan
@@ -44,6 +47,44 @@ def test_the_longest_rule_decides_and_the_model_does_the_rest(spark):
     assert judge_urls(pages(spark, []), BLOCKS_ALL).count() == 0
 
 
+def test_rules_and_their_ties_equal_a_plain_search(spark):
+    hosts, paths = ["a", "b.a", "c.b.a", "bb.a", "ba"], ["", "/", "/x/", "/x/y/", "/xy"]
+    places = list(product(hosts[:3], paths[1:4]))[1:-1] + [("b.a", "/")]
+    rules = [Rule(("allow", "block")[n % 2], *place) for n, place in enumerate(places) if n != 3]
+    expected = []
+    for host, path in product(hosts, paths):
+        on_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in on_host if path.startswith(rule.path)]
+        best = max(fitting, key=lambda r: (len(r.host + r.path), len(r.host)), default=None)
+        expected.append((best.host + best.path, best.verdict) if best else (None, "block"))
+    urls = (f"http://{host}{path}" for host, path in product(hosts, paths))
+    judged = judge_urls(pages(spark, enumerate(urls)), BLOCKS_ALL, rules)
+    assert [row[1:] for row in tuples(judged, "page_id", "rule", "verdict")] == expected
+
+
+def test_the_starter_table_judges_hosts_that_it_has_not_seen(spark):
+    rows = starter_urls(spark).collect()
+    learnt = labelled_urls(spark, [row for number, row in enumerate(rows) if number % 5])
+    held_out = pages(spark, enumerate(row.url for row in rows[::5]))
+    judged = judge_urls(held_out, fit_url_model(learnt))
+    hits = [rows[5 * number].verdict == own for number, own in tuples(judged, "page_id", "verdict")]
+    assert sum(hits) >= 0.8 * len(hits)
+
+    # These addresses are made up for the test.
+    expected = {
+        "https://royal-casino-bonus.test/play": "block",
+        "http://buy.viagra-shop.test/": "block",
+        "http://files.test/keygen/warez.zip": "block",
+        "https://xxx-webcams.test/live": "block",
+        "https://city-library.test/opening-hours": "allow",
+        "https://docs.python.test/3/tutorial/": "allow",
+        "https://www.qorvandel.test/de/1234": "allow",
+        "https://m.huxtiby.test/": "allow",
+    }
+    judged = url_verdicts(pages(spark, enumerate(expected)), starter_urls(spark))
+    assert tuples(judged, "page_id", "verdict") == list(enumerate(expected.values()))
+
+
 def sites(numbers):
     """Addresses made up for the test, whose verdict shows in the host or in the path alone."""
     return [
