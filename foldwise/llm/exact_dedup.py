@@ -41,7 +41,8 @@ def find_copies(
     even if their digests collide.
 
     Null and empty texts form one group. Every repeat of a row counts in ``group_size`` and gets the
-    same answer. A null id is kept only in a group without other ids. No rows give no rows.
+    same answer. A null id is kept only in a group without other ids. Long texts are compared whole,
+    and no rows give no rows.
     """
     content = normalised_text().alias("content")
     hashed = texts_of(docs).select("doc_id", content).withColumn("digest", digest(F.col("content")))

@@ -113,13 +113,14 @@ class _Grid:
     @classmethod
     def over(cls, rows: DataFrame, block_anchors: int) -> _Grid:
         values = F.zeroifnull(F.sum(F.when(F.col("is_anchor"), F.size("vector"))))
-        n_rows, n_anchors, n_values = rows.agg(F.count("*"), F.count_if("is_anchor"), values).first()
+        sizes = rows.agg(F.count("*"), F.count_if("is_anchor"), values)
+        n_rows, n_anchors, n_values = sizes.first()
         blocks = math.ceil(max(n_anchors / block_anchors, n_values / _BLOCK_VALUES, 1))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         return cls(rows, blocks, math.ceil(max(n_rows / _STRIPE_ROWS, cores / blocks)))
 
     def best(self, anchors: DataFrame, count: int, same_label: bool) -> DataFrame:
-        """Per ``anchor_id`` and ``window``, the first ``count`` rows with ``score`` and ``rank``."""
+        """Per ``anchor_id`` and ``window``, the best ``count`` rows with ``score`` and ``rank``."""
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []

@@ -47,7 +47,7 @@ def similarity_classes(
     result.
 
     Null and wordless texts link with nothing, and so does a null id. Rows that share an id give
-    one row, for the largest of their sets. No rows give no rows.
+    one row, for the largest of their sets. Long texts count whole, and no rows give no rows.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold above 0 and at most 1")

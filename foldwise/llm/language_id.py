@@ -65,8 +65,8 @@ class LanguageFilters:
 
         ``score`` estimates the share of the text's n-grams that are typical of the language. Ties
         go to the language with more training documents. A text that is null or has no letter is
-        "und" with score 0, as are all texts if no language was learned. Null ids and repeated rows
-        pass through.
+        "und" with score 0, as are all texts if no language was learned. Long texts are read whole.
+        Null ids and repeated rows pass through, and no rows give no rows.
         """
         names = np.array([*self.languages, UNDETERMINED])
         rates = self.false_positive_rates

@@ -85,9 +85,9 @@ def scan_secrets(
     exclude their end, and are ordered by start and then as in ``kinds``.
 
     Null and empty texts have no findings, and long ones are read whole. Bytes that are not UTF-8
-    are read as U+FFFD. A repository without an owner is its own owner, and an owner's rows without a
-    repository form one. Null ids and repeated rows pass through, and repeats change no count. Other
-    columns are ignored, and no rows give no rows.
+    are read as U+FFFD. A repository without an owner is its own owner, and an owner's rows without
+    a repository form one. Null ids and repeated rows pass through, and repeats change no count.
+    Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(docs, repository.alias("repository"), owner.alias("owner"))
     matches = F.concat(*(_matches(kind, number) for number, kind in enumerate(kinds)))
@@ -102,7 +102,7 @@ def scan_secrets(
 
 
 def _matches(kind: Kind, kind_no: int) -> Column:
-    """A text's matches of one kind, each with the ``stride`` from the end of the last to its own."""
+    """A text's matches of one kind, each with the ``stride`` from the last one's end to its own."""
 
     def described(secret: Column, number: Column, strides: Column) -> Column:
         is_varied = F.size(F.array_distinct(F.split(secret, ""))) >= _LEAST_CHARACTERS

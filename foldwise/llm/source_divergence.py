@@ -42,16 +42,17 @@ def audit_sources(
 
     A language keeps the V terms that are in ``min_documents`` of its rows. Where a kept term occurs
     n times among N, its rate is 1 + floor(10^9 * (n + smoothing) / (N + smoothing * V)), and a rate
-    p strays from a rate q by floor((p - q)^2 / q). Returns ``lang``, ``source``, ``part``, ``item``,
-    ``value`` and ``rank``, which counts from 1 by falling value, with ties in the items' UTF-8 order:
+    p strays from a rate q by floor((p - q)^2 / q). Returns ``lang``, ``source``, ``part``,
+    ``item``, ``value`` and ``rank``, which counts from 1 by falling value, with ties in the items'
+    UTF-8 order:
 
     - Part "pair": each other source of the language, and how far all kept terms stray from it.
     - Part "term": the ``top_terms`` that the group uses more than its language, and how far.
 
-    Null texts, languages and sources count as empty strings, and bytes that are not UTF-8 as U+FFFD.
-    A group without terms is still compared, at 0 if its language keeps none. Texts and terms of any
-    length count in full, and so does every repeat of a row. Other columns are ignored, and no rows
-    give no rows. ``block_cells`` sizes the tasks and does not change the result.
+    Null texts, languages and sources count as empty strings, and bytes that are not UTF-8 as
+    U+FFFD. A group without terms is still compared, at 0 if its language keeps none. Texts and
+    terms of any length count in full, and so does every repeat of a row. Other columns are ignored,
+    and no rows give no rows. ``block_cells`` sizes the tasks and does not change the result.
     """
     if smoothing < 1:
         raise ValueError("smoothing must be at least 1")
@@ -75,7 +76,7 @@ def audit_sources(
 
 
 def _kept_counts(texts: DataFrame, min_documents: int) -> DataFrame:
-    """Per group and kept ``term``: its ``n``, its ``lang_n``, and ``is_first`` in one of its groups.
+    """Per group and kept ``term``: its ``n``, its ``lang_n``, and ``is_first`` in one group only.
 
     One shuffle serves both sums. It brings a term at most one row per task and source.
     """

@@ -110,7 +110,8 @@ parts AS (
     SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
     FROM rates WHERE n > 0 AND p > q
 )
-SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+SELECT *,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
 FROM parts QUALIFY part = 'pair' OR rank <= 200
 """
 
@@ -159,8 +160,8 @@ pieces AS (
     FROM split
 ),
 spans AS (
-    SELECT doc_id, place, kind, sum(stride) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop,
-        stop - size AS start
+    SELECT doc_id, place, kind,
+        sum(stride) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop, stop - size AS start
     FROM pieces QUALIFY size >= least
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,

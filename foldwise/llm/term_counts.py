@@ -1,9 +1,9 @@
 """Exact term counts per group of documents, by length-bucketed packing.
 
 A term of up to 8 bytes is packed into one 64-bit word, and one of up to 16 bytes into two. These
-two buckets are radix-sorted. Longer terms go to buckets of 4, 8, 16 and more words, which are sorted
-by their bytes. Equal terms then stand in runs, and the runs are counted. No term holds a zero byte,
-so packing loses nothing: unlike hashes, the words give the term back and never collide.
+two buckets are radix-sorted. Longer terms go to buckets of 4, 8, 16 and more words, which are
+sorted by their bytes. Equal terms then stand in runs, and the runs are counted. No term holds a
+zero byte, so packing loses nothing: unlike hashes, the words give the term back and never collide.
 """
 
 from __future__ import annotations
@@ -124,8 +124,8 @@ def partial_term_counts(texts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Rows of the string columns ``by``, a ``term``, its occurrences ``n`` and its ``n_texts``.
 
     Terms are the runs of letters and non-ASCII characters in ``text``, with A to Z lower-cased. No
-    column may be null. Every task adds up its own counts in bounded memory, so a frequent term costs
-    the shuffle next to nothing; the caller sums the rows.
+    column may be null. Every task adds up its own counts in bounded memory, so a frequent term
+    costs the shuffle next to nothing; the caller sums the rows.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,7 @@
 """Language identification by held-out accuracy and on odd rows."""
 
+from collections import Counter
+
 import pytest
 
 from foldwise.llm.language_id import fit_language_filters
@@ -34,6 +36,22 @@ def test_unseen_texts_get_their_language(spark, filters):
     assert all(0.8 < row[2] <= 1 for row in found)
 
 
+def test_the_filters_decide_as_exact_sets_of_typical_grams_do(spark):
+    def grams(text):
+        data = f" {text} ".encode()
+        return [data[at : at + 4] for at in range(len(data) - 3)]
+
+    rows = [(lang, prose(lang, 200, LANGUAGES[lang])) for lang in ("l0", "l1", "l2")]
+    shares = [{g: n / len(grams(t)) for g, n in Counter(grams(t)).items()} for _, t in rows]
+    sets = [{g for g in own if 4 * own[g] >= max(s.get(g, 0) for s in shares)} for own in shares]
+    texts, expected = [prose(n, 9, LANGUAGES["l0"] + LANGUAGES["l2"]) for n in range(40)], []
+    for number, text in enumerate(texts):
+        hits = [sum(gram in own for gram in grams(text)) for own in sets]
+        expected.append((number, f"l{hits.index(max(hits))}", max(hits) / len(grams(text))))
+    found = fit_language_filters(labelled(spark, rows)).identify(documents(spark, texts))
+    assert tuples(found, "doc_id", "lang_pred", "score") == expected
+
+
 def test_odd_rows(spark, filters):
     long = prose(1, 300, LANGUAGES["l7"]).split()[0] + " 1" * 200_000
     rows = [(1, None), (2, ""), (3, "12 ?! ☃"), (4, "zzz"), (4, "zzz"), (None, long)]
