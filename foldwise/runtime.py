@@ -56,6 +56,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def session_for_loops(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that frees a query's shuffle files as soon as it ends.
+
+    Otherwise they stay until a garbage collection, and a loop of heavy shuffles fills the disks.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(name) or not name.startswith("spark."):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    return own
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` cached for the duration of a block that reads it several times."""
