@@ -6,22 +6,25 @@ excludes its own bytes from the shorter contexts, as they would have been coded
 
 The trie is a table. A gram is a context with the byte after it, packed into a number whose lowest
 byte is the oldest, so a shift by eight bits steps to the parent context. All contexts that end in
-the same two bytes form a subtrie, which one task evaluates; the two levels above the subtries have
-at most 65,792 entries and are broadcast.
+the same two bytes form a subtrie. A task evaluates a subtrie, or if that is heavy some of its
+branches together with its root. The two levels above have at most 65,792 entries and are broadcast.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.words import byte_grams, run_starts, single_spaced
-from foldwise.runtime import parallelism
+from foldwise.runtime import materialize, parallelism
 
 MAX_ORDER = 6
 
+# The trie is cut into about this many shares per task, which evens out hash collisions.
+_SHARES_PER_TASK = 4
+
 # UTF-8 never uses this byte. It fills the context before a text and is the symbol that ends it.
 _BOUNDARY = b"\xff"
 _ALPHABET = 256
@@ -49,8 +52,10 @@ def gram_scores(counts: DataFrame, order: int) -> DataFrame:
 
     ``counts`` has one row per gram, with its occurrences in the training texts as ``trained``.
     """
-    last_two = F.shiftright("key", 8 * (order - 1)).alias("key")
-    top = counts.groupBy(last_two).agg(F.sum("trained").alias("trained")).toArrow()
+    trained, tasks = F.sum("trained").alias("trained"), parallelism(counts.sparkSession)
+    last_three = F.shiftright("key", 8 * (order - 2)).alias("key")
+    roots = materialize(counts.groupBy(last_three).agg(trained, F.count("*").alias("grams")))
+    top = roots.groupBy(F.shiftright("key", 8).alias("key")).agg(trained, F.sum("grams")).toArrow()
     pair_counts = np.zeros(_ALPHABET**2, np.int64)
     pair_counts[top["key"].to_numpy()] = top["trained"].to_numpy()
     by_byte_and_previous = pair_counts.reshape(_ALPHABET, _ALPHABET)
@@ -58,19 +63,35 @@ def gram_scores(counts: DataFrame, order: int) -> DataFrame:
         (by_byte_and_previous, by_byte_and_previous.sum(axis=1))
     )
 
-    def evaluate(subtrie: pa.Table) -> pa.Table:
+    def evaluate(rows: pa.Table) -> pa.Table:
+        subtrie, root = rows.drop_null(), rows.filter(rows["n"].is_null())
+        if not len(subtrie):
+            return pa.table({})
         grams, trained = subtrie["key"].to_numpy(), subtrie["trained"].to_numpy()
         after_one, after_none = upper_levels.value
         previous, alphabet = grams[0] >> 8 * (order - 1) & 255, np.arange(_ALPHABET)
-        levels = [_Level(grams >> 8 * drop, trained, order - drop) for drop in range(order - 1)]
+        levels = [_Level(grams >> 8 * drop, trained, order - drop) for drop in range(order - 2)]
+        levels.append(_Level(root["key"].to_numpy(), root["trained"].to_numpy(), 2))
         levels.append(_Level(alphabet << 8 | previous, after_one[:, previous], 1))
         levels.append(_Level(alphabet, after_none, 0))
         return pa.table(
             {"key": grams, "n": subtrie["n"], "score": _log_probabilities(grams, levels)}
         )
 
-    subtries = counts.withColumn("subtrie", F.shiftright("key", 8 * (order - 2)) % 2**16)
-    grouped = subtries.repartition(parallelism(counts.sparkSession), "subtrie").groupBy("subtrie")
+    share = int(np.sum(top["sum(grams)"].to_numpy())) // (_SHARES_PER_TASK * tasks) + 1
+    salts = F.least(F.ceil(F.sum("grams") / share), F.lit(_ALPHABET)).alias("salts")
+    subtries = F.broadcast(roots.groupBy((F.col("key") % 2**16).alias("subtrie")).agg(salts))
+
+    def salted(rows: DataFrame, root: Column, salt: Column) -> DataFrame:
+        placed = rows.withColumn("subtrie", root % 2**16).join(subtries, "subtrie")
+        return placed.withColumn("salt", salt).drop("salts", "grams")
+
+    branch = F.shiftright("key", 8 * max(order - 3, 0)) % _ALPHABET
+    dealt = salted(counts, last_three, branch % F.col("salts")).unionByName(
+        salted(roots, F.col("key"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1))),
+        allowMissingColumns=True,
+    )
+    grouped = dealt.repartition(tasks, "subtrie", "salt").groupBy("subtrie", "salt")
     return grouped.applyInArrow(evaluate, "key bigint, n bigint, score double")
 
 
