@@ -9,6 +9,10 @@
    and return link counts and a spanning forest instead of pairs.
 5. The forests are merged into connected components.
 
+Counting links takes every pair of a block's subtrees, but components do not. For these alone, each
+subtree first meets a few others. Only the sets that are still outside their block's largest
+component then meet all the rest, so a connected group of near copies costs linear time.
+
 Shingles are compared by 64-bit tokens, so results are exact up to hash collisions.
 """
 
@@ -19,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,18 +37,24 @@ from foldwise.operators.joins import attach
 from foldwise.runtime import broadcast_if_small, materialize, parallelism
 
 _TOKENS_PER_SUBTREE = 2**19
+# A block's subtrees first meet along a tree with this many children, which keeps its paths short.
+_NEIGHBOURS = 16
 
 
 def similarity_classes(
-    docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5), subtree_sets: int = 1024
+    docs: DataFrame,
+    width: int = 5,
+    threshold: Fraction = Fraction(4, 5),
+    subtree_sets: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``width``-word shingles reach a Jaccard ``threshold``.
 
     Words are separated by ASCII white space, with A to Z lower-cased; a text with fewer than
     ``width`` words is one shingle. Returns per ``doc_id`` the size of its set as ``n_shingles``,
-    the smallest id that its links lead to as ``component_id``, and ``n_links``, the number of
-    documents that it links to directly. ``subtree_sets`` sizes the tasks and does not change the
-    result.
+    the smallest id that its links lead to as ``component_id``, and with ``count_links`` the number
+    of documents that it links to directly as ``n_links``. ``subtree_sets`` sizes the tasks and does
+    not change the result.
 
     Null and wordless texts link with nothing, and so does a null id. Rows that share an id give
     one row, for the largest of their sets. Long texts count whole, and no rows give no rows.
@@ -69,13 +79,22 @@ def similarity_classes(
         .repartition("doc_id")
         .dropDuplicates(["doc_id"])
     )
-    subtrees = materialize(_subtrees(sets, threshold, subtree_sets))
-    links = materialize(_links(subtrees, threshold))
+    members = materialize(block_memberships(sets, threshold))
+
+    def links_among(own: DataFrame) -> DataFrame:
+        return materialize(_links(materialize(_subtrees(sets, own, subtree_sets)), threshold))
+
+    links = links_among(members.withColumn("is_open", F.lit(count_links)))
+    roots = connected_components(links, "doc_id", "reached")
+    if not count_links and not (strays := _with_strays(members, roots, subtree_sets)).isEmpty():
+        further = links_among(strays).select("doc_id", "reached")
+        roots = connected_components(roots.union(further), "node", "root")
 
-    roots = connected_components(links, "doc_id", "reached").withColumnRenamed("node", "doc_id")
+    roots = roots.withColumnRenamed("node", "doc_id")
     classes = (
         distinct.join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .join(roots, "doc_id", "left")
+        .where((F.col("copies") > 1) | F.coalesce("links", "root").isNotNull())
         .select(
             F.col("digest").alias("set"),
             "copies",
@@ -86,21 +105,58 @@ def similarity_classes(
     # A document that cannot link gets a key of its own, which matches no class.
     own_key = F.concat_ws(":", F.lit("alone"), "doc_id").cast("binary")
     keyed = described.withColumn("set", F.when(can_link, F.col("digest")).otherwise(own_key))
-    return attach(keyed, classes.where(F.col("n_links") > 0), "set", "copies", "doc_id").select(
+    found = attach(keyed, classes, "set", "copies", "doc_id").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return found if count_links else found.drop("n_links")
 
 
-def _subtrees(sets: DataFrame, threshold: Fraction, subtree_sets: int) -> DataFrame:
-    """Cut every block of two or more sets into as many ``parts`` as its size needs."""
-    members = materialize(block_memberships(sets, threshold))
-    parts = F.greatest(F.count("*") / subtree_sets, F.sum("size") / _TOKENS_PER_SUBTREE)
-    blocks = members.groupBy("block").agg(F.count("*").alias("n"), F.ceil(parts).alias("parts"))
+def _parts_for(chosen: Column, subtree_sets: int) -> Column:
+    """Into how many subtrees the ``chosen`` members of a block are cut."""
+    tokens = F.sum(F.when(chosen, F.col("size")))
+    return F.ceil(F.greatest(F.count_if(chosen) / subtree_sets, tokens / _TOKENS_PER_SUBTREE))
+
+
+def _with_strays(members: DataFrame, roots: DataFrame, subtree_sets: int) -> DataFrame:
+    """The members of the blocks in which sets that have not met may still join two components.
+
+    ``is_open`` marks those outside their block's largest component.
+    """
+    parts = _parts_for(F.lit(True), subtree_sets).alias("parts")
+    large = members.groupBy("block").agg(F.count("*").alias("n"), parts).where(F.col("parts") > 2)
+    if (large := materialize(large.drop("parts"))).isEmpty():
+        return members.limit(0)
+    rooted = materialize(
+        attach(members, large, "block", "n", "doc_id", "inner")
+        .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .withColumn("root", F.coalesce("root", "doc_id"))
+    )
+    components = rooted.groupBy("block", "n", "root").count()
+    largest = components.groupBy("block", "n").agg(F.max(F.struct("count", "root")).alias("main"))
+    divided = largest.where(F.col("main.count") < F.col("n"))
+    undecided = attach(rooted.drop("n"), divided, "block", "n", "doc_id", "inner")
+    is_open = (F.col("root") != F.col("main.root")).alias("is_open")
+    return undecided.select(*members.columns, is_open)
+
+
+def _subtrees(sets: DataFrame, members: DataFrame, subtree_sets: int) -> DataFrame:
+    """Cut every block of two or more sets into as many ``parts`` as its size needs.
+
+    The first ``open_parts`` hold the members marked ``is_open``, which have to meet all others.
+    """
+    is_open, open_parts, key = F.col("is_open"), F.col("open_parts"), F.xxhash64("doc_id")
+    sides = [_parts_for(chosen, subtree_sets) for chosen in (is_open, ~is_open)]
+    blocks = members.groupBy("block").agg(
+        F.count("*").alias("n"), sides[0].alias("open_parts"), sum(sides).alias("parts")
+    )
+    part = F.when(is_open, F.pmod(key, open_parts)).otherwise(
+        open_parts + F.pmod(key, F.col("parts") - open_parts)
+    )
     placed = attach(members, blocks.where(F.col("n") > 1), "block", "n", "doc_id", "inner").select(
-        "doc_id", "block", "earlier", "parts", F.pmod(F.xxhash64("doc_id"), "parts").alias("part")
+        "doc_id", "block", "earlier", "parts", "open_parts", part.alias("part")
     )
     schema = to_arrow_schema(StructType.fromDDL(SUBTREE_SCHEMA))
 
@@ -113,7 +169,7 @@ def _subtrees(sets: DataFrame, threshold: Fraction, subtree_sets: int) -> DataFr
     return (
         sets.join(broadcast_if_small(placed), "doc_id")
         .repartition("block", "part")
-        .groupBy("block", "part", "parts")
+        .groupBy("block", "part", "parts", "open_parts")
         .agg(
             F.collect_list(F.struct("doc_id", "copies", "size", "earlier", "tokens")).alias("sets")
         )
@@ -177,12 +233,18 @@ def _subtree_at(batch: pa.RecordBatch, row: int, side: str) -> Subtree:
 
 
 def _root_pairs(subtrees: DataFrame, threshold: Fraction) -> DataFrame:
-    """Ordered pairs of a block's subtrees, unless their sizes or an earlier block rule them out.
+    """Ordered pairs of subtrees that are to meet, unless sizes or an earlier block rule them out.
 
     ``all_link`` marks the pairs in which even the smallest possible overlap is enough. ``first_id``
     and ``copies`` are those of the other subtree.
     """
-    partners = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other_part")
+    part = F.col("part")
+    in_full = F.when(part < F.col("open_parts"), F.col("parts")).otherwise(F.col("open_parts"))
+    children = F.sequence(part * _NEIGHBOURS + 1, (part + 1) * _NEIGHBOURS)
+    neighbours = F.array_append(children, F.floor((part - 1) / _NEIGHBOURS))
+    either = F.array_union(F.sequence(F.lit(-1), in_full - 1), neighbours)
+    existing = F.filter(either, lambda own: own.between(0, F.col("parts") - 1))
+    partners = F.explode(existing).alias("other_part")
     others = subtrees.select(
         "block", F.col("part").alias("other_part"), F.col("root").alias("other")
     )
@@ -208,5 +270,5 @@ def drop_near_copies(
     docs: DataFrame, width: int = 5, threshold: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """``docs`` with all its columns and only the smallest id of each similarity class."""
-    classes = similarity_classes(docs, width, threshold)
+    classes = similarity_classes(docs, width, threshold, count_links=False)
     return without_ids(docs, classes.where(F.col("component_id") != F.col("doc_id")))

@@ -45,7 +45,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its class of those that share nine tenths of their 3-word shingles."""
-    return similarity_classes(read_table(spark, data_dir, "documents"), 3, Fraction(9, 10))
+    docs = read_table(spark, data_dir, "documents")
+    return similarity_classes(docs, 3, Fraction(9, 10), count_links=False)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,7 @@ reach AS (
     SELECT reach.doc_id, partner FROM reach JOIN links ON links.doc_id = reached
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-    (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+    (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id
 FROM sets
 """
 

@@ -18,7 +18,7 @@ from foldwise.llm.words import offsets_of, run_starts
 # ``lacking`` is the most tokens of the centre that one set lacks. ``claimed`` lists the earlier
 # blocks that all sets are in, and ``is_first`` says that no set has an earlier block.
 SUBTREE_SCHEMA = """
-    block bigint, part bigint, parts bigint,
+    block bigint, part bigint, parts bigint, open_parts bigint,
     root struct<
         first_id: bigint, copies: bigint, min_size: bigint, max_size: bigint, lacking: bigint,
         centre: array<bigint>, claimed: array<bigint>, is_first: boolean>,
