@@ -37,7 +37,19 @@ _BLOCKED = """
     spam-mailer.example/bulk  spamlinks.example.net/en/1044  ads.clicknet.example/banner/300x250
     adserver.example.org/click  tracker.adflow.example.net/pixel.gif  popup-ads.example/redirect
     click-tracker.example.com/r/8  linkfarm.example/seo/backlinks  buy-backlinks.example.org/
-    malware-host.example/payload.exe"""
+    malware-host.example/payload.exe  casino-bonus.example.net/slots/jackpot
+    www.poker-casino.example.com/roulette  m.betting-win.example/poker/bets
+    slots-casino.example.org/es/free-spins  www.lottery-jackpot.example.com/win-cash
+    bets-online.example/casino/live  viagra-pills.example.com/buy-cheap
+    www.cialis-meds.example/order-pills  m.steroids-direct.example.net/buy
+    rx-meds.example.org/viagra/no-prescription  www.xxx-porn.example/sex-videos
+    adult-cams.example.net/nude/live  m.sex-dating.example.org/hot-girls
+    www.escort-girls.example.com/adult  pornhd.example/xxx/cams  crack-keygen.example.org/warez
+    www.torrent-warez.example/free-movies  m.serials.example.com/keygen/crack
+    cash-loans.example.com/payday/apply  www.giveaway-prize.example.net/win/claim
+    verify-account.example.org/secure/login  m.replica-bags.example/buy-cheap
+    www.seo-backlinks.example.net/spam  banner-ads.example.org/click/tracker
+    popup.adtracker.example/ads/redirect"""
 
 # These are in the style of sites worth keeping. Most names say nothing about their topic.
 _ALLOWED = """
@@ -73,11 +85,18 @@ _ALLOWED = """
     www.kestrel.example.org/  lindenau.example/impressum  blog.ferreira.example.com/es/2019/
     m.whitlock.example.net/  anselm.example.org/cv.pdf  www.redhill.example/shop/teapots
     nation.example.com/opinion/6  www.inglewood.example.net/en/  blog.noether.example.org/rings
-    ww2.tiverton.example/news/31  edenhall.example.org/  www.haverly.example.com/jobs/204"""
+    ww2.tiverton.example/news/31  edenhall.example.org/  www.haverly.example.com/jobs/204
+    science-news.example.net/research/2  www.history-museum.example.com/archive
+    music-forum.example/thread/9  m.school-library.example.org/books
+    www.travel-notes.example/blog/2022  docs.wikitools.example.net/manual
+    www.aldous.example.org/en/3307  m.ravensworth.example.com/fr/  blog.ostrova.example/notes/14
+    pemberton.example.net/de/560  www.thessaly.example/about  m.ingram.example.org/es/27.html
+    www.calloway.example.net/team  hendry.example/page/3  blog.unwin.example.org/essays/8
+    www.lathom.example.com/en/  m.sorensen.example.net/contact  www.enderby.example.org/fr/901"""
 
 
 def starter_urls(spark: SparkSession) -> DataFrame:
-    """The ``url`` and ``verdict`` of about 150 sites; add your own rows with ``union``."""
+    """The ``url`` and ``verdict`` of about 190 sites; add your own rows with ``union``."""
     rows = [
         {"url": f"https://{address}", "verdict": verdict}
         for verdict, addresses in ((BLOCK, _BLOCKED), (ALLOW, _ALLOWED))

@@ -13,7 +13,7 @@ from foldwise.llm.queries import toxicity_scores
 from foldwise.llm.toxicity import _learn_lexicon, fit_toxicity
 from foldwise.llm.toxicity_features import FEATURES, Texts
 from foldwise.sources.tables import from_records
-from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples
+from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples, with_bad_bytes
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -104,9 +104,9 @@ def test_new_texts_and_odd_rows(spark, model):
         (4, None),
         (5, ""),
         (6, prose("long", 100_000)),
-        (None, insulting("nameless")),
+        (None, insulting("nameless") + " ¤"),
     ]
-    docs = documents(spark, rows, "score", "prediction", "probability")
+    docs = with_bad_bytes(documents(spark, rows, "score", "prediction", "probability"))
     scores = tuples(model.score(docs), "doc_id", "score")
     assert [round(score) for _, score in scores] == [1, 1, 0, 0, 0, 0, 0, 1]
     assert scores[4][1] == scores[5][1] and all(0 <= score <= 1 for _, score in scores)

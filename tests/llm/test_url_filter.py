@@ -1,5 +1,6 @@
 """URL rules against hand-worked cases, and the model against unseen URLs."""
 
+from functools import partial
 from itertools import product
 
 import pytest
@@ -10,6 +11,7 @@ from foldwise.llm.corpus import read_table
 from foldwise.llm.queries import URL_RULES, url_verdicts
 from foldwise.llm.starter_urls import starter_urls
 from foldwise.llm.url_filter import Rule, UrlModel, fit_url_model, gram_hashes, judge_urls
+from foldwise.runtime import concurrently
 from foldwise.sources.tables import from_records
 from tests.llm.corpus import prose, sample_dir, sample_rows, tuples
 from tests.support import final_plan
@@ -64,11 +66,15 @@ def test_rules_and_their_ties_equal_a_plain_search(spark):
 
 def test_the_starter_table_judges_hosts_that_it_has_not_seen(spark):
     rows = starter_urls(spark).collect()
-    learnt = labelled_urls(spark, [row for number, row in enumerate(rows) if number % 5])
-    held_out = pages(spark, enumerate(row.url for row in rows[::5]))
-    judged = judge_urls(held_out, fit_url_model(learnt))
-    hits = [rows[5 * number].verdict == own for number, own in tuples(judged, "page_id", "verdict")]
-    assert sum(hits) >= 0.8 * len(hits)
+
+    def hits_in(fold):
+        learnt = labelled_urls(spark, [row for n, row in enumerate(rows) if n % 5 != fold])
+        held_out = pages(spark, [(n, row.url) for n, row in enumerate(rows) if n % 5 == fold])
+        judged = judge_urls(held_out, fit_url_model(learnt)).collect()
+        return sum(row.verdict == rows[row.page_id].verdict for row in judged)
+
+    hits = concurrently(spark, *(partial(hits_in, fold) for fold in range(5)))
+    assert sum(hits) >= 0.8 * len(rows)
 
     # These addresses are made up for the test.
     expected = {
