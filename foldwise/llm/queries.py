@@ -136,15 +136,14 @@ def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_sources(read_table(spark, data_dir, "documents"))
 
 
-def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten hard negatives for each of five positives of every hundredth embedding.
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Ten hard negatives among all rows for each of five positives of every hundredth row."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % 100 == 0)
 
-    Every seventh row counts under the next of the ten labels, as noisy labels would have it.
-    """
-    vec_id, label = F.col("vec_id"), F.col("label").cast("bigint")
-    noisy = F.when(vec_id % 7 == 0, (label + 1) % 10).otherwise(label)
-    embeddings = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
-    return mine_hard_negatives(embeddings, vec_id % 100 == 0)
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``training_triples`` of all embeddings."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:

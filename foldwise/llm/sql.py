@@ -114,10 +114,9 @@ SELECT *,
 FROM parts QUALIFY part = 'pair' OR rank <= 200
 """
 
-HARD_NEGATIVES = """
+TRAINING_TRIPLES = """
 WITH usable AS (
-    SELECT vec_id, if(vec_id % 7 = 0, (label::BIGINT + 1) % 10, label) AS label,
-        [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
     FROM embeddings
     WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
