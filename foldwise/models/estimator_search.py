@@ -1,9 +1,9 @@
 """Cross-validated search over any ``pyspark.ml`` estimator, grid and evaluator.
 
 Unlike ``CrossValidator``, it keeps the score of every fold, and a candidate that cannot be fitted
-ranks last instead of ending the search. Folds and candidates run as concurrent Spark jobs on the
-one stored table. An estimator that can share work between candidates does so through
-``fitMultiple``.
+ranks last instead of ending the search. The folds run as concurrent Spark jobs on the one stored
+table. An estimator can share work between candidates through ``fitMultiple``, and an evaluator by
+being a ``BatchEvaluator``.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from __future__ import annotations
 import json
 import logging
 import math
+from abc import abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 from typing import Any, NamedTuple
@@ -32,6 +33,17 @@ log = logging.getLogger(__name__)
 Grid = Sequence[Mapping[Param, Any]]
 
 
+class BatchEvaluator(Evaluator):
+    """An evaluator that scores several tables in the Spark jobs that one would take."""
+
+    @abstractmethod
+    def evaluate_all(self, datasets: Sequence[DataFrame]) -> list[float]:
+        """The score of each of one or more tables."""
+
+    def _evaluate(self, dataset: DataFrame) -> float:
+        return self.evaluate_all([dataset])[0]
+
+
 class FoldScore(NamedTuple):
     """A candidate's score on one fold. It is None if undefined, or if there was an ``error``."""
 
@@ -92,10 +104,11 @@ class EstimatorSearch:
         return from_records(spark, rows, "candidate_no int, fold int, score double, error string")
 
 
-def defined_score(evaluator: Evaluator, scored: DataFrame) -> float | None:
-    """The evaluator's score, with None for the NaN by which it says that there is none."""
-    score = evaluator.evaluate(scored)
-    return None if score is None or math.isnan(score) else float(score)
+def defined_scores(evaluator: Evaluator, scored: Sequence[DataFrame]) -> list[float | None]:
+    """Each table's score, with None for the NaN by which an evaluator says that there is none."""
+    in_one_go = scored and isinstance(evaluator, BatchEvaluator)
+    scores = evaluator.evaluate_all(scored) if in_one_go else map(evaluator.evaluate, scored)
+    return [None if score is None or math.isnan(score) else float(score) for score in scores]
 
 
 def search_estimator(
@@ -109,20 +122,20 @@ def search_estimator(
         raise ValueError("the grid has no candidates")
 
     def scores_on(fold: int) -> list[FoldScore]:
-        held_out, scores = F.col("fold") == fold, {}
+        held_out, scored, scores = F.col("fold") == fold, {}, {}
         for candidate, fitted in _fits(estimator, rows.where(~held_out), grid):
             if isinstance(fitted, Exception):
                 log.warning("candidate %d failed on fold %d: %s", candidate + 1, fold, fitted)
                 scores[candidate] = FoldScore(None, f"{type(fitted).__name__}: {fitted}")
             else:
-                scored = fitted.transform(rows.where(held_out))
-                scores[candidate] = FoldScore(defined_score(evaluator, scored))
+                scored[candidate] = fitted.transform(rows.where(held_out))
+        scores |= zip(scored, map(FoldScore, defined_scores(evaluator, list(scored.values()))))
         return [scores[candidate] for candidate in range(len(grid))]
 
     by_fold = concurrently(rows.sparkSession, *(partial(scores_on, fold) for fold in range(folds)))
     search = EstimatorSearch(grid, list(zip(*by_fold)), evaluator.isLargerBetter())
     model = None if search.best is None else estimator.fit(rows, dict(grid[search.best]))
-    return EstimatorSearch(grid, search.scores, search.larger_is_better, model)
+    return replace(search, model=model)
 
 
 def _fits(

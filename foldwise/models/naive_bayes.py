@@ -9,14 +9,13 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldwise.functions.arrow import to_matrix
+from foldwise.functions.vectors import constant
 from foldwise.operators.encoding import FEATURES
 
 LOG_ODDS = "log_odds"
@@ -30,16 +29,15 @@ class GaussianNaiveBayesModel(Model, DefaultParamsReadable, DefaultParamsWritabl
     variances = Param(Params._dummy(), "variances", "per label, the variance of each feature")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        prior = self.getOrDefault(self.prior)
-        means, variances = (np.array(self.getOrDefault(own)) for own in ("means", "variances"))
-
-        @F.arrow_udf("double")
-        def log_odds(features: pa.Array) -> pa.Array:
-            gaps = to_matrix(features, means.shape[1])[:, None] - means
-            no, yes = (gaps**2 / variances + np.log(variances)).sum(axis=2).T
-            return pa.array(prior + (no - yes) / 2)
-
-        return dataset.withColumn(LOG_ODDS, log_odds(FEATURES))
+        def surprise(means: Sequence[float], variances: Sequence[float]) -> Column:
+            """Minus twice the log density of a row in one class, apart from a shared constant."""
+            centres, spreads = (constant(own, "array<double>") for own in (means, variances))
+            squares = F.transform(FEATURES, lambda x, at: (x - centres[at]) ** 2 / spreads[at])
+            widths = F.lit(sum(map(math.log, variances)))
+            return F.aggregate(squares, widths, lambda total, square: total + square)
+
+        no, yes = map(surprise, self.getOrDefault(self.means), self.getOrDefault(self.variances))
+        return dataset.withColumn(LOG_ODDS, self.getOrDefault(self.prior) + (no - yes) / 2)
 
 
 class GaussianNaiveBayes(Estimator):

@@ -13,8 +13,9 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldwise.models.estimator_search import Grid, defined_score, search_estimator
+from foldwise.models.estimator_search import BatchEvaluator, Grid, defined_scores, search_estimator
 from foldwise.models.naive_bayes import LOG_ODDS, GaussianNaiveBayes
+from foldwise.operators.cleaning import union_all
 from foldwise.operators.roc import roc_auc, score_counts
 from foldwise.plans.heart.prepare import FOLDS, Cohort
 from foldwise.sources.outputs import OutputFolder
@@ -25,13 +26,14 @@ SMOOTHINGS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0)
 _DECIMALS = 9
 
 
-class LogOddsAuc(Evaluator):
+class LogOddsAuc(BatchEvaluator):
     """The exact AUC of ``log_odds`` for label 1; NaN without rows of both labels."""
 
-    def _evaluate(self, dataset: DataFrame) -> float:
-        counts = score_counts(dataset, F.round(LOG_ODDS, _DECIMALS), F.col("label") == 1)
-        areas = [row.auc for row in roc_auc(counts).select("auc").collect()]
-        return math.nan if areas in ([], [None]) else areas[0]
+    def evaluate_all(self, datasets: Sequence[DataFrame]) -> list[float]:
+        curves = union_all([own.withColumn("curve", F.lit(at)) for at, own in enumerate(datasets)])
+        counts = score_counts(curves, F.round(LOG_ODDS, _DECIMALS), F.col("label") == 1, ["curve"])
+        areas = dict(roc_auc(counts, ["curve"]).select("curve", "auc").dropna().collect())
+        return [areas.get(curve, math.nan) for curve in range(len(datasets))]
 
 
 def run_custom_search(
@@ -44,7 +46,9 @@ def run_custom_search(
     """
     spark = folder.spark
     search = search_estimator(cohort.folded_train(), estimator, grid, evaluator, FOLDS)
-    test_score = search.model and defined_score(evaluator, search.model.transform(cohort.test))
+    test_score = None
+    if search.model is not None:
+        (test_score,) = defined_scores(evaluator, [search.model.transform(cohort.test)])
     if isinstance(search.model, MLWritable):
         place = f"fitted/{uuid.uuid4().hex}"
         search.model.save(f"{folder.path}/{place}")
