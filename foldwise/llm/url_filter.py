@@ -79,7 +79,7 @@ def gram_hashes(host: Column, path: Column) -> Column:
     return F.concat(*(hashes(*part, length) for part in parts.items() for length in _GRAM_LENGTHS))
 
 
-def fit_url_model(labelled: DataFrame, buckets: int = 2**14, penalty: float = 0.003) -> UrlModel:
+def fit_url_model(labelled: DataFrame, buckets: int = 2**16, penalty: float = 0.003) -> UrlModel:
     """Fit the model, with an L2 ``penalty``, to a table of ``url`` and ``verdict``.
 
     Rows whose verdict is neither "allow" nor "block" are ignored. If only one verdict occurs, the
