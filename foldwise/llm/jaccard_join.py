@@ -10,8 +10,9 @@
 5. The forests are merged into connected components.
 
 Counting links takes every pair of a block's subtrees, but components do not. For these alone, each
-subtree first meets a few others. Only the sets that are still outside their block's largest
-component then meet all the rest, so a connected group of near copies costs linear time.
+subtree of a large block first meets a few others. Only the sets that are still outside their
+block's largest component then meet all the rest, so a connected group of near copies costs linear
+time.
 
 Shingles are compared by 64-bit tokens, so results are exact up to hash collisions.
 """
@@ -37,7 +38,7 @@ from foldwise.operators.joins import attach
 from foldwise.runtime import broadcast_if_small, materialize, parallelism
 
 _TOKENS_PER_SUBTREE = 2**19
-# A block's subtrees first meet along a tree with this many children, which keeps its paths short.
+# Up to this many subtrees of a block all meet. More first meet along a tree of this fan-out.
 _NEIGHBOURS = 16
 
 
@@ -80,15 +81,14 @@ def similarity_classes(
         .dropDuplicates(["doc_id"])
     )
     members = materialize(block_memberships(sets, threshold))
-
-    def links_among(own: DataFrame) -> DataFrame:
-        return materialize(_links(materialize(_subtrees(sets, own, subtree_sets)), threshold))
-
-    links = links_among(members.withColumn("is_open", F.lit(count_links)))
+    everyone = members.withColumn("is_open", F.lit(count_links))
+    subtrees = materialize(_subtrees(sets, everyone, subtree_sets))
+    links = materialize(_links(subtrees, threshold))
     roots = connected_components(links, "doc_id", "reached")
-    if not count_links and not (strays := _with_strays(members, roots, subtree_sets)).isEmpty():
-        further = links_among(strays).select("doc_id", "reached")
-        roots = connected_components(roots.union(further), "node", "root")
+    unmet = subtrees.where(F.col("open_parts") < F.col("parts"))
+    if unmet.count() and (strays := materialize(_with_strays(members, unmet, roots))).count():
+        further = _links(materialize(_subtrees(sets, strays, subtree_sets)), threshold)
+        roots = connected_components(roots.union(further.drop("links")), "node", "root")
 
     roots = roots.withColumnRenamed("node", "doc_id")
     classes = (
@@ -120,15 +120,12 @@ def _parts_for(chosen: Column, subtree_sets: int) -> Column:
     return F.ceil(F.greatest(F.count_if(chosen) / subtree_sets, tokens / _TOKENS_PER_SUBTREE))
 
 
-def _with_strays(members: DataFrame, roots: DataFrame, subtree_sets: int) -> DataFrame:
-    """The members of the blocks in which sets that have not met may still join two components.
+def _with_strays(members: DataFrame, unmet: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of the blocks whose ``unmet`` subtrees may still join two components.
 
     ``is_open`` marks those outside their block's largest component.
     """
-    parts = _parts_for(F.lit(True), subtree_sets).alias("parts")
-    large = members.groupBy("block").agg(F.count("*").alias("n"), parts).where(F.col("parts") > 2)
-    if (large := materialize(large.drop("parts"))).isEmpty():
-        return members.limit(0)
+    large = unmet.groupBy("block").agg(F.sum(F.size("members")).alias("n"))
     rooted = materialize(
         attach(members, large, "block", "n", "doc_id", "inner")
         .join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
@@ -145,14 +142,18 @@ def _with_strays(members: DataFrame, roots: DataFrame, subtree_sets: int) -> Dat
 def _subtrees(sets: DataFrame, members: DataFrame, subtree_sets: int) -> DataFrame:
     """Cut every block of two or more sets into as many ``parts`` as its size needs.
 
-    The first ``open_parts`` hold the members marked ``is_open``, which have to meet all others.
+    The first ``open_parts`` hold the members marked ``is_open``, which have to meet all others. In
+    a block of few parts all are open, as that costs less than coming back to it.
     """
     is_open, open_parts, key = F.col("is_open"), F.col("open_parts"), F.xxhash64("doc_id")
-    sides = [_parts_for(chosen, subtree_sets) for chosen in (is_open, ~is_open)]
+    for_open = _parts_for(is_open, subtree_sets)
+    parts = for_open + _parts_for(~is_open, subtree_sets)
     blocks = members.groupBy("block").agg(
-        F.count("*").alias("n"), sides[0].alias("open_parts"), sum(sides).alias("parts")
+        F.count("*").alias("n"),
+        parts.alias("parts"),
+        F.when(parts <= _NEIGHBOURS, parts).otherwise(for_open).alias("open_parts"),
     )
-    part = F.when(is_open, F.pmod(key, open_parts)).otherwise(
+    part = F.when(is_open | (open_parts == F.col("parts")), F.pmod(key, open_parts)).otherwise(
         open_parts + F.pmod(key, F.col("parts") - open_parts)
     )
     placed = attach(members, blocks.where(F.col("n") > 1), "block", "n", "doc_id", "inner").select(
