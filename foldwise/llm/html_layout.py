@@ -8,6 +8,7 @@ share of the text that is left.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Container, Iterator, Sequence
 from dataclasses import dataclass, field
 
@@ -82,18 +83,20 @@ class Layout:
 
     def marked(self) -> set[Element]:
         """What markup rules out: furniture, other articles and everything beside the story."""
-        elements, body = self._elements, self._body
+        elements, body, title = self._elements, self._body, self._title
         # Where a page shows that its place for content is empty, no doubtful element stands in.
-        has_place = any(own.is_article or own.tag == "main" for own in elements)
-        spared = body if self._story or not has_place else elements[0]
+        places = (own for own in elements if own.is_article or own.tag == "main")
+        is_empty = any(self._factor[own] and not self._total[own] for own in places)
+        spared = elements[0] if is_empty and not self._story else body
         suspects = (own for own in elements if own.mark < UNMARKED or own.is_article)
         marked = self._with_descendants(own for own in suspects if not own.holds(spared))
-        if self._story:
-            marked.update(elements[: body.number], elements[body.last + 1 :])
-        if not body.holds(self._title) and self._factor[self._title] >= self._factor[body]:
-            in_title = elements[self._title.number : self._title.last + 1]
-            marked -= {own for own in in_title if self._factor[own]}
-        return marked
+        if not self._story:
+            return marked
+        # A title in the story's own wrapper brings along what stands between them, such as a lead.
+        leads_in = title.parent.holds(body) and title.parent.tag not in ("", "html", "body")
+        opening = elements[title.number : body.number if leads_in else title.last + 1]
+        beside = {*elements[: body.number], *elements[body.last + 1 :]}
+        return marked | beside.difference(opening)
 
     def _with_descendants(self, tops: Iterator[Element]) -> set[Element]:
         """``tops`` come in document order."""
@@ -125,8 +128,10 @@ class Layout:
         """The article or area that markup names as the content, if its share of the text agrees."""
         total, outside = self._total, self._total[self._elements[0]]
         areas = [own for own in self._elements if own.is_content_area and total[own]]
+        # An area that has a twin holds only a part of the text.
+        alike = Counter(own.path for own in areas)
         areas = [own for own in areas if own.tag == "main"] or [
-            own for own in areas if 2 * total[own] > outside
+            own for own in areas if 2 * total[own] > outside and alike[own.path] == 1
         ]
         area = areas[0] if areas else None
 

@@ -1,7 +1,5 @@
 """The whole pipeline on a corpus with planted cases."""
 
-import pytest
-
 import corpus_pipeline
 from foldwise.sources.outputs import OutputFolder
 from foldwise.sources.tables import from_records
