@@ -72,7 +72,7 @@ class _Directory:
             by_end = {at + struct.unpack_from(_END, tail, at)[-1]: at for at in marks[::-1]}
             at = by_end.get(len(tail) - _END_SIZE, marks[-1])
             (_, disk, size, start, _), end = struct.unpack_from(_END, tail, at), tail_start + at
-            if (locator := tail[:at][-_LOCATOR_64_SIZE :]).startswith(_LOCATOR_64_MARK):
+            if (locator := tail[:at][-_LOCATOR_64_SIZE:]).startswith(_LOCATOR_64_MARK):
                 _, end = struct.unpack(_LOCATOR_64, locator)
                 mark, size, start = struct.unpack(_END_64, file.read_at(_END_64_SIZE, end))
                 if mark != _END_64_MARK:
