@@ -46,13 +46,14 @@ class UrlModel:
 
     def block_probability(self, host: Column, path: Column) -> Column:
         """How likely the labelled URLs make it that this one should be blocked."""
-        weights = constant(self.weights, "array<double>")
-        # HashingTF puts a bigint into this same bucket.
-        margin = F.aggregate(
-            gram_hashes(host, path),
-            F.lit(self.intercept),
-            lambda total, gram: total + weights[F.pmod(F.hash(gram), F.lit(len(self.weights)))],
-        )
+        # Most buckets are empty, and unlike a zero a null costs a task nothing to unpack.
+        weights = constant([weight or None for weight in self.weights], "array<double>")
+
+        def add(total: Column, gram: Column) -> Column:
+            # HashingTF puts a bigint into this same bucket.
+            return total + F.zeroifnull(weights[F.pmod(F.hash(gram), F.lit(len(self.weights)))])
+
+        margin = F.aggregate(gram_hashes(host, path), F.lit(self.intercept), add)
         return 1 / (1 + F.exp(-margin))
 
 
