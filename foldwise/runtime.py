@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -24,6 +25,8 @@ _LEAST_ROW_BYTES = 32
 # Spark starts a scan task per 4 MB, so less than this per core leaves half of the cores idle.
 SPREAD_BYTES_PER_CORE = 2 * 2**20
 
+_innermost_block: ContextVar[TemporaryCheckpoints | None] = ContextVar("block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every node can reach, as named by ``spark.checkpoint.dir``.
@@ -53,7 +56,43 @@ def parallelism(spark: SparkSession) -> int:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if block := _innermost_block.get():
+        block._made.append(stored)
+    return stored
+
+
+class TemporaryCheckpoints:
+    """A ``with`` block at whose end everything that ``materialize`` stored within it is removed.
+
+    Spark keeps checkpoints for good, so a loop would leave a copy of its data for every step. Only
+    what this thread stored inside the block is ever removed, and cannot be read afterwards.
+    """
+
+    def __enter__(self) -> TemporaryCheckpoints:
+        self._made: list[DataFrame] = []
+        self._outer = _innermost_block.get()
+        _innermost_block.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _innermost_block.set(self._outer)
+        self.drop_all_but(None)
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let one of the block's checkpoints outlast it, as if it had been made outside."""
+        self._made.remove(stored)
+        if self._outer:
+            self._outer._made.append(stored)
+        return stored
+
+    def drop_all_but(self, needed: DataFrame | None) -> None:
+        """Remove the block's other checkpoints right away."""
+        for stored in [own for own in self._made if own is not needed]:
+            self._made.remove(stored)
+            spark, rows = stored.sparkSession, stored._jdf.queryExecution().logical().rdd()
+            folder = spark._jvm.org.apache.hadoop.fs.Path(rows.getCheckpointFile().get())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def session_for_loops(spark: SparkSession) -> SparkSession:

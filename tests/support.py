@@ -87,6 +87,11 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def checkpoints_of(spark):
+    """The folders of all checkpoints that the session has in storage."""
+    return set(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 @contextmanager
 def settings(spark, changes):
     """Change settings of the session for the duration of a block."""
