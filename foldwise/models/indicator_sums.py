@@ -2,22 +2,39 @@
 
 Rows have a ``fold``, a ``target`` and the ``positions`` of their terms that are 1. Fit f learns
 from all folds but f, and the last fit, whose number no fold has, from all rows.
+
+Only vectors with an entry per term are collected. The counts of pairs stay in the shared folder,
+and a correlation matrix exists only in the task that uses it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from foldwise.models.sums import sparse_sum_over_partitions, sum_over_partitions
+from pyspark.sql import functions as F
+
+from foldwise.functions.arrow import from_matrix
+from foldwise.models.sums import (
+    SparseSum,
+    sparse_parts,
+    sparse_sum_over_partitions,
+    sum_over_partitions,
+)
+from foldwise.operators.cleaning import union_all
 from foldwise.operators.vocabulary import POSITIONS
+from foldwise.runtime import materialize
 
 _ROWS_AT_ONCE = 2**11
 
+# What a task makes of the counts of all pairs.
+PairTask = Callable[[Iterable[SparseSum]], np.ndarray]
+
 
 class _Rows(NamedTuple):
     """Some rows, with the row and the term of each of their ones."""
@@ -37,6 +54,43 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
             yield _Rows(own["fold"].to_numpy(), own["target"].to_numpy(), owners, terms)
 
 
+@dataclass(frozen=True)
+class Correlations:
+    """What a task needs, besides the counts of pairs, to correlate some terms within one fit.
+
+    ``places`` says where each counted term is among these, or -1. The key of a count is its place
+    in an array of ``key_shape``: the later term, the earlier one and the fold.
+    """
+
+    fit: int
+    size: float
+    shares: np.ndarray
+    places: np.ndarray
+    key_shape: tuple[int, int, int]
+
+    @property
+    def deviations(self) -> np.ndarray:
+        return np.sqrt(self.shares * (1 - self.shares))
+
+    def matrix(self, pairs: Iterable[SparseSum]) -> np.ndarray:
+        """The correlations in single precision, filled in as the counts pass."""
+        deviations = self.deviations
+        ratios = self.shares / deviations
+        matrix = np.outer(-ratios.astype(np.float32), ratios.astype(np.float32))
+        for keys, together in pairs:
+            later, earlier, folds = np.unravel_index(keys, self.key_shape)
+            one, other = self.places.take(later), self.places.take(earlier)
+            own = np.flatnonzero((one >= 0) & (other >= 0) & (folds != self.fit))
+            one, other = one.take(own), other.take(own)
+            starts = np.flatnonzero(np.diff(one, prepend=-1) | np.diff(other, prepend=-1))
+            one, other = one.take(starts), other.take(starts)
+            both = np.add.reduceat(together.take(own), starts) / self.size
+            values = both / (deviations[one] * deviations[other]) - ratios[one] * ratios[other]
+            matrix[one, other] = matrix[other, one] = values
+        np.fill_diagonal(matrix, 1)
+        return matrix
+
+
 class IndicatorSums:
     """The stored ``rows``, their first moments per fit, and the pair counts gathered so far."""
 
@@ -59,10 +113,10 @@ class IndicatorSums:
         self.shares, self.target_means = counts[:, :-1] / divisors, products[:, -1:] / divisors
         self.covariances = products[:, :-1] / divisors - self.shares * self.target_means
 
-        self._rows, self._folds, self._width = rows, folds, width
+        self._rows, self._width, self._key_shape = rows, width, (width, width, folds)
         # The terms whose pairs are counted, numbered in the order in which they were asked for.
         self._slots = np.full(width, -1)
-        self._pairs: list[tuple[np.ndarray, ...]] = []
+        self._pairs: list[DataFrame] = []
 
     def residual_sums(
         self, fits: np.ndarray, intercepts: np.ndarray, weights: np.ndarray
@@ -101,7 +155,7 @@ class IndicatorSums:
         if not len(new):
             return
         self._slots[new] = known + np.arange(len(new))
-        slots, shape = self._slots, (known + len(new), known + len(new), self._folds)
+        slots, shape = self._slots, self._key_shape
 
         def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for own in _chunks(batches):
@@ -115,25 +169,27 @@ class IndicatorSums:
                 cells = own_slots[later], own_slots[earlier], own.folds[owners[later]]
                 yield np.unique(np.ravel_multi_index(cells, shape), return_counts=True)
 
-        keys, together = sparse_sum_over_partitions(self._rows, counts)
-        self._pairs.append((*np.array(np.unravel_index(keys, shape), np.int32), together))
+        self._pairs.append(materialize(sparse_sum_over_partitions(self._rows, counts, shape[-1])))
 
-    def correlations(self, fit: int, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The correlation matrix and the deviations of counted, varying ``terms`` in a fit."""
+    def correlations(self, fit: int, terms: np.ndarray) -> Correlations:
+        """The correlations of counted, varying ``terms`` in a fit, for a task to work out."""
         places = np.full(self._slots.max() + 1, -1, np.int32)
         places[self._slots[terms]] = np.arange(len(terms))
-        shares = self.shares[fit, terms]
-        deviations = np.sqrt(shares * (1 - shares))
-        ratios = shares / deviations
-        matrix = np.outer(-ratios.astype(np.float32), ratios.astype(np.float32))
-        for later, earlier, folds, together in self._pairs:
-            one, other = places.take(later), places.take(earlier)
-            own = np.flatnonzero((one >= 0) & (other >= 0) & (folds != fit))
-            one, other = one.take(own), other.take(own)
-            starts = np.flatnonzero(np.diff(one, prepend=-1) | np.diff(other, prepend=-1))
-            one, other = one.take(starts), other.take(starts)
-            both = np.add.reduceat(together.take(own), starts) / self.sizes[fit]
-            values = both / (deviations[one] * deviations[other]) - ratios[one] * ratios[other]
-            matrix[one, other] = matrix[other, one] = values
-        np.fill_diagonal(matrix, 1)
-        return matrix, deviations
+        return Correlations(fit, self.sizes[fit], self.shares[fit, terms], places, self._key_shape)
+
+    def over_pairs(self, tasks: Sequence[PairTask]) -> list[np.ndarray]:
+        """Run ``tasks`` side by side on executors, and return the flattened result of each."""
+        if not tasks:
+            return []
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first = next(batches)
+            number = first["task"][0].as_py()
+            found = tasks[number](sparse_parts(chain([first], batches))).astype(float)
+            yield pa.record_batch({"task": [number], "found": from_matrix(found.reshape(1, -1))})
+
+        every_task = F.explode(F.sequence(F.lit(0), F.lit(len(tasks) - 1)))
+        repeated = union_all(self._pairs).withColumn("task", every_task)
+        dealt = repeated.repartitionById(len(tasks), "task")
+        results = dealt.mapInArrow(run, "task bigint, found array<double>").toArrow()
+        return [own.values.to_numpy() for own in results.sort_by("task")["found"]]

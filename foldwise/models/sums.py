@@ -20,6 +20,7 @@ _ROWS_AT_ONCE = 512
 
 # Sparse sums are merged once this many more are waiting than the last merge left.
 _PENDING_SUMS = 2**22
+_SUMS_PER_ROW = 2**18
 
 # Distinct integer keys and an integer for each.
 SparseSum = tuple[np.ndarray, np.ndarray]
@@ -68,11 +69,13 @@ def sum_over_partitions(
 
 
 def sparse_sum_over_partitions(
-    df: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterator[SparseSum]]
-) -> SparseSum:
-    """Like ``sum_over_partitions`` for counts of which most are zero; gives ascending keys.
+    df: DataFrame, summands: Callable[[Iterator[pa.RecordBatch]], Iterator[SparseSum]], run: int
+) -> DataFrame:
+    """Like ``sum_over_partitions`` for counts of which most are zero, but the result is a table.
 
-    Every partition sends its sums once, cut into slices by key, and a task adds up each slice.
+    Every partition sends its sums once, cut into slices by key, and a task adds up each slice. A
+    row has some ascending ``keys`` and their ``sums``. Keys with the same quotient by ``run`` are
+    always in the same row.
     """
     slices = math.isqrt(df.rdd.getNumPartitions()) + 1
 
@@ -80,22 +83,26 @@ def sparse_sum_over_partitions(
         lists = {"keys": from_matrix(keys[None]), "sums": from_matrix(sums[None])}
         return pa.record_batch({"slice": pa.array([number], pa.int32())} | lists)
 
-    def parts(batches: Iterable[pa.RecordBatch]) -> Iterator[SparseSum]:
-        for batch in batches:
-            for keys, sums in zip(batch["keys"], batch["sums"]):
-                yield keys.values.to_numpy(), sums.values.to_numpy()
-
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sums = _merged(summands(batches))
-        slice_of = keys % slices
+        slice_of = keys // run % slices
         yield from (row(n, keys[slice_of == n], sums[slice_of == n]) for n in range(slices))
 
     def add_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield row(0, *_merged(parts(batches)))
+        keys, sums = _merged(sparse_parts(batches))
+        cuts = np.searchsorted(keys, keys[_SUMS_PER_ROW::_SUMS_PER_ROW] // run * run)
+        yield from (row(0, *own) for own in zip(np.split(keys, cuts), np.split(sums, cuts)))
 
     schema = "slice int, keys array<bigint>, sums array<bigint>"
     by_slice = df.mapInArrow(sum_partition, schema).repartitionById(slices, "slice")
-    return _merged(parts(by_slice.mapInArrow(add_slice, schema).toArrow().to_batches()))
+    return by_slice.mapInArrow(add_slice, schema).drop("slice")
+
+
+def sparse_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[SparseSum]:
+    """Inside a task: the ``keys`` and ``sums`` of one row after the other."""
+    for batch in batches:
+        for keys, sums in zip(batch["keys"], batch["sums"]):
+            yield keys.values.to_numpy(), sums.values.to_numpy()
 
 
 def _merged(parts: Iterable[SparseSum]) -> SparseSum:
