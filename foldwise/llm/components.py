@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.operators.joins import attach
-from foldwise.runtime import materialize
+from foldwise.runtime import TemporaryCheckpoints, materialize
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,10 +18,12 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.where(F.col(one_end) != F.col(other_end)).select(
         F.greatest(one_end, other_end).alias("node"), F.least(one_end, other_end).alias("root")
     )
-    links = materialize(links.distinct())
-    while not _is_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
-    return links
+    with TemporaryCheckpoints() as checkpoints:
+        links = materialize(links.distinct())
+        while not _is_stars(links):
+            links = materialize(_small_star(_large_star(links)).distinct())
+            checkpoints.drop_all_but(links)
+        return checkpoints.keep(links)
 
 
 def _is_stars(links: DataFrame) -> bool:
