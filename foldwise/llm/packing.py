@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldwise.llm.bin_search import best_fit, improve
-from foldwise.runtime import materialize
+from foldwise.runtime import broadcast_if_small, materialize
 
 _PLACE = ("sequence_id", "offset")
 _PIECE_ORDER = [(name, "ascending") for name in ("doc_id", "piece", "length")]
@@ -94,3 +94,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
         F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
     )
+
+
+def pack_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
+    """From pieces with their ``ids`` to the rows of ``assemble_sequences``.
+
+    The pieces are computed once, and only their lengths take part in the search. Odd rows fare as
+    in ``pack_pieces``, and other columns are ignored.
+    """
+    number = F.monotonically_increasing_id().alias("number")
+    stored = materialize(pieces.select(number, "doc_id", "piece", "length", "ids"))
+    places = materialize(pack_pieces(stored.drop("ids"), capacity).select("number", *_PLACE))
+    return assemble_sequences(stored.join(broadcast_if_small(places), "number"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldwise.llm.corpus import fold_of, read_table
-from foldwise.llm.decontamination import find_contamination
+from foldwise.llm.decontamination import find_contamination, remove_spans
 from foldwise.llm.exact_dedup import find_copies, sha256
 from foldwise.llm.hard_negatives import mine_hard_negatives
 from foldwise.llm.html_extraction import extract_main_text
@@ -17,7 +17,7 @@ from foldwise.llm.jaccard_join import similarity_classes
 from foldwise.llm.language_id import fit_language_filters
 from foldwise.llm.licenses import scan_licenses
 from foldwise.llm.lm_scoring import score_documents
-from foldwise.llm.packing import pack_pieces
+from foldwise.llm.packing import pack_pieces, pack_sequences
 from foldwise.llm.secret_scan import BASE_KINDS, LIVE, scan_secrets, spans_to_mask
 from foldwise.llm.source_divergence import audit_sources
 from foldwise.llm.starter_urls import starter_urls
@@ -74,13 +74,17 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def _pieces_of(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of ``docs`` goes in sequences of 4,096 tokens, with a checksum of its ids.
 
     ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, path, SEQUENCE_TOKENS, END_ID)
+    pieces = _pieces_of(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -91,6 +95,14 @@ def packed_pieces(
     return sequence_layout(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """All documents as sequences of at most 4,096 token ids, each with the pieces that it holds."""
+    pieces = _pieces_of(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_sequences(pieces, SEQUENCE_TOKENS)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log probability of every document under models of nine tenths of the corpus."""
     held_out = fold_of(10) == 0
@@ -118,6 +130,11 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def decontaminated_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the passages that repeat 13 words of a benchmark item."""
+    return remove_spans(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
 def url_verdicts(pages: DataFrame, labelled: DataFrame) -> DataFrame:
     """Allow or block every page's URL, by rule or else by a model of the ``labelled`` URLs.
 

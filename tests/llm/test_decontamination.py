@@ -1,14 +1,16 @@
 """Benchmark decontamination against hand-worked hits and a search of every position."""
 
 import random
+import re
 from itertools import groupby
 
 import pytest
 
 from foldwise.llm import decontamination
 from foldwise.llm.decontamination import drop_contaminated, find_contamination, remove_spans
+from foldwise.llm.queries import decontaminated_texts
 from foldwise.sources.tables import from_records
-from tests.llm.corpus import documents, prose, tuples, with_bad_bytes
+from tests.llm.corpus import documents, prose, sample_dir, sample_rows, tuples, with_bad_bytes
 from tests.support import final_plan
 
 QUESTION = [f"q{number}" for number in range(15)]
@@ -101,3 +103,20 @@ def test_empty_tables(spark, benchmark):
     assert find_contamination(documents(spark, []), benchmark).count() == 0
     found = find_contamination(documents(spark, ROWS[:2]), benchmark.limit(0))
     assert tuples(found, "n_words", "n_hit") == [(12, 0), (17, 0)]
+
+
+def test_the_sample_loses_exactly_the_words_inside_benchmark_windows(spark):
+    def words(text):
+        return tuple(re.findall(rb"[a-z0-9\x80-\xff]+", (text or "").encode().lower()))
+
+    items = [own for item in sample_rows("benchmark") if (own := words(item["text"]))]
+    windows = {own[at : at + 13] for own in items for at in range(len(own[12:]) or 1)}
+    lengths, expected, n_changed = set(map(len, windows)), {}, 0
+    for doc in sample_rows("documents"):
+        own = words(doc["text"])
+        runs = (range(at, at + n) for n in lengths for at in range(len(own) - n + 1))
+        hit = {at for run in runs if own[run.start : run.stop] in windows for at in run}
+        expected[doc["doc_id"]] = tuple(word for at, word in enumerate(own) if at not in hit)
+        n_changed += bool(hit)
+    cleaned = decontaminated_texts(spark, sample_dir()).collect()
+    assert {row.doc_id: words(row.text) for row in cleaned} == expected and n_changed

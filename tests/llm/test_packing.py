@@ -14,8 +14,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from foldwise.llm.bin_search import best_fit, improve
-from foldwise.llm.packing import assemble_sequences, pack_pieces
-from foldwise.llm.queries import TOKENIZER_FILE, packed_pieces
+from foldwise.llm.packing import assemble_sequences, pack_pieces, pack_sequences
+from foldwise.llm.queries import TOKENIZER_FILE, packed_pieces, training_sequences
 from foldwise.llm.tokens import text_encoder, token_pieces
 from foldwise.sources.tables import from_records
 from tests.llm.corpus import documents, prose, sample_dir, sample_rows
@@ -95,14 +95,19 @@ def test_shards_beat_a_single_best_fit_whatever_the_partitioning(spark):
     assert count_gapless_sequences(first, 1000) < 0.97 * len(best_fit(sizes, 1000))
 
 
-def test_odd_rows_come_back_out_of_their_sequences(spark):
+def pack_and_assemble(pieces, capacity):
+    return assemble_sequences(pack_pieces(pieces, capacity))
+
+
+@pytest.mark.parametrize("pack", [pack_and_assemble, pack_sequences])
+def test_odd_rows_come_back_out_of_their_sequences(spark, pack):
     rows = [(1, None), (2, ""), (3, "a " * 63), (4, "a " * 64), (5, prose(1, 20_000))]
     rows += [(6, "twice"), (6, "twice"), (None, "nameless")]
     pieces = token_pieces(documents(spark, rows, "ids", "length"), PATH, 64, 1)
-    packed = pack_pieces(pieces.selectExpr("*", "0 AS offset", "0 AS fill", "0 AS row"), 64)
+    clashing = [f"0 AS {name}" for name in ("offset", "fill", "row", "number")]
     found = [
         (piece.doc_id, piece.piece, unpacked(sequence.ids)[piece.offset :][: piece.length])
-        for sequence in assemble_sequences(packed).collect()
+        for sequence in pack(pieces.selectExpr("*", *clashing), 64).collect()
         for piece in sequence.pieces
     ]
     tokenizer = Tokenizer.from_file(PATH)
@@ -117,6 +122,7 @@ def test_odd_rows_come_back_out_of_their_sequences(spark):
 
 def test_no_rows_give_no_rows_and_an_overlong_piece_is_refused(spark):
     assert pack_pieces(token_pieces(documents(spark, []), PATH, 8, 1), 8).count() == 0
+    assert pack_sequences(token_pieces(documents(spark, []), PATH, 8, 1), 8).count() == 0
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(from_records(spark, [(1, 0, 9), (2, 0, None), (3, 0, 8)], PIECES), 8)
 
@@ -132,3 +138,15 @@ def test_the_sample_takes_the_least_possible_number_of_sequences(spark):
     ]
     assert sorted(row[:5] for row in rows) == sorted(expected)
     assert count_gapless_sequences(rows, 4096) == math.ceil(sum(row.length for row in rows) / 4096)
+
+
+def test_the_sample_sequences_hold_the_ids_that_the_layout_describes(spark):
+    found = [
+        (own.doc_id, own.piece, sequence.sequence_id, own.offset, zlib.crc32(ids))
+        for sequence in training_sequences(spark, sample_dir()).collect()
+        for own in sequence.pieces
+        for ids in [sequence.ids[4 * own.offset :][: 4 * own.length]]
+    ]
+    layout = packed_pieces(spark, sample_dir())
+    expected = layout.select("doc_id", "piece", "sequence_id", "offset", "ids_crc32").collect()
+    assert sorted(found) == sorted(expected)
