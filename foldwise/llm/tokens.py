@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from foldwise.llm.corpus import texts_of
 from foldwise.llm.words import text_chunks, utf8
+from foldwise.llm.worker_memory import release_freed_memory
 
 ID_BYTES = 4
 
@@ -101,22 +102,31 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_length: int, end_id:
         encode = None
         for chunk in text_chunks(batches, 2**20):
             encode = encode or text_encoder(Tokenizer.from_str(definition.value))
-            pieces = [
-                (row, piece, start // ID_BYTES, ids[start : start + ID_BYTES * max_length])
-                for row, text in enumerate(utf8(chunk["text"]))
-                for ids in [encode(text) + _packed([end_id])]
-                for piece, start in enumerate(range(0, len(ids), ID_BYTES * max_length))
-            ]
-            rows, numbers, starts, ids = map(list, zip(*pieces))
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "piece": pa.array(numbers, pa.int32()),
-                    "start": starts,
-                    "length": [len(own) // ID_BYTES for own in ids],
-                    "ids": ids,
-                }
-            )
+            release_freed_memory()
+            yield _pieces(chunk, encode, max_length, end_id)
+        del encode
+        release_freed_memory()
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return texts_of(docs).mapInArrow(cut, schema)
+
+
+def _pieces(
+    texts: pa.RecordBatch, encode: Callable[[bytes], bytes], max_length: int, end_id: int
+) -> pa.RecordBatch:
+    pieces = [
+        (row, piece, start // ID_BYTES, ids[start : start + ID_BYTES * max_length])
+        for row, text in enumerate(utf8(texts["text"]))
+        for ids in [encode(text) + _packed([end_id])]
+        for piece, start in enumerate(range(0, len(ids), ID_BYTES * max_length))
+    ]
+    rows, numbers, starts, ids = map(list, zip(*pieces))
+    return pa.record_batch(
+        {
+            "doc_id": texts["doc_id"].take(rows),
+            "piece": pa.array(numbers, pa.int32()),
+            "start": starts,
+            "length": [len(own) // ID_BYTES for own in ids],
+            "ids": ids,
+        }
+    )
