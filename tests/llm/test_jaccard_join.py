@@ -167,3 +167,10 @@ def test_components_of_a_long_path_and_of_random_links(spark):
     found = connected_components(from_records(spark, edges, "a bigint, b bigint"), "a", "b")
     expected = [pair for pair in smallest_reachable(partners).items() if pair[0] != pair[1]]
     assert tuples(found, "node", "root") == sorted(expected)
+
+
+def test_size_estimates_do_not_compound_while_components_merge(spark, nothing_is_small):
+    path = from_records(spark, [(node, node + 1) for node in range(8)], "a bigint, b bigint")
+    found = connected_components(path, "a", "b")
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+    assert tuples(found, "node", "root") == [(node, 0) for node in range(1, 9)]
