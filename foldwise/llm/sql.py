@@ -154,12 +154,13 @@ split AS (
 pieces AS (
     SELECT doc_id, place, kind, least, unnest(range(len(matches))) AS number,
         length(unnest(string_split_regex(text, pattern)) || unnest(matches)) AS stride,
-        length(unnest(regexp_extract_all(text, pattern, secret_group))) AS size
+        length(unnest(regexp_extract_all(text, pattern, secret_group))) AS size,
+        length(unnest(matches)) AS whole
     FROM split
 ),
 spans AS (
     SELECT doc_id, place, kind,
-        sum(stride) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop, stop - size AS start
+        sum(stride) OVER (PARTITION BY doc_id, kind ORDER BY number) AS stop, stop - whole AS start
     FROM pieces QUALIFY size >= least
 )
 SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign,

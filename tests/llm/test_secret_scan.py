@@ -98,15 +98,26 @@ def test_the_query_adds_only_what_belongs_to_few_owners(spark, tmp_path):
     found = secret_spans(spark, str(tmp_path))
     rows = sorted(found.collect())
     assert [row.spans for row in rows] == [
-        "assign:9:33,hex:9:33,live:9:33",
+        "assign:2:33,hex:9:33,live:9:33",
         *("live:4:28", "live:8:15", "live:0:40"),
         *["access:0:20"] * 3,
         *("", ""),
     ]
-    assert rows[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:9:33,hex:9:33").hexdigest())
+    assert rows[0][1:5] == (1, 0, 1, hashlib.sha256(b"assign:2:33,hex:9:33").hexdigest())
     assert "Python" not in final_plan(found) and "Arrow" not in final_plan(found)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long_enough(spark, tmp_path):
+    texts = ["password = abcde", f'😀 "Api_Key" : "{ACCESS}"', f"{HEX}apikey=aaaaaa"]
+    rows = [(n, None, "one owner", text) for n, text in enumerate(texts)]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(secret_spans(spark, str(tmp_path)), "doc_id", "n_assign", "spans") == [
+        (0, 0, ""),
+        (1, 1, "assign:3:35,access:15:35,live:15:35"),
+        (2, 1, "hex:0:25,live:0:25,assign:24:37"),
+    ]
+
+
 def test_a_text_may_hold_a_great_many_secrets(spark):
     text = "".join(f"é token={number:08d}\n" for number in range(100_000))
     (row,) = scan(table(spark, [(1, "a", "b", text)])).select("findings.start").collect()
