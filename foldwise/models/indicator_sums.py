@@ -3,14 +3,15 @@
 Rows have a ``fold``, a ``target`` and the ``positions`` of their terms that are 1. Fit f learns
 from all folds but f, and the last fit, whose number no fold has, from all rows.
 
-Only vectors with an entry per term are collected. The counts of pairs stay in the shared folder,
-and a correlation matrix exists only in the task that uses it.
+Vectors with an entry per term are collected only once. The counts of pairs stay in the shared
+folder, and a correlation matrix or a whole gradient exists only in the task that uses it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from foldwise.models.sums import (
     sparse_parts,
     sparse_sum_over_partitions,
     sum_over_partitions,
+    summarise_sums,
 )
 from foldwise.operators.cleaning import union_all
 from foldwise.operators.vocabulary import POSITIONS
@@ -34,6 +36,8 @@ _ROWS_AT_ONCE = 2**11
 
 # What a task makes of the counts of all pairs.
 PairTask = Callable[[Iterable[SparseSum]], np.ndarray]
+# The terms that a task picks, given all gradients of one fit's models.
+TermChoice = Callable[[np.ndarray], np.ndarray]
 
 
 class _Rows(NamedTuple):
@@ -54,6 +58,16 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rows]:
             yield _Rows(own["fold"].to_numpy(), own["target"].to_numpy(), owners, terms)
 
 
+def _chosen_covariances(
+    shares: np.ndarray, size: float, choose: TermChoice, sums: np.ndarray
+) -> np.ndarray:
+    """A row of chosen terms, and one per model with their covariances; "term" -1 is its error."""
+    sums = sums.reshape(-1, len(shares) + 2)
+    covariances = (sums[:, :-2] - shares * sums[:, -2:-1]) / max(size, 1)
+    terms = choose(covariances)
+    return np.vstack([np.append(terms, -1), np.column_stack([covariances[:, terms], sums[:, -1]])])
+
+
 @dataclass(frozen=True)
 class Correlations:
     """What a task needs, besides the counts of pairs, to correlate some terms within one fit.
@@ -119,17 +133,22 @@ class IndicatorSums:
         self._pairs: list[DataFrame] = []
 
     def residual_sums(
-        self, fits: np.ndarray, intercepts: np.ndarray, weights: np.ndarray
+        self,
+        fits: np.ndarray,
+        intercepts: np.ndarray,
+        weights: np.ndarray,
+        choices: Mapping[int, TermChoice],
     ) -> tuple[np.ndarray, np.ndarray]:
         """One pass for many models, each a row of ``weights`` that belongs to one of the ``fits``.
 
-        Gives every term's covariance with a model's residuals on the rows of its fit, and the
-        model's summed squared error on all other rows.
+        Gives the terms' covariances with a model's residuals on the rows of its fit, and the
+        model's summed squared error on all other rows. Tasks work out every covariance, but return
+        only those that the fit's entry in ``choices`` picks. The others are given as 0.
         """
         used, shape = np.flatnonzero(weights.any(axis=0)), (len(fits), self._width + 2)
         slots = np.full(self._width, -1)
         slots[used] = np.arange(len(used))
-        models = list(zip(fits, intercepts, weights[:, used]))
+        models, members = list(zip(fits, intercepts, weights[:, used])), list(choices)
 
         def sums_of(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             sums = np.zeros(shape)
@@ -143,11 +162,17 @@ class IndicatorSums:
                     learnt = residuals * (own.folds != fit)
                     total[present] += np.bincount(terms, learnt.take(own.owners))
                     total[-2:] += learnt.sum(), np.square(residuals - learnt).sum()
-            yield sums
-
-        sums = sum_over_partitions(self._rows, sums_of, shape)
-        centred = sums[:, :-2] - self.shares[fits] * sums[:, -2:-1]
-        return centred / np.maximum(self.sizes[fits, None], 1), sums[:, -1]
+            return (sums[fits == fit] for fit in members)
+
+        summaries = [
+            partial(_chosen_covariances, self.shares[fit], self.sizes[fit], choose)
+            for fit, choose in choices.items()
+        ]
+        found = np.zeros((len(fits), self._width + 1))
+        for fit, summary in zip(members, summarise_sums(self._rows, sums_of, summaries)):
+            table = summary.reshape(np.count_nonzero(fits == fit) + 1, -1)
+            found[np.ix_(fits == fit, table[0].astype(np.intp))] = table[1:]
+        return found[:, :-1], found[:, -1]
 
     def count_pairs(self, terms: np.ndarray) -> None:
         """Count how often any two of ``terms`` are 1 together, in a pass for those that are new."""
