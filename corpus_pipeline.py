@@ -17,6 +17,7 @@ from foldwise.llm.decontamination import drop_contaminated
 from foldwise.llm.exact_dedup import drop_copies
 from foldwise.llm.jaccard_join import drop_near_copies
 from foldwise.llm.queries import sequence_layout, toxicity_model
+from foldwise.llm.worker_memory import small_batches
 from foldwise.sources.outputs import OutputFolder
 
 
@@ -26,7 +27,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     A null text is scored as an empty one. Rows that share an id, or have none, go or stay together.
     Without labels nothing is dropped.
     """
-    return toxicity_model(docs, sf_dir).drop_toxic(docs)
+    with small_batches(spark):
+        return toxicity_model(docs, sf_dir).drop_toxic(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows without words or without an id link with nothing and stay. Rows that share an id go or stay
     together.
     """
-    return drop_near_copies(docs)
+    with small_batches(spark):
+        return drop_near_copies(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,7 +64,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is its end token alone. Null ids and repeated rows are packed like all
     others, and pieces of equal length are taken in the order of their ids.
     """
-    return sequence_layout(docs)
+    with small_batches(spark):
+        return sequence_layout(docs)
 
 
 STAGES = [

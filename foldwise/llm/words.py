@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from foldwise.functions.seeded import mix
+from foldwise.llm.worker_memory import release_freed_memory
 
 # Texts are worked on in chunks of about this size, which keeps arrays with an entry per byte small.
 CHUNK_BYTES = 2**18
@@ -28,12 +29,16 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 def text_chunks(
     batches: Iterable[pa.RecordBatch], max_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``max_bytes`` of ``text``; no text is cut."""
+    """The same rows in batches with about ``max_bytes`` of ``text``; no text is cut.
+
+    After the last one, the worker hands back the memory that it has freed along the way.
+    """
     for batch in filter(len, batches):
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + 1
         cuts = run_starts(offsets_of(sizes)[:-1] // max_bytes)
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, end - start)
+    release_freed_memory()
 
 
 def utf8(texts: pa.Array) -> list[bytes]:
