@@ -57,8 +57,10 @@ def test_every_stage_takes_empty_tables(spark, tmp_path):
     "stage, module", [("toxicity", toxicity), ("jaccard_join", shingle_blocks), ("packing", tokens)]
 )
 def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch, stage, module):
-    rows = [(number, prose(number, 20) + " " * 2**16) for number in range(100)]
-    write_tables(spark, tmp_path, rows, [(number, 0) for number in range(100)], [])
+    labels = [(number, int(number < 30)) for number in range(100)]
+    # The insults are made up for the test.
+    rows = [(n, prose(n, 100) + " grobnik snarf" * toxic + " " * 2**16) for n, toxic in labels]
+    write_tables(spark, tmp_path, rows, labels, [])
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet").coalesce(1)
     seen, too_large = (spark.sparkContext.accumulator(0) for _ in range(2))
     text_chunks = words.text_chunks
@@ -71,7 +73,8 @@ def test_long_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch,
 
     monkeypatch.setattr("foldwise.runtime.SPREAD_BYTES_PER_CORE", 0)
     monkeypatch.setattr(module, "text_chunks", noting)
-    assert dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)).count() == 100
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path))
+    assert result.count() == (70 if stage == "toxicity" else 100)
     assert seen.value >= 100 and too_large.value == 0
     assert spark.conf.get(BATCH_SETTING, None) is None
 
